@@ -21,6 +21,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c: str | Column, to: str) -> Column:
+    """Cast that yields null instead of failing on an unparsable value."""
+    return col(c).try_cast(to)
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes null; other values pass unchanged."""
     c = col(c)

@@ -248,7 +248,7 @@ def mass_radii(stars: DataFrame, fractions=(0.1, 0.5, 0.9)) -> DataFrame:
     cand = targets.join(per_bucket, SNAP, "inner").withColumn(
         "_reach", F.col("_through") >= F.col("f") * F.col("m_total")
     )
-    chosen = cand.groupBy(*SNAP, "shell", "f", "m_total").agg(
+    chosen = cand.groupBy(*SNAP, "shell", "f").agg(
         F.coalesce(F.min(F.when(F.col("_reach"), F.col("_bucket"))), F.max("_bucket")).alias("_bucket")
     ).join(per_bucket.select(*SNAP, "_bucket", "_before"), [*SNAP, "_bucket"], "inner")
     local = s.join(chosen, [*SNAP, "_bucket"], "inner")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starframe.functions.columns import on_grid
+from starframe.functions.columns import on_grid, try_cast
 from starframe.params import DEFAULTS
 
 FILE_TIME_PATTERN = r"snap\.40_([^/]+)\.h5part$"
@@ -17,7 +17,7 @@ FILE_TIME_PATTERN = r"snap\.40_([^/]+)\.h5part$"
 
 def file_time_from_path(path_col: str = "path"):
     """The time of a file's first snapshot, as written in its name."""
-    return F.try_cast(F.regexp_extract(F.col(path_col), FILE_TIME_PATTERN, 1), "double")
+    return try_cast(F.regexp_extract(F.col(path_col), FILE_TIME_PATTERN, 1), "double")
 
 
 def snapshot_catalog(

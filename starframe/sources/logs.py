@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starframe import params
-from starframe.functions.columns import pair_label
+from starframe.functions.columns import pair_label, try_cast
 from starframe.functions.scan import chunked_running
 
 # Lines per ordered block when a running aggregate walks a log.
@@ -35,7 +35,7 @@ def tokens(line: str | Column = "line") -> Column:
 
 
 def n_bad_fields(arr: Column) -> Column:
-    return F.size(F.filter(arr, lambda x: F.try_cast(x, "double").isNull()))
+    return F.size(F.filter(arr, lambda x: try_cast(x, "double").isNull()))
 
 
 def files_named(logs: DataFrame, prefix: str) -> DataFrame:
@@ -85,14 +85,14 @@ def run_parameters(logs: DataFrame, keys: Sequence[str] = ("N",), fail_missing:
     return out.select("sim", "key", F.col("value").cast("string").alias("value"))
 
 
-def initial_star_counts(logs: DataFrame) -> DataFrame:
+def initial_star_counts(logs: DataFrame, fail_missing: bool = True) -> DataFrame:
     """``(sim, n0)``: the deck's N for every run that has a deck."""
-    return run_parameters(logs, ["N"]).select("sim", F.try_cast("value", "double").alias("n0"))
+    return run_parameters(logs, ["N"], fail_missing).select("sim", try_cast("value", "double").alias("n0"))
 
 
 def _scale(line: Column, name: str) -> Column:
     pattern = r"(?<![A-Za-z<])" + re.escape(name) + r"\s*=\s*([-+0-9.EeDd]+)"
-    return F.try_cast(F.regexp_extract(line, pattern, 1), "double")
+    return try_cast(F.regexp_extract(line, pattern, 1), "double")
 
 
 def unit_scales(logs: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def unit_scales(logs: DataFrame) -> DataFrame:
     """
     base = basename()
     outs = logs.filter(base.startswith("N") & base.endswith("out")).withColumn(
-        "log_no", F.try_cast(F.regexp_extract(base, r"-(\d+)\.out$", 1), "long")
+        "log_no", try_cast(F.regexp_extract(base, r"-(\d+)\.out$", 1), "long")
     )
     chosen = outs.select("sim", "path", "log_no").distinct().groupBy("sim").agg(
         F.min_by("path", F.struct(F.coalesce("log_no", F.lit(2**62)), "path")).alias("path")
@@ -173,7 +173,7 @@ def lagr_rejected_lines(logs: DataFrame) -> DataFrame:
 def lagr_rows(logs: DataFrame) -> DataFrame:
     """One parsed row per (sim, time): the last clean line in log order wins a repeated time."""
     clean = lagr_data_lines(logs).filter(F.col("n_bad_fields") == 0)
-    values = F.transform(F.col("tokens"), lambda x: F.try_cast(x, "double"))
+    values = F.transform(F.col("tokens"), lambda x: try_cast(x, "double"))
     parsed = clean.select("sim", "path", "line_no", values.alias("values")).withColumn(
         "time", F.element_at("values", 1)
     )
@@ -284,10 +284,10 @@ def field(name: str, cast: str = "double") -> Column:
     pos = F.array_position(F.col("header"), name)
     raw = F.when(pos > 0, F.try_element_at(F.col("tokens"), pos.cast("int")))
     if cast == "long":
-        return F.try_cast(F.try_cast(raw, "double"), "long")
+        return try_cast(try_cast(raw, "double"), "long")
     if cast == "int":
-        return F.try_cast(F.try_cast(raw, "double"), "int")
-    return F.try_cast(raw, cast)
+        return try_cast(try_cast(raw, "double"), "int")
+    return try_cast(raw, cast)
 
 
 _LISTING_FIELDS = (
