@@ -570,3 +570,178 @@ COMPACT_BINARY_SCATTER_SQL = in_use(
         for name, (x, y) in params.COMPACT_SCATTER_PRESETS.items()
     )
 )
+
+# --- histories -------------------------------------------------------------------------
+
+_HISTORY = f"""
+, headers_all AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sim, ttot ORDER BY file_time DESC, source_path DESC, step) AS rn
+    FROM header_rows
+  ) h WHERE rn = 1
+),
+hs AS (
+  SELECT s.*, h.ttot * h.tscale AS time_myr, h.rdens1 * h.rbar AS c1, h.rdens2 * h.rbar AS c2, h.rdens3 * h.rbar AS c3
+  FROM snap_singles s JOIN headers_all h ON s.sim = h.sim AND s.source_path = h.source_path AND s.step = h.step
+),
+hb AS (
+  SELECT b.*, h.ttot * h.tscale AS time_myr
+  FROM snap_binaries b JOIN headers_all h ON b.sim = h.sim AND b.source_path = h.source_path AND b.step = h.step
+),
+members AS (
+  SELECT sim, ttot, time_myr, source_path, name1 AS name, 1 AS slot, row_index, name2 AS companion_name, cm_name,
+         a_au, ecc, m2 AS partner_mass, kw1 AS kw, m1 AS mass, cm_x1, cm_x2, cm_x3, cm_v1, cm_v2, cm_v3, m1, m2 FROM hb
+  UNION ALL
+  SELECT sim, ttot, time_myr, source_path, name2, 2, row_index, name1, cm_name,
+         a_au, ecc, m1, kw2, m2, cm_x1, cm_x2, cm_x3, cm_v1, cm_v2, cm_v3, m1, m2 FROM hb
+),
+bbest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sim, name, ttot ORDER BY slot, row_index) AS rn FROM members
+  ) m WHERE rn = 1
+),
+sbest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sim, name, ttot ORDER BY row_index) AS rn FROM hs
+  ) s WHERE rn = 1
+),
+tracked AS (SELECT DISTINCT sim, name FROM hs),
+hkeys AS (SELECT sim, name, ttot FROM sbest UNION SELECT sim, name, ttot FROM bbest),
+hist AS (
+  SELECT k.sim, k.name, k.ttot, coalesce(s.time_myr, b.time_myr) AS time_myr,
+         CASE WHEN b.name IS NOT NULL THEN 'binary' ELSE 'single' END AS state,
+         coalesce(s.kw, b.kw) AS kw, CASE WHEN s.name IS NOT NULL THEN s.mass ELSE b.mass END AS mass,
+         b.companion_name, b.cm_name, b.a_au, b.ecc, b.partner_mass,
+         coalesce(s.source_path, b.source_path) AS source_path,
+         s.x1, s.x2, s.x3, s.v1, s.v2, s.v3, b.cm_x1, b.cm_x2, b.cm_x3, b.cm_v1, b.cm_v2, b.cm_v3, b.m1, b.m2
+  FROM hkeys k JOIN tracked t ON k.sim = t.sim AND k.name = t.name
+  LEFT JOIN sbest s ON k.sim = s.sim AND k.name = s.name AND k.ttot = s.ttot
+  LEFT JOIN bbest b ON k.sim = b.sim AND k.name = b.name AND k.ttot = b.ttot
+)
+"""
+
+
+def history(body: str) -> str:
+    return IN_USE_SQL + _HISTORY + body
+
+
+PARTICLE_HISTORIES_SQL = history(
+    "SELECT sim, name, ttot, time_myr, state, kw, mass, companion_name, cm_name, a_au, ecc, partner_mass FROM hist"
+)
+
+PARTICLE_SUMMARY_SQL = history(
+    """, firsts AS (SELECT sim, name, kw, min(ttot) AS t FROM hist WHERE kw IS NOT NULL GROUP BY ALL),
+    types AS (SELECT sim, name, list(kw ORDER BY t) AS stellar_types FROM firsts GROUP BY ALL),
+    agg AS (
+      SELECT sim, name, count(*) AS n_snapshots, min(time_myr) AS first_time_myr, max(time_myr) AS last_time_myr,
+             count(*) FILTER (WHERE state = 'single') AS single_count,
+             count(*) FILTER (WHERE state = 'binary') AS binary_count,
+             arg_min(mass, ttot) AS initial_mass, arg_max(mass, ttot) AS final_mass
+      FROM hist GROUP BY ALL
+    )
+    SELECT a.*, coalesce(t.stellar_types, []::INT[]) AS stellar_types
+    FROM agg a LEFT JOIN types t ON a.sim = t.sim AND a.name = t.name"""
+)
+
+ORBIT_EXTENT_PER_STAR_SQL = history(
+    """SELECT sim, name, NOT bool_or(state = 'binary') AS never_binary,
+       CASE WHEN NOT bool_or(state = 'binary')
+              OR max(CASE WHEN state = 'binary' THEN NULLIF(a_au, 'NaN'::DOUBLE) END) IS NULL THEN 1.0
+            ELSE least(max(CASE WHEN state = 'binary' THEN NULLIF(a_au, 'NaN'::DOUBLE) END), 5000.0) END AS extent_au
+    FROM hist GROUP BY sim, name"""
+)
+
+NEAREST_SNAPSHOT_SQL = history(
+    """SELECT sim, name, arg_min(ttot, (abs(ttot - 2.3), ttot)) AS ttot, arg_min(state, (abs(ttot - 2.3), ttot)) AS state
+    FROM hist GROUP BY sim, name"""
+)
+
+HISTORY_TIME_RANGE_SQL = history("SELECT sim, name, ttot, state FROM hist WHERE ttot BETWEEN 2.0 AND 4.0")
+
+HISTORY_RESAMPLING_SQL = history(
+    """, g AS (
+      SELECT sim, name, ttot, state,
+             floor((ttot - min(ttot) OVER (PARTITION BY sim, name)) / 1.0 + 1e-9) AS g FROM hist
+    )
+    SELECT sim, name, ttot, state FROM (
+      SELECT *, lag(g) OVER (PARTITION BY sim, name ORDER BY ttot) AS pg FROM g
+    ) x WHERE pg IS NULL OR g > pg"""
+)
+
+COMPANION_CHANGES_SQL = history(
+    """SELECT sim, name, ttot,
+       CASE WHEN old_companion IS NULL THEN 'paired' WHEN companion_name IS NULL THEN 'unpaired' ELSE 'exchanged' END AS event,
+       old_companion, companion_name AS new_companion
+    FROM (
+      SELECT *, lag(companion_name) OVER w AS old_companion, row_number() OVER w AS rn
+      FROM hist WINDOW w AS (PARTITION BY sim, name ORDER BY ttot)
+    ) x WHERE rn > 1 AND companion_name IS DISTINCT FROM old_companion"""
+)
+
+IMBH_HISTORIES_SQL = history(
+    """SELECT h.sim, h.name, h.ttot, h.state, h.mass, h.companion_name FROM hist h
+    WHERE EXISTS (SELECT 1 FROM stars s WHERE s.sim = h.sim AND s.name = h.name AND s.kw = 14
+                  AND s.mass BETWEEN 100 AND 1e5)"""
+)
+
+HISTORY_STATE_VIEW_SQL = history(
+    f""", c AS (
+      SELECT sim, ttot, rdens1 * rbar AS c1, rdens2 * rbar AS c2, rdens3 * rbar AS c3 FROM headers_all
+    ),
+    v AS (
+      SELECT h.*, c.c1, c.c2, c.c3, h.state = 'binary' AS b,
+        CASE WHEN NULLIF(h.a_au, 'NaN'::DOUBLE) > 0 AND NULLIF(h.ecc, 'NaN'::DOUBLE) < 1 THEN least(
+          {params.GW_TAU_PREFACTOR!r} * pow(h.a_au, 4) / NULLIF((h.m1 * h.m2 / NULLIF(h.m1 + h.m2, 0)) * (h.m1 + h.m2) * (h.m1 + h.m2), 0)
+          * pow(1 - h.ecc * h.ecc, 3.5) / (1 + 73.0 / 24 * h.ecc * h.ecc + 37.0 / 96 * h.ecc * h.ecc * h.ecc * h.ecc),
+          {params.GW_TAU_CAP_MYR!r}) END AS tau
+      FROM hist h LEFT JOIN c ON h.sim = c.sim AND h.ttot = c.ttot
+    )
+    SELECT sim, name, ttot, b AS is_binary,
+      CASE WHEN b THEN cm_x1 ELSE x1 END - c1 AS eff_x,
+      CASE WHEN b THEN cm_x2 ELSE x2 END - c2 AS eff_y,
+      CASE WHEN b THEN cm_x3 ELSE x3 END - c3 AS eff_z,
+      CASE WHEN b THEN NULLIF(a_au, 'NaN'::DOUBLE) * (1 - NULLIF(ecc, 'NaN'::DOUBLE)) END AS peri_au,
+      CASE WHEN b THEN sqrt(cm_v1 * cm_v1 + cm_v2 * cm_v2 + cm_v3 * cm_v3) ELSE sqrt(v1 * v1 + v2 * v2 + v3 * v3) END AS cm_speed,
+      CASE WHEN b AND tau < 13799 THEN tau END AS tau_gw_myr
+    FROM v"""
+)
+
+LOST_STAR_CUTOFF_SQL = history(
+    """, files AS (SELECT sim, path, file_ordinal FROM kept_files),
+    nf AS (SELECT sim, max(file_ordinal) AS n FROM kept_files GROUP BY sim),
+    hf AS (SELECT h.sim, h.name, f.file_ordinal FROM hist h JOIN files f ON h.sim = f.sim AND h.source_path = f.path),
+    present AS (SELECT DISTINCT sim, name, file_ordinal FROM hf),
+    stars_t AS (SELECT DISTINCT sim, name FROM hist),
+    cut AS (
+      SELECT t.sim, t.name, min(k.k) AS cutoff_ordinal
+      FROM stars_t t JOIN nf ON t.sim = nf.sim, range(5, nf.n + 1) k(k)
+      WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.sim = t.sim AND p.name = t.name
+                          AND p.file_ordinal BETWEEN k.k - 4 AND k.k)
+      GROUP BY t.sim, t.name
+    )
+    SELECT t.sim, t.name, c.cutoff_ordinal,
+           (SELECT count(*) FROM hf WHERE hf.sim = t.sim AND hf.name = t.name
+              AND (c.cutoff_ordinal IS NULL OR hf.file_ordinal < c.cutoff_ordinal)) AS n_rows_kept
+    FROM stars_t t LEFT JOIN cut c ON t.sim = c.sim AND t.name = c.name"""
+)
+
+ESCAPER_CENSUS_SQL = in_use(
+    """, times AS (
+      SELECT sim, ttot, lag(ttot) OVER (PARTITION BY sim ORDER BY ttot) AS prev_ttot FROM headers
+    ),
+    pres AS (
+      SELECT sim, ttot, name, arg_min(mass, (src, row_index)) AS mass FROM (
+        SELECT sim, ttot, name, mass, 0 AS src, row_index FROM stars
+        UNION ALL SELECT sim, ttot, name1, m1, 1, row_index FROM binaries
+        UNION ALL SELECT sim, ttot, name2, m2, 1, row_index FROM binaries
+      ) x GROUP BY sim, ttot, name
+    )
+    SELECT t.sim, t.ttot, t.prev_ttot,
+      (SELECT count(*) FROM pres p WHERE p.sim = t.sim AND p.ttot = t.prev_ttot
+         AND NOT EXISTS (SELECT 1 FROM pres q WHERE q.sim = t.sim AND q.ttot = t.ttot AND q.name = p.name)) AS n_lost,
+      (SELECT coalesce(sum(p.mass), 0.0) FROM pres p WHERE p.sim = t.sim AND p.ttot = t.prev_ttot
+         AND NOT EXISTS (SELECT 1 FROM pres q WHERE q.sim = t.sim AND q.ttot = t.ttot AND q.name = p.name)) AS mass_lost,
+      (SELECT count(*) FROM pres q WHERE q.sim = t.sim AND q.ttot = t.ttot
+         AND NOT EXISTS (SELECT 1 FROM pres p WHERE p.sim = t.sim AND p.ttot = t.prev_ttot AND p.name = q.name)) AS n_new
+    FROM times t WHERE t.prev_ttot IS NOT NULL"""
+)
