@@ -54,7 +54,7 @@ def snapshot_header_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def star_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Every star row in use with centred position, radius, speed, relaxation time, label and tags."""
-    return _view(spark, root).enriched_stars.select(*snap.STAR_ENRICHMENT_COLUMNS)
+    return _view(spark, root).enriched_stars_with_n0.select(*snap.STAR_ENRICHMENT_COLUMNS)
 
 
 def remnant_display_values(spark: SparkSession, root: str) -> DataFrame:

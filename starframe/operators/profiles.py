@@ -8,10 +8,11 @@ so each star is given its innermost region, the moments are summed per
 (snapshot, region) and running sums over the 18 regions give the cumulative
 spheres. No star is copied once per region.
 
-The cumulative mass is computed per radius bucket: bucket edges come from an
-approximate radius quantile sketch of each large snapshot, bucket mass totals
-give exact offsets, and a window then only sorts one bucket. A snapshot of any
-size is therefore never sorted in a single task.
+The cumulative mass is computed per radius bucket: buckets are narrow bins of
+log radius (a monotone function of the sort key), bucket mass totals give
+exact offsets, and a window then only sorts one bucket. A snapshot of any
+size is therefore never sorted in a single task, and no extra pass is needed
+to find bucket edges.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from starframe.functions.scan import chunked_running
 
 SNAP = ["sim", "ttot"]
 
-# Snapshots with more stars than this are split into radius buckets.
-BUCKET_ROWS = 500_000
-# Number of quantile edges sketched per snapshot (at most this many + 1 buckets).
-BUCKET_EDGES = 255
+# Radius buckets per factor of two in radius (1/16 octave wide).
+BUCKETS_PER_OCTAVE = 16
+# Bucket of stars exactly at the density centre (below every other bucket).
+CENTRE_BUCKET = -(2**30)
 
 STAT_COLUMNS = [
     "rlagr", "nshell", "avmass", "vx", "vy", "vz", "v", "vr", "vt", "vrot",
@@ -41,19 +42,24 @@ STAT_COLUMNS = [
 _MOMENTS = ["n", "m", "mvx", "mvy", "mvz", "mspeed", "mvr", "mvt", "mvrot", "mv2", "mvr2"]
 
 
+def radius_bucket(r: str | Column = "r_pc") -> Column:
+    """A bucket number that never decreases with radius: bins of 1/16 octave in log radius."""
+    c = F.col(r) if isinstance(r, str) else r
+    return F.when(c > 0, F.floor(F.log2(c) * BUCKETS_PER_OCTAVE)).otherwise(F.lit(CENTRE_BUCKET)).cast("long")
+
+
 def snapshot_totals(stars: DataFrame) -> DataFrame:
-    """Per snapshot: star count, total mass, bulk velocity and radius bucket edges.
+    """Per snapshot: star count, total mass, bulk velocity and physical time.
 
     A snapshot whose total mass is not positive raises an error.
     """
-    pcts = [(i + 1) / (BUCKET_EDGES + 1) for i in range(BUCKET_EDGES)]
     agg = stars.groupBy(*SNAP).agg(
         F.count(F.lit(1)).alias("n_stars"),
         F.sum("mass").alias("m_total"),
         F.sum(F.col("mass") * F.col("v1")).alias("_p1"),
         F.sum(F.col("mass") * F.col("v2")).alias("_p2"),
         F.sum(F.col("mass") * F.col("v3")).alias("_p3"),
-        F.percentile_approx("r_pc", pcts, 1000).alias("_edges"),
+        F.first("time_myr", ignorenulls=True).alias("time_myr"),
     )
     m_tot = F.when(
         F.col("m_total") > 0, F.col("m_total")
@@ -65,17 +71,17 @@ def snapshot_totals(stars: DataFrame) -> DataFrame:
     return agg.select(
         *SNAP,
         "n_stars",
+        "time_myr",
         m_tot.alias("m_total"),
         (F.col("_p1") / F.col("m_total")).alias("vb1"),
         (F.col("_p2") / F.col("m_total")).alias("vb2"),
         (F.col("_p3") / F.col("m_total")).alias("vb3"),
-        F.when(F.col("n_stars") > BUCKET_ROWS, F.array_distinct("_edges")).alias("edges"),
     )
 
 
 def star_kinematics(stars: DataFrame, totals: DataFrame) -> DataFrame:
     """Velocities relative to the bulk motion, with radial, tangential and rotational parts."""
-    s = stars.join(totals, SNAP, "inner")
+    s = stars.drop("time_myr").join(totals, SNAP, "inner")
     u = [F.col(f"v{k}") - F.col(f"vb{k}") for k in (1, 2, 3)]
     s = s.withColumns({"u1": u[0], "u2": u[1], "u3": u[2]})
     x, y, z = F.col("x_pc"), F.col("y_pc"), F.col("z_pc")
@@ -142,14 +148,14 @@ def finish_statistics(df: DataFrame) -> DataFrame:
     )
 
 
-def assign_shells(kin: DataFrame) -> DataFrame:
-    """Give each star the index of its innermost enclosed-mass region (0 to 17)."""
-    bucket = F.when(
-        F.col("edges").isNull(), F.lit(0)
-    ).otherwise(F.size(F.filter(F.col("edges"), lambda e: e < F.col("r_pc"))))
-    kin = kin.withColumn("_bucket", bucket)
+def assign_shells(stars: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give each star the index of its innermost enclosed-mass region (0 to 17).
+
+    Ordering needs only radius and mass, so it runs on the raw rows; the
+    small per-snapshot totals are joined afterwards.
+    """
     inner = chunked_running(
-        kin,
+        stars.withColumn("_bucket", radius_bucket()),
         group_cols=SNAP,
         chunk_cols=["_bucket"],
         order_cols=["r_pc", "row_index"],
@@ -157,11 +163,12 @@ def assign_shells(kin: DataFrame) -> DataFrame:
         out="_m_inside",
         how="sum",
         inclusive=False,
-    )
-    thresholds = F.array(*[F.lit(f) * F.col("m_total") for f in params.LAGR_FRACTIONS])
+    ).drop("_bucket")
+    inner = inner.join(totals.select(*SNAP, F.col("m_total").alias("_m_total")), SNAP, "inner")
+    thresholds = F.array(*[F.lit(f) * F.col("_m_total") for f in params.LAGR_FRACTIONS])
     last = len(params.LAGR_FRACTIONS) - 1
     idx = F.size(F.filter(thresholds, lambda th: th <= F.col("_m_inside")))
-    return inner.withColumn("shell_idx", F.least(idx, F.lit(last)))
+    return inner.withColumn("shell_idx", F.least(idx, F.lit(last))).drop("_m_total", "_m_inside")
 
 
 def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFrame:
@@ -170,34 +177,34 @@ def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFram
     ``stars`` are enriched star rows in use (``x_pc``.. ``r_pc``, ``v1..3``,
     ``mass``, ``row_index``, ``rc_pc``, ``time_myr``).
     """
+    stars = stars.select(*SNAP, "time_myr", "row_index", "mass", "x_pc", "y_pc", "z_pc", "r_pc", "v1", "v2", "v3", "rc_pc")
     totals = snapshot_totals(stars)
-    kin = star_kinematics(stars, totals)
-    shelled = assign_shells(kin)
+    shelled = star_kinematics(assign_shells(stars, totals), totals)
     in_core = core if core is not None else (F.col("r_pc") <= F.col("rc_pc"))
-    core_names = [*_MOMENTS, "rmax"]
-    per_shell = shelled.groupBy(*SNAP, "shell_idx").agg(
-        *_moments(),
-        *[c.alias("core_" + name) for c, name in zip(_moments(in_core), core_names)],
+    n_shells = len(params.LAGR_FRACTIONS)
+    # Each star counts in its innermost shell and, when inside the core, once more as the core.
+    slots = F.array_compact(F.array(F.col("shell_idx"), F.when(in_core, F.lit(n_shells))))
+    per_slot = (
+        shelled.withColumn("slot", F.explode(slots))
+        .groupBy(*SNAP, "slot")
+        .agg(*_moments())
     )
-    core_sums = per_shell.groupBy(*SNAP).agg(
-        *[F.sum("core_" + c).alias(c) for c in _MOMENTS], F.max("core_rmax").alias("rmax")
-    )
-    snaps = totals.join(stars.groupBy(*SNAP).agg(F.first("time_myr").alias("time_myr")), SNAP, "inner")
-    grid = snaps.select(*SNAP, "time_myr", F.explode(F.sequence(F.lit(0), F.lit(len(params.LAGR_FRACTIONS) - 1))).alias("shell_idx"))
-    full = grid.join(per_shell, [*SNAP, "shell_idx"], "left")
-    running = Window.partitionBy(*SNAP).orderBy("shell_idx").rowsBetween(Window.unboundedPreceding, 0)
+    grid = totals.select(*SNAP, "time_myr", F.explode(F.sequence(F.lit(0), F.lit(n_shells))).alias("slot"))
+    full = grid.join(per_slot, [*SNAP, "slot"], "left")
+    running = Window.partitionBy(*SNAP).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    is_core = F.col("slot") == n_shells
+
+    def cumulative(c: str, agg) -> Column:
+        return F.when(is_core, F.col(c)).otherwise(agg(F.when(~is_core, F.col(c))).over(running))
+
     cum = full.select(
-        *SNAP, "time_myr", "shell_idx",
-        *[F.sum(c).over(running).alias(c) for c in _MOMENTS],
-        F.max("rmax").over(running).alias("rmax"),
+        *SNAP, "time_myr", "slot",
+        *[cumulative(c, F.sum).alias(c) for c in _MOMENTS],
+        cumulative("rmax", F.max).alias("rmax"),
     )
-    labels = F.array(*[F.lit(s) for s in params.SHELL_LABELS])
-    shells = finish_statistics(cum).withColumn("shell", F.element_at(labels, F.col("shell_idx") + 1))
-    core_rows = finish_statistics(snaps.select(*SNAP, "time_myr").join(core_sums, SNAP, "left")).withColumn(
-        "shell", F.lit(params.CORE_SHELL)
-    )
-    cols = [*SNAP, "time_myr", "shell", *STAT_COLUMNS]
-    return shells.select(*cols).unionByName(core_rows.select(*cols))
+    labels = F.array(*[F.lit(s) for s in (*params.SHELL_LABELS, params.CORE_SHELL)])
+    out = finish_statistics(cum).withColumn("shell", F.element_at(labels, F.col("slot") + 1))
+    return out.select(*SNAP, "time_myr", "shell", *STAT_COLUMNS)
 
 
 def region_statistics(stars: DataFrame, predicate: Column | Callable[[DataFrame], Column]) -> DataFrame:
@@ -226,15 +233,13 @@ def profile_wide(profile: DataFrame) -> DataFrame:
 def mass_radii(stars: DataFrame, fractions=(0.1, 0.5, 0.9)) -> DataFrame:
     """Mass radii at a few fractions for monitoring, without the full statistics.
 
-    Bucket mass totals locate the bucket holding each boundary; only stars of
-    those buckets are sorted, so the cost is one aggregation plus a small
-    window. The radius returned is the exact boundary star's.
+    Bucket mass totals (radius buckets as in the profile) locate the bucket
+    holding each boundary; only stars of those buckets are sorted, so the
+    cost is one aggregation plus a small window. The radius returned is the
+    exact boundary star's.
     """
-    totals = snapshot_totals(stars)
-    bucket = F.when(F.col("edges").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(F.col("edges"), lambda e: e < F.col("r_pc")))
-    )
-    s = stars.join(totals.select(*SNAP, "m_total", "edges"), SNAP, "inner").withColumn("_bucket", bucket)
+    totals = stars.groupBy(*SNAP).agg(F.sum("mass").alias("m_total"))
+    s = stars.select(*SNAP, "mass", "r_pc", "row_index").withColumn("_bucket", radius_bucket())
     per_bucket = s.groupBy(*SNAP, "_bucket").agg(F.sum("mass").alias("_bm"))
     w = Window.partitionBy(*SNAP).orderBy("_bucket")
     per_bucket = per_bucket.withColumn(
@@ -248,7 +253,7 @@ def mass_radii(stars: DataFrame, fractions=(0.1, 0.5, 0.9)) -> DataFrame:
     cand = targets.join(per_bucket, SNAP, "inner").withColumn(
         "_reach", F.col("_through") >= F.col("f") * F.col("m_total")
     )
-    chosen = cand.groupBy(*SNAP, "shell", "f").agg(
+    chosen = cand.groupBy(*SNAP, "shell", "f", "m_total").agg(
         F.coalesce(F.min(F.when(F.col("_reach"), F.col("_bucket"))), F.max("_bucket")).alias("_bucket")
     ).join(per_bucket.select(*SNAP, "_bucket", "_before"), [*SNAP, "_bucket"], "inner")
     local = s.join(chosen, [*SNAP, "_bucket"], "inner")

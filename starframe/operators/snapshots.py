@@ -199,10 +199,13 @@ class SnapshotView:
     default; ``None`` keeps every time).
     """
 
-    def __init__(self, tables: Tables, t: Thresholds = DEFAULTS, grid_step: float | None = 1.0):
+    def __init__(
+        self, tables: Tables, t: Thresholds = DEFAULTS, grid_step: float | None = 1.0, materialize: bool = False
+    ):
         self.tables = tables
         self.t = t
         self.grid_step = grid_step
+        self.materialize = materialize
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -212,8 +215,18 @@ class SnapshotView:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Enriched winning header rows: one per snapshot in use."""
-        return enrich_headers(winning_headers(self.tables.scalars, self.catalog, self.grid_step))
+        """Enriched winning header rows: one per snapshot in use.
+
+        The table has one row per snapshot and feeds every star and binary
+        join, so it is checkpointed once (to the shared checkpoint folder)
+        instead of being re-derived from the file listing in each plan.
+        """
+        h = enrich_headers(winning_headers(self.tables.scalars, self.catalog, self.grid_step))
+        if self.materialize:
+            from starframe.plans.store import checkpointer
+
+            h = checkpointer(h.sparkSession)(h)
+        return h
 
     @cached_property
     def n0(self) -> DataFrame:
@@ -234,6 +247,12 @@ class SnapshotView:
 
     @cached_property
     def enriched_stars(self) -> DataFrame:
+        """Star rows with positions, tags and display values (relaxation time left null)."""
+        return remnant_display(enrich_stars(self.stars, None, self.t), self.t)
+
+    @cached_property
+    def enriched_stars_with_n0(self) -> DataFrame:
+        """As :attr:`enriched_stars`, with the relaxation time from each run's initial star count."""
         return remnant_display(enrich_stars(self.stars, self.n0, self.t), self.t)
 
     @cached_property
