@@ -73,9 +73,9 @@ def snapshot_totals(stars: DataFrame) -> DataFrame:
         "n_stars",
         "time_myr",
         m_tot.alias("m_total"),
-        (F.col("_p1") / F.col("m_total")).alias("vb1"),
-        (F.col("_p2") / F.col("m_total")).alias("vb2"),
-        (F.col("_p3") / F.col("m_total")).alias("vb3"),
+        safe_div("_p1", "m_total").alias("vb1"),
+        safe_div("_p2", "m_total").alias("vb2"),
+        safe_div("_p3", "m_total").alias("vb3"),
     )
 
 
