@@ -220,14 +220,26 @@ def region_statistics(stars: DataFrame, predicate: Column | Callable[[DataFrame]
     return finish_statistics(totals.select(*SNAP).join(sums, SNAP, "left")).select(*SNAP, *STAT_COLUMNS)
 
 
+def shell_suffix(label: str) -> str:
+    """A column-name suffix for a shell label: '0.1%' -> 'p0_1', '50%' -> 'p50', '<RC' -> 'rc'."""
+    if label == params.CORE_SHELL:
+        return "rc"
+    return "p" + label.rstrip("%").replace(".", "_")
+
+
 def profile_wide(profile: DataFrame) -> DataFrame:
-    """One row per snapshot, one column per statistic and shell (``rlagr_50%``...)."""
+    """One row per snapshot, one column per statistic and shell (``rlagr_p50``, ``nshell_rc``...).
+
+    Built by conditional aggregation over the 19 known shells, so no pivot
+    values are collected first: 2 + 13 x 19 columns.
+    """
     shells = list(params.SHELL_LABELS) + [params.CORE_SHELL]
-    return (
-        profile.groupBy(*SNAP, "time_myr")
-        .pivot("shell", shells)
-        .agg(*[F.first(c).alias(c) for c in STAT_COLUMNS])
-    )
+    aggs = [
+        F.max(F.when(F.col("shell") == s, F.col(c))).alias(f"{c}_{shell_suffix(s)}")
+        for c in STAT_COLUMNS
+        for s in shells
+    ]
+    return profile.groupBy(*SNAP).agg(F.first("time_myr", ignorenulls=True).alias("time_myr"), *aggs)
 
 
 def mass_radii(stars: DataFrame, fractions=(0.1, 0.5, 0.9)) -> DataFrame:
