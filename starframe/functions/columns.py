@@ -75,10 +75,12 @@ def on_grid(t: str | Column, step: float | None, tol: float = 1e-9) -> Column:
 
 # --- stellar-type labels -------------------------------------------------
 
+_KW_MAP_SQL = "map(" + ", ".join(f"{kw}, '{name}'" for kw, name in params.STELLAR_TYPES.items()) + ")"
+
+
 def _kw_map() -> Column:
-    return F.create_map(
-        *[x for kw, name in params.STELLAR_TYPES.items() for x in (F.lit(kw), F.lit(name))]
-    )
+    """The code-to-label map as one literal expression."""
+    return F.expr(_KW_MAP_SQL)
 
 
 def kw_label(kw: str | Column) -> Column:

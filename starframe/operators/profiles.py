@@ -148,14 +148,13 @@ def finish_statistics(df: DataFrame) -> DataFrame:
     )
 
 
-def assign_shells(stars: DataFrame, totals: DataFrame) -> DataFrame:
+def assign_shells(kin: DataFrame) -> DataFrame:
     """Give each star the index of its innermost enclosed-mass region (0 to 17).
 
-    Ordering needs only radius and mass, so it runs on the raw rows; the
-    small per-snapshot totals are joined afterwards.
+    ``kin`` rows carry their snapshot's ``m_total``.
     """
     inner = chunked_running(
-        stars.withColumn("_bucket", radius_bucket()),
+        kin.withColumn("_bucket", radius_bucket()),
         group_cols=SNAP,
         chunk_cols=["_bucket"],
         order_cols=["r_pc", "row_index"],
@@ -164,11 +163,10 @@ def assign_shells(stars: DataFrame, totals: DataFrame) -> DataFrame:
         how="sum",
         inclusive=False,
     ).drop("_bucket")
-    inner = inner.join(totals.select(*SNAP, F.col("m_total").alias("_m_total")), SNAP, "inner")
-    thresholds = F.array(*[F.lit(f) * F.col("_m_total") for f in params.LAGR_FRACTIONS])
+    thresholds = F.array(*[F.lit(f) * F.col("m_total") for f in params.LAGR_FRACTIONS])
     last = len(params.LAGR_FRACTIONS) - 1
     idx = F.size(F.filter(thresholds, lambda th: th <= F.col("_m_inside")))
-    return inner.withColumn("shell_idx", F.least(idx, F.lit(last))).drop("_m_total", "_m_inside")
+    return inner.withColumn("shell_idx", F.least(idx, F.lit(last))).drop("_m_inside")
 
 
 def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFrame:
@@ -179,7 +177,7 @@ def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFram
     """
     stars = stars.select(*SNAP, "time_myr", "row_index", "mass", "x_pc", "y_pc", "z_pc", "r_pc", "v1", "v2", "v3", "rc_pc")
     totals = snapshot_totals(stars)
-    shelled = star_kinematics(assign_shells(stars, totals), totals)
+    shelled = assign_shells(star_kinematics(stars, totals))
     in_core = core if core is not None else (F.col("r_pc") <= F.col("rc_pc"))
     n_shells = len(params.LAGR_FRACTIONS)
     # Each star counts in its innermost shell and, when inside the core, once more as the core.
@@ -187,9 +185,12 @@ def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFram
     per_slot = (
         shelled.withColumn("slot", F.explode(slots))
         .groupBy(*SNAP, "slot")
-        .agg(*_moments())
+        .agg(*_moments(), F.first("time_myr", ignorenulls=True).alias("time_myr"))
     )
-    grid = totals.select(*SNAP, "time_myr", F.explode(F.sequence(F.lit(0), F.lit(n_shells))).alias("slot"))
+    # Every snapshot has at least one star, hence a slot row: the grid needs no second pass.
+    snaps = per_slot.groupBy(*SNAP).agg(F.first("time_myr", ignorenulls=True).alias("time_myr"))
+    grid = snaps.select(*SNAP, "time_myr", F.explode(F.sequence(F.lit(0), F.lit(n_shells))).alias("slot"))
+    per_slot = per_slot.drop("time_myr")
     full = grid.join(per_slot, [*SNAP, "slot"], "left")
     running = Window.partitionBy(*SNAP).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     is_core = F.col("slot") == n_shells
@@ -216,8 +217,9 @@ def region_statistics(stars: DataFrame, predicate: Column | Callable[[DataFrame]
     totals = snapshot_totals(stars)
     kin = star_kinematics(stars, totals)
     pred = predicate(kin) if callable(predicate) else predicate
+    # Every snapshot has stars, so the grouped sums already hold one row per snapshot.
     sums = kin.groupBy(*SNAP).agg(*_moments(pred))
-    return finish_statistics(totals.select(*SNAP).join(sums, SNAP, "left")).select(*SNAP, *STAT_COLUMNS)
+    return finish_statistics(sums).select(*SNAP, *STAT_COLUMNS)
 
 
 def shell_suffix(label: str) -> str:

@@ -218,8 +218,9 @@ class SnapshotView:
         """Enriched winning header rows: one per snapshot in use.
 
         The table has one row per snapshot and feeds every star and binary
-        join, so it is checkpointed once (to the shared checkpoint folder)
-        instead of being re-derived from the file listing in each plan.
+        join. With ``materialize=True`` it is checkpointed once to the shared
+        checkpoint folder, which shortens the plans of long jobs that use it
+        many times.
         """
         h = enrich_headers(winning_headers(self.tables.scalars, self.catalog, self.grid_step))
         if self.materialize:

@@ -192,11 +192,10 @@ def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None) ->
     if scales is None:
         scales = unit_scales(logs)
     cols = lagr_columns()
-    meta = F.array(
-        *[
-            F.struct(F.lit(m).alias("metric"), F.lit(s).alias("shell"), F.lit(i + 2).alias("pos"))
-            for i, (m, s) in enumerate(cols)
-        ]
+    meta = F.expr(
+        "array("
+        + ", ".join(f"named_struct('metric', '{m}', 'shell', '{s}', 'pos', {i + 2})" for i, (m, s) in enumerate(cols))
+        + ")"
     )
     rows = lagr_rows(logs).join(F.broadcast(scales), "sim", "inner")
     long = rows.select(
