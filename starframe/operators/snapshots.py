@@ -365,7 +365,7 @@ def write_enriched_store(view: SnapshotView, root: str) -> DataFrame:
     """
     tables = {
         "scalars": view.headers,
-        "singles": view.enriched_stars,
+        "singles": view.enriched_stars_with_n0,
         "binaries": view.enriched_binaries,
         "triples": view.triples,
     }
