@@ -169,40 +169,96 @@ def assign_shells(kin: DataFrame) -> DataFrame:
     return inner.withColumn("shell_idx", F.least(idx, F.lit(last))).drop("_m_inside")
 
 
+_SUMMED = ["m", "mvx", "mvy", "mvz", "mspeed", "mvr", "mvt", "mvrot", "mv2", "mvr2"]
+
+
+def _cumulative_slots_sql(n_shells: int) -> str:
+    """For k = 0..n_shells: moments summed over slots <= k (the core slot n_shells on its own)."""
+    sel = f"filter(slots, s -> CASE WHEN k = {n_shells} THEN s.slot = {n_shells} ELSE s.slot <= k END)"
+    fields = ["'slot', k", f"'n', aggregate({sel}, 0L, (a, s) -> a + s.n)"]
+    fields += [f"'{c}', aggregate({sel}, 0D, (a, s) -> a + coalesce(s.{c}, 0D))" for c in _SUMMED]
+    fields.append(f"'rmax', array_max(transform({sel}, s -> s.rmax))")
+    return f"transform(sequence(0, {n_shells}), k -> named_struct({', '.join(fields)}))"
+
+
+def _with_kinematics(s: DataFrame) -> DataFrame:
+    """Velocities relative to ``vb1..3`` with radial, tangential and rotational parts."""
+    u = [F.col(f"v{k}") - F.col(f"vb{k}") for k in (1, 2, 3)]
+    s = s.withColumns({"u1": u[0], "u2": u[1], "u3": u[2]})
+    x, y, z = F.col("x_pc"), F.col("y_pc"), F.col("z_pc")
+    u1, u2, u3 = F.col("u1"), F.col("u2"), F.col("u3")
+    r = F.col("r_pc")
+    v2 = u1 * u1 + u2 * u2 + u3 * u3
+    hx, hy, hz = y * u3 - z * u2, z * u1 - x * u3, x * u2 - y * u1
+    vr = F.when(r > 0, (x * u1 + y * u2 + z * u3) / r).otherwise(F.lit(0.0))
+    vrot = F.when(r > 0, F.sqrt(hx * hx + hy * hy + hz * hz) / r).otherwise(F.lit(0.0))
+    s = s.withColumns({"_v2": v2, "_vr": vr, "_vrot": vrot})
+    return s.withColumn("_vt", F.sqrt(F.greatest(F.col("_v2") - F.col("_vr") * F.col("_vr"), F.lit(0.0))))
+
+
 def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFrame:
     """Per snapshot, 18 enclosed-mass regions and the core (``r_pc <= rc_pc``): 19 rows.
 
-    ``stars`` are enriched star rows in use (``x_pc``.. ``r_pc``, ``v1..3``,
-    ``mass``, ``row_index``, ``rc_pc``, ``time_myr``).
+    ``stars`` are star rows in use with ``x_pc``.. ``r_pc``, ``v1..3``,
+    ``mass``, ``row_index``, ``rc_pc`` and ``time_myr``. Two passes over the
+    stars: a partial aggregation per (snapshot, radius bucket) gives bucket
+    offsets, total mass and bulk velocity; the second pass shuffles rows by
+    bucket, takes the running mass inside each bucket, adds its offset,
+    assigns shells and sums the moments per shell. The 19 cumulative
+    regions are then formed from at most 19 shell rows per snapshot.
     """
-    stars = stars.select(*SNAP, "time_myr", "row_index", "mass", "x_pc", "y_pc", "z_pc", "r_pc", "v1", "v2", "v3", "rc_pc")
-    totals = snapshot_totals(stars)
-    shelled = assign_shells(star_kinematics(stars, totals))
-    in_core = core if core is not None else (F.col("r_pc") <= F.col("rc_pc"))
     n_shells = len(params.LAGR_FRACTIONS)
+    stars = stars.select(
+        *SNAP, "time_myr", "row_index", "mass", "x_pc", "y_pc", "z_pc", "r_pc", "v1", "v2", "v3", "rc_pc"
+    ).withColumn("_bucket", radius_bucket())
+    keys = [*SNAP, "_bucket"]
+    per_bucket = stars.groupBy(*keys).agg(
+        F.sum("mass").alias("_bm"),
+        F.sum(F.col("mass") * F.col("v1")).alias("_p1"),
+        F.sum(F.col("mass") * F.col("v2")).alias("_p2"),
+        F.sum(F.col("mass") * F.col("v3")).alias("_p3"),
+    )
+    snap_w = Window.partitionBy(*SNAP)
+    before = Window.partitionBy(*SNAP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("_bm").over(snap_w)
+    checked_total = F.when(total > 0, total).otherwise(
+        F.raise_error(
+            F.format_string("snapshot %s at t=%s has total star mass <= 0", F.col("sim"), F.col("ttot").cast("string"))
+        )
+    )
+    info = per_bucket.select(
+        *keys,
+        F.coalesce(F.sum("_bm").over(before), F.lit(0.0)).alias("_offset"),
+        checked_total.alias("m_total"),
+        *[safe_div(F.sum(f"_p{k}").over(snap_w), total).alias(f"vb{k}") for k in (1, 2, 3)],
+    )
+    # Second pass: running mass inside each bucket, spread by the whole bucket key.
+    local = Window.partitionBy("_spread", *keys).orderBy("r_pc", "row_index").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (
+        stars.withColumn("_spread", F.xxhash64(*keys))
+        .repartition("_spread")
+        .withColumn("_local", F.coalesce(F.sum("mass").over(local), F.lit(0.0)))
+        .drop("_spread")
+        .join(info, keys, "inner")
+    )
+    thresholds = F.array(*[F.lit(f) * F.col("m_total") for f in params.LAGR_FRACTIONS])
+    inside = F.col("_offset") + F.col("_local")
+    shell_idx = F.least(F.size(F.filter(thresholds, lambda th: th <= inside)), F.lit(n_shells - 1))
+    kin = _with_kinematics(ranked.withColumn("shell_idx", shell_idx))
+    in_core = core if core is not None else (F.col("r_pc") <= F.col("rc_pc"))
     # Each star counts in its innermost shell and, when inside the core, once more as the core.
     slots = F.array_compact(F.array(F.col("shell_idx"), F.when(in_core, F.lit(n_shells))))
     per_slot = (
-        shelled.withColumn("slot", F.explode(slots))
+        kin.withColumn("slot", F.explode(slots))
         .groupBy(*SNAP, "slot")
         .agg(*_moments(), F.first("time_myr", ignorenulls=True).alias("time_myr"))
     )
-    # Every snapshot has at least one star, hence a slot row: the grid needs no second pass.
-    snaps = per_slot.groupBy(*SNAP).agg(F.first("time_myr", ignorenulls=True).alias("time_myr"))
-    grid = snaps.select(*SNAP, "time_myr", F.explode(F.sequence(F.lit(0), F.lit(n_shells))).alias("slot"))
-    per_slot = per_slot.drop("time_myr")
-    full = grid.join(per_slot, [*SNAP, "slot"], "left")
-    running = Window.partitionBy(*SNAP).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    is_core = F.col("slot") == n_shells
-
-    def cumulative(c: str, agg) -> Column:
-        return F.when(is_core, F.col(c)).otherwise(agg(F.when(~is_core, F.col(c))).over(running))
-
-    cum = full.select(
-        *SNAP, "time_myr", "slot",
-        *[cumulative(c, F.sum).alias(c) for c in _MOMENTS],
-        cumulative("rmax", F.max).alias("rmax"),
+    fields = ["slot", "n", *_SUMMED, "rmax"]
+    per_snap = per_slot.groupBy(*SNAP).agg(
+        F.first("time_myr", ignorenulls=True).alias("time_myr"),
+        F.collect_list(F.struct(*fields)).alias("slots"),
     )
+    cum = per_snap.select(*SNAP, "time_myr", F.inline(F.expr(_cumulative_slots_sql(n_shells))))
     labels = F.array(*[F.lit(s) for s in (*params.SHELL_LABELS, params.CORE_SHELL)])
     out = finish_statistics(cum).withColumn("shell", F.element_at(labels, F.col("slot") + 1))
     return out.select(*SNAP, "time_myr", "shell", *STAT_COLUMNS)
