@@ -47,8 +47,9 @@ def density_histograms(
     """Per snapshot and preset: non-empty 2-D cells and both marginals.
 
     ``presets`` maps a name to ``(x column, y column, log x, log y)``. Rows
-    with a null, NaN or (on a log axis) non-positive value are dropped. The
-    marginals are summed from the cells, which are far fewer than the rows.
+    with a null, NaN or (on a log axis) non-positive value are dropped.
+    Cells and both marginals come from one aggregation over grouping sets,
+    so the binned rows are produced once and reduced map-side.
     """
     if pretransform is not None:
         rows = pretransform(rows)
@@ -62,16 +63,16 @@ def density_histograms(
     extents = long.groupBy(*GROUP).agg(
         F.min("x").alias("x_min"), F.max("x").alias("x_max"), F.min("y").alias("y_min"), F.max("y").alias("y_max")
     )
-    cells = (
-        long.join(extents, GROUP, "inner")
-        .select(*GROUP, _bin("x", "x_min", "x_max", bins).alias("ix"), _bin("y", "y_min", "y_max", bins).alias("iy"))
-        .groupBy(*GROUP, "ix", "iy")
-        .agg(F.count(F.lit(1)).alias("n"))
+    ext = ["x_min", "x_max", "y_min", "y_max"]
+    binned = long.join(extents, GROUP, "inner").select(
+        *GROUP, *ext, _bin("x", "x_min", "x_max", bins).alias("ix"), _bin("y", "y_min", "y_max", bins).alias("iy")
     )
-    x_marg = cells.groupBy(*GROUP, "ix").agg(F.sum("n").alias("n")).withColumn("iy", F.lit(None).cast("int"))
-    y_marg = cells.groupBy(*GROUP, "iy").agg(F.sum("n").alias("n")).withColumn("ix", F.lit(None).cast("int"))
-    out = cells.unionByName(x_marg).unionByName(y_marg).join(extents, GROUP, "inner")
-    return out.select(*GROUP, "ix", "iy", F.col("n").cast("long").alias("n"), "x_min", "x_max", "y_min", "y_max")
+    # Cells and both marginals in one aggregation (grouping sets), partial per task.
+    key = [*GROUP, *ext]
+    out = binned.groupingSets([[*key, "ix", "iy"], [*key, "ix"], [*key, "iy"]], *key, "ix", "iy").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return out.select(*GROUP, "ix", "iy", F.col("n").cast("long").alias("n"), *ext)
 
 
 def star_density_histograms(enriched_stars: DataFrame, pretransform=None) -> DataFrame:

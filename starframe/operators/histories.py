@@ -329,15 +329,25 @@ def escaper_census(headers: DataFrame, stars: DataFrame, binaries: DataFrame) ->
     )
     n_ord = times.groupBy("sim").agg(F.max("ord").alias("_n"))
     marks = marks.join(n_ord, "sim", "inner")
-    lost = marks.filter(
-        (F.col("ord") < F.col("_n")) & (F.col("_next").isNull() | (F.col("_next") != F.col("ord") + 1))
-    ).groupBy("sim", (F.col("ord") + 1).alias("ord")).agg(
-        F.count(F.lit(1)).alias("n_lost"), F.sum(nan_to_null("mass")).alias("mass_lost")
+    lost = (F.col("ord") < F.col("_n")) & (F.col("_next").isNull() | (F.col("_next") != F.col("ord") + 1))
+    new = (F.col("ord") > 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("ord") - 1))
+    # Each presence run end is a loss at the next time and each run start is a newcomer: one aggregation.
+    changes = F.array_compact(
+        F.array(
+            F.when(lost, F.struct((F.col("ord") + 1).alias("ord"), F.lit(True).alias("lost"), nan_to_null("mass").alias("mass"))),
+            F.when(new, F.struct(F.col("ord").alias("ord"), F.lit(False).alias("lost"), F.lit(None).cast("double").alias("mass"))),
+        )
+    )
+    counts = (
+        marks.select("sim", F.inline(changes))
+        .groupBy("sim", "ord")
+        .agg(
+            F.count_if("lost").alias("n_lost"),
+            F.sum(F.when(F.col("lost"), F.col("mass"))).alias("mass_lost"),
+            F.count_if(~F.col("lost")).alias("n_new"),
+        )
     )
-    new = marks.filter(
-        (F.col("ord") > 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("ord") - 1))
-    ).groupBy("sim", "ord").agg(F.count(F.lit(1)).alias("n_new"))
-    out = times.filter(F.col("ord") > 1).join(lost, ["sim", "ord"], "left").join(new, ["sim", "ord"], "left")
+    out = times.filter(F.col("ord") > 1).join(counts, ["sim", "ord"], "left")
     return out.select(
         "sim",
         "ttot",

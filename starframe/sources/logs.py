@@ -259,22 +259,20 @@ def profile_series_selection(
 # --- tables with a header line -------------------------------------------
 
 
-def headed_table(lines: DataFrame, header_line: int, skip_lines: Sequence[int] = ()) -> DataFrame:
+def headed_table(lines: DataFrame, header_line: Column | int, skip: Column | None = None) -> DataFrame:
     """Data lines of each file with the file's own header tokens alongside.
 
-    Lines up to ``header_line`` and any in ``skip_lines`` are dropped, and
-    blank lines are ignored. The header is per file, so repeated headers of
-    later segments are never read as data.
+    ``header_line`` (a number or a per-row column) names the header line of
+    each file; lines up to it and lines where ``skip`` holds are dropped,
+    and blank lines are ignored. The header is per file, so repeated headers
+    of later segments are never read as data.
     """
-    headers = lines.filter(F.col("line_no") == header_line).select(
-        "path", tokens().alias("header")
-    )
-    data = (
-        lines.filter(F.col("line_no") > header_line)
-        .filter(~F.col("line_no").isin(*skip_lines) if skip_lines else F.lit(True))
-        .withColumn("tokens", tokens())
-        .filter(F.size("tokens") > 0)
-    )
+    h = header_line if isinstance(header_line, Column) else F.lit(header_line)
+    headers = lines.filter(F.col("line_no") == h).select("path", tokens().alias("header"))
+    data = lines.filter(F.col("line_no") > h)
+    if skip is not None:
+        data = data.filter(~skip)
+    data = data.withColumn("tokens", tokens()).filter(F.size("tokens") > 0)
     return data.join(headers, "path", "inner")
 
 
@@ -305,46 +303,42 @@ _LISTING_FIELDS = (
 
 
 def binary_listings(logs: DataFrame) -> DataFrame:
-    """The run's ``bdat.9`` (header on line 1) and ``bwdat.19`` (line 2) listings."""
-    parts = []
-    for prefix, listing, header_line in (("bdat.9", "bdat", 1), ("bwdat.19", "bwdat", 2)):
-        table = headed_table(files_named(logs, prefix), header_line)
-        parts.append(
-            table.select(
-                "sim",
-                F.lit(listing).alias("listing"),
-                "path",
-                "line_no",
-                *[field(h, t).alias(c) for h, c, t in _LISTING_FIELDS],
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    """The run's ``bdat.9`` (header on line 1) and ``bwdat.19`` (line 2) listings, in one pass."""
+    base = basename()
+    lines = logs.filter(base.startswith("bdat.9") | base.startswith("bwdat.19")).withColumn(
+        "listing", F.when(base.startswith("bdat.9"), F.lit("bdat")).otherwise(F.lit("bwdat"))
+    )
+    header_line = F.when(F.col("listing") == "bdat", F.lit(1)).otherwise(F.lit(2))
+    table = headed_table(lines, header_line)
+    return table.select(
+        "sim", "listing", "path", "line_no", *[field(h, t).alias(c) for h, c, t in _LISTING_FIELDS]
+    )
 
 
 # --- merger events --------------------------------------------------------
 
 
 def raw_merger_events(logs: DataFrame) -> DataFrame:
-    """Collision (``coll.13``) and coalescence (``coal.24``) rows, fields by header name."""
-    parts = []
-    for prefix, kind, skip in (("coll.13", "collision", (6,)), ("coal.24", "coalescence", ())):
-        table = headed_table(files_named(logs, prefix), 5, skip)
-        parts.append(
-            table.select(
-                "sim",
-                F.lit(kind).alias("merger_type"),
-                "path",
-                "line_no",
-                field("TIME[NB]").alias("time_nb"),
-                field("NAME(I1)", "long").alias("name1"),
-                field("NAME(I2)", "long").alias("name2"),
-                field("K*(I1)", "int").alias("kw1"),
-                field("K*(I2)", "int").alias("kw2"),
-                field("M(I1)[M*]").alias("m1"),
-                field("M(I2)[M*]").alias("m2"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    """Collision (``coll.13``) and coalescence (``coal.24``) rows, fields by header name, in one pass."""
+    base = basename()
+    lines = logs.filter(base.startswith("coll.13") | base.startswith("coal.24")).withColumn(
+        "merger_type", F.when(base.startswith("coll.13"), F.lit("collision")).otherwise(F.lit("coalescence"))
+    )
+    skip = (F.col("merger_type") == "collision") & (F.col("line_no") == 6)
+    table = headed_table(lines, 5, skip)
+    return table.select(
+        "sim",
+        "merger_type",
+        "path",
+        "line_no",
+        field("TIME[NB]").alias("time_nb"),
+        field("NAME(I1)", "long").alias("name1"),
+        field("NAME(I2)", "long").alias("name2"),
+        field("K*(I1)", "int").alias("kw1"),
+        field("K*(I2)", "int").alias("kw2"),
+        field("M(I1)[M*]").alias("m1"),
+        field("M(I2)[M*]").alias("m2"),
+    )
 
 
 def drop_restart_rollbacks(events: DataFrame) -> DataFrame:
