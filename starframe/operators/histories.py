@@ -314,22 +314,26 @@ def escaper_census(headers: DataFrame, stars: DataFrame, binaries: DataFrame) ->
     """
     times = headers.select("sim", "ttot").distinct()
     tw = Window.partitionBy("sim").orderBy("ttot")
-    times = times.select("sim", "ttot", F.row_number().over(tw).alias("ord"), F.lag("ttot").over(tw).alias("prev_ttot"))
+    times = times.select(
+        "sim",
+        "ttot",
+        F.row_number().over(tw).alias("ord"),
+        F.lag("ttot").over(tw).alias("prev_ttot"),
+        F.lead("ttot").over(tw).isNull().alias("_last"),
+    )
     s = stars.select("sim", "ttot", "name", F.lit(0).alias("_src"), F.col("row_index"), F.col("mass"))
     m = _member_rows(binaries).select("sim", "ttot", "name", F.lit(1).alias("_src"), "row_index", "mass")
     pres = (
         s.unionByName(m)
         .groupBy("sim", "ttot", "name")
         .agg(F.min_by("mass", F.struct("_src", "row_index")).alias("mass"))
-        .join(times.select("sim", "ttot", "ord"), ["sim", "ttot"], "inner")
+        .join(times.select("sim", "ttot", "ord", "_last"), ["sim", "ttot"], "inner")
     )
     w = Window.partitionBy("sim", "name").orderBy("ord")
     marks = pres.withColumns(
         {"_next": F.lead("ord").over(w), "_prev": F.lag("ord").over(w)}
     )
-    n_ord = times.groupBy("sim").agg(F.max("ord").alias("_n"))
-    marks = marks.join(n_ord, "sim", "inner")
-    lost = (F.col("ord") < F.col("_n")) & (F.col("_next").isNull() | (F.col("_next") != F.col("ord") + 1))
+    lost = ~F.col("_last") & (F.col("_next").isNull() | (F.col("_next") != F.col("ord") + 1))
     new = (F.col("ord") > 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("ord") - 1))
     # Each presence run end is a loss at the next time and each run start is a newcomer: one aggregation.
     changes = F.array_compact(
