@@ -159,3 +159,16 @@ def binding_energy_nb(
     m2n = safe_div(nan_to_null(m2), col(zmbar))
     a_n = safe_div(nan_to_null(a_au) / F.lit(params.AU_PER_PC), col(rbar))
     return nan_to_null(safe_div(safe_div(m1n * m2n, 2.0 * a_n), m1n + m2n))
+
+
+def decode_bytes_columns(df):
+    """Every binary (bytes) column decoded as UTF-8 text with surrounding white space trimmed."""
+    from pyspark.sql import types as T
+
+    return df.withColumns(
+        {
+            f.name: F.trim(F.decode(F.col(f.name), "UTF-8"))
+            for f in df.schema.fields
+            if isinstance(f.dataType, T.BinaryType)
+        }
+    )

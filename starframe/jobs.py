@@ -47,6 +47,13 @@ def time_grid_sampling(spark: SparkSession, root: str, step: float | None = 1.0,
     return snap.time_grid_sampling(v.tables.scalars, v.catalog, step, skip_until)
 
 
+def header_unit_scales(spark: SparkSession, root: str) -> DataFrame:
+    """Unit scales of every kept snapshot file from its first header row."""
+    v = _view(spark, root)
+    kept = v.catalog.select("sim", F.col("path").alias("source_path"))
+    return snap.header_unit_scales(v.tables.scalars.join(kept, ["sim", "source_path"], "left_semi"))
+
+
 def snapshot_header_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """One cleaned header per snapshot in use, with physical time and density centre in pc."""
     return _view(spark, root).headers.select(*snap.HEADER_ENRICHMENT_COLUMNS)

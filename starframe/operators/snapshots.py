@@ -402,3 +402,39 @@ def store_counts(spark, root: str, headers: DataFrame) -> DataFrame:
     return grid.join(counts, [*SNAP, "table_name"], "left").select(
         *SNAP, "table_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )
+
+
+def header_unit_scales(scalars: DataFrame) -> DataFrame:
+    """Unit scales of each snapshot file from its first header row (lowest step).
+
+    ``r`` pc per length unit, ``v`` km/s per velocity unit, ``m`` mean mass
+    and ``t`` Myr per time unit: an alternative to the output-log scales when
+    a run's logs are missing.
+    """
+    first = scalars.groupBy("sim", "source_path").agg(
+        F.min_by(F.struct("rbar", "vstar", "zmbar", "tscale"), "step").alias("h")
+    )
+    return first.select(
+        "sim",
+        "source_path",
+        F.col("h.rbar").alias("r"),
+        F.col("h.vstar").alias("v"),
+        F.col("h.zmbar").alias("m"),
+        F.col("h.tscale").alias("t"),
+    )
+
+
+# Canonical row order of each product, for sorted writes and readable output.
+CANONICAL_ORDER = {
+    "binaries_with_stellar_type": ["sim", "ttot", "name1", "name2"],
+    "b_type_binaries": ["sim", "ttot", "name1", "name2"],
+    "compact_binary_hits": ["sim", "ttot", "category", "lo_name", "hi_name"],
+    "compact_binary_lifetimes": ["sim", "first_ttot", "lo_name", "hi_name"],
+    "current_mass_lagrangian_profile": ["sim", "ttot"],
+}
+
+
+def canonical_order(df: DataFrame, product: str, within_partitions: bool = False) -> DataFrame:
+    """Sort a product by its canonical key: globally, or only inside partitions before a write."""
+    keys = CANONICAL_ORDER[product]
+    return df.sortWithinPartitions(*keys) if within_partitions else df.orderBy(*keys)

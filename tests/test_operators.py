@@ -318,3 +318,21 @@ def test_changed_file_reasons(spark):
     assert got["/a/x"] == "options"
     got = {r.path: r.reason for r in rf.changed_files(catalog, manifest, ["p"], force=True).collect()}
     assert got["/a/x"] == "forced"
+
+
+def test_bytes_columns_are_decoded_and_trimmed(spark):
+    from starframe.functions.columns import decode_bytes_columns
+
+    df = spark.createDataFrame([(bytearray(b"  BH  "), 1)], "label binary, n int")
+    assert decode_bytes_columns(df).collect()[0].label == "BH"
+
+
+def test_header_unit_scales_take_the_first_step(spark):
+    from starframe.operators.snapshots import header_unit_scales
+
+    df = spark.createDataFrame(
+        [("s", "/f", 2, 9.0, 9.0, 9.0, 9.0), ("s", "/f", 1, 2.0, 3.0, 0.5, 1.5)],
+        "sim string, source_path string, step int, rbar double, vstar double, zmbar double, tscale double",
+    )
+    r = header_unit_scales(df).collect()[0]
+    assert (r.r, r.v, r.m, r.t) == (2.0, 3.0, 0.5, 1.5)
