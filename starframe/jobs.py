@@ -112,7 +112,7 @@ def current_mass_lagrangian_profile(spark: SparkSession, root: str) -> DataFrame
     return profiles.lagrangian_profile(_view(spark, root).enriched_stars)
 
 
-def current_mass_lagrangian_profile_wide(spark: SparkSession, root: str) -> DataFrame:
+def lagrangian_profile_wide(spark: SparkSession, root: str) -> DataFrame:
     """The same profile, one row per snapshot and one column per statistic and shell."""
     return profiles.profile_wide(current_mass_lagrangian_profile(spark, root))
 
@@ -145,7 +145,7 @@ def primordial_binaries(spark: SparkSession, root: str) -> DataFrame:
     return populations.primordial_binaries(v.tables.binaries, v.catalog)
 
 
-def primordial_errors(spark: SparkSession, root: str) -> DataFrame:
+def primordial_binary_errors(spark: SparkSession, root: str) -> DataFrame:
     """Runs without time-zero binary rows in their first file."""
     v = _view(spark, root)
     return populations.primordial_errors(v.tables.binaries, v.catalog)

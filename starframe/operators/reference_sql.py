@@ -745,3 +745,71 @@ ESCAPER_CENSUS_SQL = in_use(
          AND NOT EXISTS (SELECT 1 FROM pres p WHERE p.sim = t.sim AND p.ttot = t.prev_ttot AND p.name = q.name)) AS n_new
     FROM times t WHERE t.prev_ttot IS NOT NULL"""
 )
+
+# --- stores and unions ----------------------------------------------------------------
+
+HISTORY_STORE_LOOKUP_SQL = history(
+    "SELECT sim, name, ttot, state, companion_name, mass FROM hist WHERE sim = 'n1k_sb20_r00' AND name = 12"
+)
+
+SNAPSHOT_TABLE_UNION_SQL = """
+SELECT 'snap_scalars' AS table_name, count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE snap_scalars)) AS n_columns
+FROM snap_scalars
+UNION ALL SELECT 'snap_singles', count(*), (SELECT count(*) FROM (DESCRIBE snap_singles)) FROM snap_singles
+UNION ALL SELECT 'snap_binaries', count(*), (SELECT count(*) FROM (DESCRIBE snap_binaries)) FROM snap_binaries
+UNION ALL SELECT 'snap_triples', count(*), (SELECT count(*) FROM (DESCRIBE snap_triples)) FROM snap_triples
+"""
+
+ENRICHED_SNAPSHOT_STORE_SQL = in_use(
+    """, t AS (SELECT unnest(['scalars', 'singles', 'binaries', 'triples']) AS table_name),
+    triples AS (
+      SELECT r.sim, h.ttot FROM snap_triples r JOIN headers h
+        ON r.sim = h.sim AND r.source_path = h.source_path AND r.step = h.step
+    ),
+    c AS (
+      SELECT sim, ttot, 'scalars' AS table_name, count(*) AS n FROM headers GROUP BY ALL
+      UNION ALL SELECT sim, ttot, 'singles', count(*) FROM stars GROUP BY ALL
+      UNION ALL SELECT sim, ttot, 'binaries', count(*) FROM binaries GROUP BY ALL
+      UNION ALL SELECT sim, ttot, 'triples', count(*) FROM triples GROUP BY ALL
+    )
+    SELECT h.sim, h.ttot, t.table_name, coalesce(c.n, 0) AS n_rows
+    FROM headers h CROSS JOIN t LEFT JOIN c ON c.sim = h.sim AND c.ttot = h.ttot AND c.table_name = t.table_name"""
+)
+
+HEADER_UNIT_SCALES_SQL = in_use(
+    """SELECT sim, source_path, arg_min(rbar, step) AS r, arg_min(vstar, step) AS v, arg_min(zmbar, step) AS m,
+       arg_min(tscale, step) AS t FROM header_rows GROUP BY sim, source_path"""
+)
+
+PRIMORDIAL_BINARY_ERRORS_SQL = in_use(
+    _PRIMORDIAL.replace("AND abs(name1 - name2) = 1", "")
+    + """SELECT DISTINCT k.sim, 'no binary rows at time 0.0 in the first kept file' AS error
+    FROM kept_files k WHERE NOT EXISTS (SELECT 1 FROM primordial p WHERE p.sim = k.sim)"""
+)
+
+BINARY_COMPANION_COMPONENTS_SQL = in_use(
+    """, edges AS (
+      SELECT DISTINCT sim, least(name1, name2) AS a, greatest(name1, name2) AS b FROM binaries
+    ),
+    both_ways AS (SELECT sim, a AS src, b AS dst FROM edges UNION SELECT sim, b, a FROM edges),
+    reach AS (
+      WITH RECURSIVE r(sim, src, dst) AS (
+        SELECT sim, src, src FROM both_ways
+        UNION
+        SELECT r.sim, r.src, e.dst FROM r JOIN both_ways e ON r.sim = e.sim AND r.dst = e.src
+      )
+      SELECT * FROM r
+    ),
+    comp AS (SELECT sim, src AS name, min(dst) AS component FROM reach GROUP BY sim, src)
+    SELECT sim, name, component, count(*) OVER (PARTITION BY sim, component) AS component_size FROM comp"""
+)
+
+USER_SNAPSHOT_REDUCTION_SQL = in_use(
+    """, s AS (SELECT sim, ttot, count(*) AS n_stars, sum(mass) AS stellar_mass FROM stars GROUP BY ALL),
+    b AS (SELECT sim, ttot, count(*) AS n_binaries FROM binaries GROUP BY ALL)
+    SELECT coalesce(s.sim, b.sim) AS sim, coalesce(s.ttot, b.ttot) AS ttot, coalesce(n_stars, 0) AS n_stars,
+           stellar_mass, coalesce(n_binaries, 0) AS n_binaries,
+           CASE WHEN coalesce(n_stars, 0) + 2 * coalesce(n_binaries, 0) > 0
+                THEN 2.0 * coalesce(n_binaries, 0) / (coalesce(n_stars, 0) + 2 * coalesce(n_binaries, 0)) END AS binary_fraction
+    FROM s FULL JOIN b ON s.sim = b.sim AND s.ttot = b.ttot"""
+)

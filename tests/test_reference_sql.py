@@ -6,12 +6,13 @@ from starframe import jobs
 from starframe.operators import reference_sql as snapshot_sql
 from starframe.plans import reference_sql as refresh_sql
 from starframe.sources import reference_sql as log_sql
+from starframe.streaming import reference_sql as stream_sql
 
 from frames import data_root, diff, duck
 
 CASES = sorted(
     (name[:-4].lower(), getattr(mod, name))
-    for mod in (snapshot_sql, log_sql, refresh_sql)
+    for mod in (snapshot_sql, log_sql, refresh_sql, stream_sql)
     for name in dir(mod)
     if name.endswith("_SQL") and name != "IN_USE_SQL"
 )
