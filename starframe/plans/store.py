@@ -1,4 +1,4 @@
-"""Versioned product tables, their manifest, and the enriched snapshot store.
+"""Versioned product tables and the manifest of the files they cover.
 
 A product lives under ``<root>/<product>/v=<n>``; a version becomes current
 only when its number is appended to ``<root>/<product>/_commits``, after the
@@ -10,7 +10,6 @@ unprocessed. Nothing is ever deleted; old versions stay readable.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,17 +70,23 @@ class ProductStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store object has read or committed; it is the only writer of its root.
+        self._versions: dict[str, int | None] = {}
 
     def _commits(self, product: str) -> str:
         return f"{self.root}/{product}/_commits"
 
     def version(self, product: str) -> int | None:
         """The current version of ``product``, or None when it was never committed."""
+        if product in self._versions:
+            return self._versions[product]
         try:
             row = self.spark.read.parquet(self._commits(product)).agg(F.max("version")).first()
         except AnalysisException:
             return None
-        return None if row is None or row[0] is None else int(row[0])
+        v = None if row is None or row[0] is None else int(row[0])
+        self._versions[product] = v
+        return v
 
     def path(self, product: str, version: int) -> str:
         return f"{self.root}/{product}/v={version}"
@@ -110,6 +115,7 @@ class ProductStore:
         self.spark.createDataFrame(
             [(int(version),)], "version long"
         ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self._commits(product))
+        self._versions[product] = int(version)
 
     def replace(self, product: str, df: DataFrame) -> DataFrame:
         """Write and commit a new version; return it as stored."""
@@ -136,10 +142,3 @@ class ProductStore:
         self.replace(MANIFEST, old.unionByName(new))
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a plain local path (for local sessions only)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -144,3 +144,12 @@ def test_plans_have_no_python_udfs_or_cartesian_products(spark, root, query):
 def test_snapshot_slice_pushes_filters_to_the_scan(spark, root):
     plan = jobs.snapshot_slice(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(sim), EqualTo(sim,n1k_sb20_r00)" in plan or "EqualTo(sim,n1k_sb20_r00)" in plan
+
+
+def test_refresh_triggered_by_the_file_listing_stream(spark, root):
+    src = stream.read_stream(spark, root, "snap_files.parquet", "snap_files")
+    work = st.scratch_root(spark, "t-stream-refresh")
+    store = st.ProductStore(spark, work + "/s")
+    out = stream.refresh_on_new_files(spark, src, Tables(spark, root), store, [rf.ORBIT], work + "/c")
+    want = jobs.galactic_orbit_track(spark, root)
+    assert same_rows(out[rf.ORBIT].rows.select(*want.columns), want)
