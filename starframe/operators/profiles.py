@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from starframe import params
 from starframe.functions.columns import safe_div
-from starframe.functions.scan import chunked_running
 
 SNAP = ["sim", "ttot"]
 
@@ -95,80 +94,64 @@ def star_kinematics(stars: DataFrame, totals: DataFrame) -> DataFrame:
     return s.withColumn("_vt", F.sqrt(F.greatest(F.col("_v2") - F.col("_vr") * F.col("_vr"), F.lit(0.0))))
 
 
+_MOMENT_SQL = {
+    "m": "mass",
+    "mvx": "mass * u1",
+    "mvy": "mass * u2",
+    "mvz": "mass * u3",
+    "mspeed": "mass * sqrt(_v2)",
+    "mvr": "mass * _vr",
+    "mvt": "mass * _vt",
+    "mvrot": "mass * _vrot",
+    "mv2": "mass * _v2",
+    "mvr2": "mass * _vr * _vr",
+}
+
+
 def _moments(weight: Column | None = None) -> list[Column]:
     """Sums of the region moments, optionally restricted by a boolean ``weight``."""
-    def s(expr: Column, name: str) -> Column:
-        e = expr if weight is None else F.when(weight, expr)
-        return F.sum(e).alias(name)
-
-    m = F.col("mass")
-    n = F.lit(1) if weight is None else F.when(weight, F.lit(1)).otherwise(F.lit(0))
-    rmax = F.col("r_pc") if weight is None else F.when(weight, F.col("r_pc"))
+    if weight is None:
+        return [
+            F.expr("CAST(count(1) AS BIGINT)").alias("n"),
+            *[F.expr(f"sum({e})").alias(name) for name, e in _MOMENT_SQL.items()],
+            F.expr("max(r_pc)").alias("rmax"),
+        ]
     return [
-        F.sum(n).cast("long").alias("n"),
-        s(m, "m"),
-        s(m * F.col("u1"), "mvx"),
-        s(m * F.col("u2"), "mvy"),
-        s(m * F.col("u3"), "mvz"),
-        s(m * F.sqrt(F.col("_v2")), "mspeed"),
-        s(m * F.col("_vr"), "mvr"),
-        s(m * F.col("_vt"), "mvt"),
-        s(m * F.col("_vrot"), "mvrot"),
-        s(m * F.col("_v2"), "mv2"),
-        s(m * F.col("_vr") * F.col("_vr"), "mvr2"),
-        F.max(rmax).alias("rmax"),
+        F.sum(F.when(weight, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("n"),
+        *[F.sum(F.when(weight, F.expr(e))).alias(name) for name, e in _MOMENT_SQL.items()],
+        F.max(F.when(weight, F.col("r_pc"))).alias("rmax"),
     ]
 
 
+_FINISH_SQL = {
+    "rlagr": "rmax",
+    "nshell": "n",
+    "avmass": "try_divide(m, CAST(n AS DOUBLE))",
+    "vx": "try_divide(mvx, m)",
+    "vy": "try_divide(mvy, m)",
+    "vz": "try_divide(mvz, m)",
+    "v": "try_divide(mspeed, m)",
+    "vr": "try_divide(mvr, m)",
+    "vt": "try_divide(mvt, m)",
+    "vrot": "try_divide(mvrot, m)",
+    "sigma2": "greatest(try_divide(mv2, m) - (pow(try_divide(mvx, m), 2) + pow(try_divide(mvy, m), 2)"
+    " + pow(try_divide(mvz, m), 2)), 0D)",
+    "sigma_r2": "greatest(try_divide(mvr2, m) - pow(try_divide(mvr, m), 2), 0D)",
+}
+_FINISH_SQL["sigma_t2"] = f"greatest(({_FINISH_SQL['sigma2']}) - ({_FINISH_SQL['sigma_r2']}), 0D)"
+
+
 def finish_statistics(df: DataFrame) -> DataFrame:
     """The thirteen statistics from summed moments; an empty region gives nshell 0 and nulls."""
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    empty = n == 0
-    m = F.col("m")
-
-    def mean(c: str) -> Column:
-        return safe_div(F.col(c), m)
-
-    vx, vy, vz = mean("mvx"), mean("mvy"), mean("mvz")
-    vr = mean("mvr")
-    sigma2 = F.greatest(mean("mv2") - (vx * vx + vy * vy + vz * vz), F.lit(0.0))
-    sigma_r2 = F.greatest(mean("mvr2") - vr * vr, F.lit(0.0))
-    stats = {
-        "rlagr": F.col("rmax"),
-        "nshell": n,
-        "avmass": safe_div(m, n.cast("double")),
-        "vx": vx, "vy": vy, "vz": vz,
-        "v": mean("mspeed"), "vr": vr, "vt": mean("mvt"), "vrot": mean("mvrot"),
-        "sigma2": sigma2,
-        "sigma_r2": sigma_r2,
-        "sigma_t2": F.greatest(sigma2 - sigma_r2, F.lit(0.0)),
-    }
+    df = df.withColumn("n", F.expr("CAST(coalesce(n, 0) AS BIGINT)"))
     return df.withColumns(
-        {k: (v if k == "nshell" else F.when(~empty, v)) for k, v in stats.items()}
+        {
+            k: F.expr(v if k == "nshell" else f"CASE WHEN n <> 0 THEN {v} END")
+            for k, v in _FINISH_SQL.items()
+        }
     )
 
 
-def assign_shells(kin: DataFrame) -> DataFrame:
-    """Give each star the index of its innermost enclosed-mass region (0 to 17).
-
-    ``kin`` rows carry their snapshot's ``m_total``.
-    """
-    inner = chunked_running(
-        kin.withColumn("_bucket", radius_bucket()),
-        group_cols=SNAP,
-        chunk_cols=["_bucket"],
-        order_cols=["r_pc", "row_index"],
-        value="mass",
-        out="_m_inside",
-        how="sum",
-        inclusive=False,
-    ).drop("_bucket")
-    thresholds = F.array(*[F.lit(f) * F.col("m_total") for f in params.LAGR_FRACTIONS])
-    last = len(params.LAGR_FRACTIONS) - 1
-    idx = F.size(F.filter(thresholds, lambda th: th <= F.col("_m_inside")))
-    return inner.withColumn("shell_idx", F.least(idx, F.lit(last))).drop("_m_inside")
-
-
 _SUMMED = ["m", "mvx", "mvy", "mvz", "mspeed", "mvr", "mvt", "mvrot", "mv2", "mvr2"]
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from starframe.operators.reference_sql import IN_USE_SQL
+from starframe.operators import reference_sql as snapshot_sql
 
-CHANGED_FILE_DETECTION_SQL = IN_USE_SQL + """
+CHANGED_FILE_DETECTION_SQL = snapshot_sql.IN_USE_SQL + """
 , latest AS (
   SELECT product, path, arg_max(mtime, processed_at) AS seen_mtime FROM scan_manifest GROUP BY product, path
 ),
