@@ -813,3 +813,47 @@ USER_SNAPSHOT_REDUCTION_SQL = in_use(
                 THEN 2.0 * coalesce(n_binaries, 0) / (coalesce(n_stars, 0) + 2 * coalesce(n_binaries, 0)) END AS binary_fraction
     FROM s FULL JOIN b ON s.sim = b.sim AND s.ttot = b.ttot"""
 )
+
+USER_PRETRANSFORM_SQL = in_use(
+    ", stars_d AS (SELECT *, CASE WHEN kw IN (13, 14) THEN CASE WHEN teff IS NOT NULL THEN least(greatest(teff, 1000), 1.05e6) END "
+    "ELSE teff END AS teff_display, CASE WHEN kw IN (13, 14) THEN 1.2 * 1.08e-5 ELSE lum END AS lum_display "
+    "FROM stars_e WHERE kw IN (0, 1))"
+    + _hist_sql("stars_d", params.STAR_HIST_PRESETS, {})
+)
+
+KEPLERIAN_ELEMENTS_SQL = in_use(
+    f""", k AS (
+      SELECT sim, ttot, name1, name2, rel_x1 AS r1, rel_x2 AS r2, rel_x3 AS r3, rel_v1 AS w1, rel_v2 AS w2,
+             rel_v3 AS w3, {params.G_PC_KMS2_MSUN!r} * (m1 + m2) AS mu,
+             isfinite(rel_x1) AND isfinite(rel_x2) AND isfinite(rel_x3) AND isfinite(rel_v1) AND isfinite(rel_v2)
+               AND isfinite(rel_v3) AND isfinite(m1) AND isfinite(m2) AS fin
+      FROM binaries
+    ),
+    k2 AS (
+      SELECT *, r2 * w3 - r3 * w2 AS h1, r3 * w1 - r1 * w3 AS h2, r1 * w2 - r2 * w1 AS h3,
+             sqrt(r1 * r1 + r2 * r2 + r3 * r3) AS rn, w1 * w1 + w2 * w2 + w3 * w3 AS vv FROM k
+    ),
+    k3 AS (
+      SELECT *, sqrt(h1 * h1 + h2 * h2 + h3 * h3) AS hn,
+             (w2 * h3 - w3 * h2) / NULLIF(mu, 0) - r1 / NULLIF(rn, 0) AS e1,
+             (w3 * h1 - w1 * h3) / NULLIF(mu, 0) - r2 / NULLIF(rn, 0) AS e2,
+             (w1 * h2 - w2 * h1) / NULLIF(mu, 0) - r3 / NULLIF(rn, 0) AS e3,
+             -h2 AS n1, h1 AS n2 FROM k2
+    ),
+    k4 AS (
+      SELECT *, sqrt(e1 * e1 + e2 * e2 + e3 * e3) AS ecc, sqrt(n1 * n1 + n2 * n2) AS nn,
+             coalesce(fin, false) AND rn > 0 AND hn > 0 AND mu <> 0 AS ok FROM k3
+    ),
+    k5 AS (
+      SELECT *, CASE WHEN e3 < 0 THEN 2 * pi() - acos(greatest(-1, least(1, (n1 * e1 + n2 * e2) / NULLIF(nn * ecc, 0))))
+                     ELSE acos(greatest(-1, least(1, (n1 * e1 + n2 * e2) / NULLIF(nn * ecc, 0)))) END AS w
+      FROM k4
+    )
+    SELECT sim, ttot, name1, name2,
+      CASE WHEN ok THEN NULLIF({params.AU_PER_PC!r} / NULLIF(2 / rn - vv / mu, 0), 'NaN'::DOUBLE) END AS a_au,
+      CASE WHEN ok THEN NULLIF(ecc, 'NaN'::DOUBLE) END AS ecc_calc,
+      CASE WHEN ok THEN acos(greatest(-1, least(1, h3 / hn))) END AS inc,
+      CASE WHEN ok THEN CASE WHEN nn < 1e-14 THEN 0.0 ELSE ((atan2(n2, n1) % (2 * pi())) + 2 * pi()) % (2 * pi()) END END AS node,
+      CASE WHEN ok THEN CASE WHEN ecc < 1e-14 OR nn < 1e-14 THEN 0.0 ELSE ((w % (2 * pi())) + 2 * pi()) % (2 * pi()) END END AS periapsis
+    FROM k5"""
+)
