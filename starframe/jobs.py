@@ -117,6 +117,11 @@ def lagrangian_profile_wide(spark: SparkSession, root: str) -> DataFrame:
     return profiles.profile_wide(current_mass_lagrangian_profile(spark, root))
 
 
+def mass_segregation_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and region, mean stellar mass relative to the cluster mean."""
+    return profiles.mass_segregation(current_mass_lagrangian_profile(spark, root))
+
+
 def core_region_statistics(spark: SparkSession, root: str, predicate=None) -> DataFrame:
     """The profile statistics for a caller's subset of each snapshot's stars (default r <= 1 pc)."""
     pred = predicate if predicate is not None else (F.col("r_pc") <= 1.0)

@@ -318,3 +318,15 @@ def mass_radii(stars: DataFrame, fractions=(0.1, 0.5, 0.9)) -> DataFrame:
             F.max("r_pc"),
         ).alias("r_approx")
     )
+
+
+def mass_segregation(profile: DataFrame) -> DataFrame:
+    """Mean stellar mass inside each region relative to the whole cluster's mean mass.
+
+    A ratio above one in the inner shells means heavy stars have sunk to the
+    centre. Computed from the 19 profile rows of each snapshot.
+    """
+    whole = F.max(F.when(F.col("shell") == params.SHELL_LABELS[-1], F.col("avmass"))).over(Window.partitionBy(*SNAP))
+    return profile.select(
+        *SNAP, "time_myr", "shell", "nshell", "avmass", whole.alias("mean_mass")
+    ).withColumn("segregation", safe_div("avmass", "mean_mass"))

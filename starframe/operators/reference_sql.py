@@ -857,3 +857,10 @@ KEPLERIAN_ELEMENTS_SQL = in_use(
       CASE WHEN ok THEN CASE WHEN ecc < 1e-14 OR nn < 1e-14 THEN 0.0 ELSE ((w % (2 * pi())) + 2 * pi()) % (2 * pi()) END END AS periapsis
     FROM k5"""
 )
+
+MASS_SEGREGATION_PROFILE_SQL = (
+    "SELECT sim, ttot, time_myr, shell, nshell, avmass, "
+    "max(CASE WHEN shell = '100%' THEN avmass END) OVER (PARTITION BY sim, ttot) AS mean_mass, "
+    "avmass / NULLIF(max(CASE WHEN shell = '100%' THEN avmass END) OVER (PARTITION BY sim, ttot), 0) AS segregation "
+    "FROM (" + CURRENT_MASS_LAGRANGIAN_PROFILE_SQL + ") q"
+)
