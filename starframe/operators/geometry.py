@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starframe import params
-from starframe.functions.columns import cross3, dot3, finite, nan_to_null, norm3, safe_div
+from starframe.functions.columns import cross3, dot3, finite, nan_to_null, norm3, on_grid, safe_div
 
 SNAP = ["sim", "ttot"]
 BINARY_ROW = ["sim", "ttot", "cm_name", "name1", "name2"]
@@ -274,8 +274,6 @@ def orbital_frame_positions(enriched_stars: DataFrame) -> DataFrame:
 
 def galactic_orbit_candidates(scalars: DataFrame, catalog: DataFrame, grid_step: float | None = 1.0) -> DataFrame:
     """Header rows of kept files on the time grid, reduced to the orbit columns."""
-    from starframe.functions.columns import on_grid
-
     kept = catalog.select("sim", F.col("path").alias("source_path"))
     return scalars.join(kept, ["sim", "source_path"], "left_semi").filter(on_grid("ttot", grid_step)).select(
         "sim", "ttot", "tscale", "rg1", "rg2", "rg3", "vg1", "vg2", "vg3", "source_path", "file_time", "step"

@@ -80,32 +80,7 @@ def snapshot_totals(stars: DataFrame) -> DataFrame:
 
 def star_kinematics(stars: DataFrame, totals: DataFrame) -> DataFrame:
     """Velocities relative to the bulk motion, with radial, tangential and rotational parts."""
-    s = stars.drop("time_myr").join(totals, SNAP, "inner")
-    u = [F.col(f"v{k}") - F.col(f"vb{k}") for k in (1, 2, 3)]
-    s = s.withColumns({"u1": u[0], "u2": u[1], "u3": u[2]})
-    x, y, z = F.col("x_pc"), F.col("y_pc"), F.col("z_pc")
-    u1, u2, u3 = F.col("u1"), F.col("u2"), F.col("u3")
-    r = F.col("r_pc")
-    v2 = u1 * u1 + u2 * u2 + u3 * u3
-    hx, hy, hz = y * u3 - z * u2, z * u1 - x * u3, x * u2 - y * u1
-    vr = F.when(r > 0, (x * u1 + y * u2 + z * u3) / r).otherwise(F.lit(0.0))
-    vrot = F.when(r > 0, F.sqrt(hx * hx + hy * hy + hz * hz) / r).otherwise(F.lit(0.0))
-    s = s.withColumns({"_v2": v2, "_vr": vr, "_vrot": vrot})
-    return s.withColumn("_vt", F.sqrt(F.greatest(F.col("_v2") - F.col("_vr") * F.col("_vr"), F.lit(0.0))))
-
-
-_MOMENT_SQL = {
-    "m": "mass",
-    "mvx": "mass * u1",
-    "mvy": "mass * u2",
-    "mvz": "mass * u3",
-    "mspeed": "mass * sqrt(_v2)",
-    "mvr": "mass * _vr",
-    "mvt": "mass * _vt",
-    "mvrot": "mass * _vrot",
-    "mv2": "mass * _v2",
-    "mvr2": "mass * _vr * _vr",
-}
+    return _with_kinematics(stars.drop("time_myr").join(totals, SNAP, "inner"))
 
 
 def _moments(weight: Column | None = None) -> list[Column]:
