@@ -83,6 +83,20 @@ def star_kinematics(stars: DataFrame, totals: DataFrame) -> DataFrame:
     return _with_kinematics(stars.drop("time_myr").join(totals, SNAP, "inner"))
 
 
+_MOMENT_SQL = {
+    "m": "mass",
+    "mvx": "mass * u1",
+    "mvy": "mass * u2",
+    "mvz": "mass * u3",
+    "mspeed": "mass * sqrt(_v2)",
+    "mvr": "mass * _vr",
+    "mvt": "mass * _vt",
+    "mvrot": "mass * _vrot",
+    "mv2": "mass * _v2",
+    "mvr2": "mass * _vr * _vr",
+}
+
+
 def _moments(weight: Column | None = None) -> list[Column]:
     """Sums of the region moments, optionally restricted by a boolean ``weight``."""
     if weight is None:
