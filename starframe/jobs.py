@@ -109,7 +109,7 @@ def enriched_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
 
 def current_mass_lagrangian_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot: statistics inside 18 enclosed-mass spheres and the core."""
-    return profiles.lagrangian_profile(_view(spark, root).enriched_stars)
+    return profiles.lagrangian_profile(_view(spark, root).positioned_stars)
 
 
 def lagrangian_profile_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def core_region_statistics(spark: SparkSession, root: str, predicate=None) -> Da
 
 def approx_lagrangian_radii(spark: SparkSession, root: str) -> DataFrame:
     """10%, 50% and 90% mass radii per snapshot from one aggregation and a small window."""
-    return profiles.mass_radii(_view(spark, root).enriched_stars)
+    return profiles.mass_radii(_view(spark, root).positioned_stars)
 
 
 # --- populations ----------------------------------------------------------------
@@ -338,7 +338,7 @@ def orbit_tracks(spark: SparkSession, root: str, n: int = 600) -> DataFrame:
 
 def orbital_frame_positions(spark: SparkSession, root: str) -> DataFrame:
     """Star positions on the cluster's galactic radial, tangential and normal axes."""
-    return geometry.orbital_frame_positions(_view(spark, root).enriched_stars)
+    return geometry.orbital_frame_positions(_view(spark, root).positioned_stars)
 
 
 def galactic_orbit_track(spark: SparkSession, root: str) -> DataFrame:

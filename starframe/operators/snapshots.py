@@ -246,6 +246,18 @@ class SnapshotView:
     def triples(self) -> DataFrame:
         return rows_in_use(self.tables.triples, self.headers)
 
+    @cached_property
+    def positioned_stars(self) -> DataFrame:
+        """Star rows in use with position relative to the density centre and its radius only."""
+        x = [F.col(f"x{k}") - F.col(f"rdens_pc{k}") for k in (1, 2, 3)]
+        return self.stars.select(
+            "*",
+            x[0].alias("x_pc"),
+            x[1].alias("y_pc"),
+            x[2].alias("z_pc"),
+            nan_to_null(F.sqrt(x[0] * x[0] + x[1] * x[1] + x[2] * x[2])).alias("r_pc"),
+        )
+
     @cached_property
     def enriched_stars(self) -> DataFrame:
         """Star rows with positions, tags and display values (relaxation time left null)."""
