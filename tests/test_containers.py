@@ -1,0 +1,47 @@
+"""Decoding snapshot container files on the executors (made-up .npz files written here)."""
+
+import os
+import tempfile
+
+import numpy as np
+
+from starframe.sources.containers import SCALAR_POSITIONS, decode_snapshot_files
+
+
+def _write_file(folder, name, steps):
+    # Made up for the test: two steps of a tiny snapshot with the container's dataset names.
+    arrays = {}
+    for step, (ttot, n_stars) in steps.items():
+        header = np.zeros(70)
+        header[SCALAR_POSITIONS["ttot"]] = ttot
+        header[SCALAR_POSITIONS["rbar"]] = 2.0
+        header[SCALAR_POSITIONS["n_single"]] = n_stars
+        arrays[f"{step}/000 Scalars"] = header
+        arrays[f"{step}/001 X1"] = np.arange(n_stars, dtype="float32")
+        arrays[f"{step}/023 M"] = np.full(n_stars, 1.5)
+        arrays[f"{step}/031 KW"] = np.ones(n_stars, dtype="int32")
+        arrays[f"{step}/032 Name"] = np.arange(1, n_stars + 1)
+        arrays[f"{step}/161 Bin Name1"] = np.array([7])
+        arrays[f"{step}/162 Bin Name2"] = np.array([8])
+        arrays[f"{step}/163 Bin cm Name"] = np.array([1001])
+        arrays[f"{step}/176 Bin cm Name"] = np.array([-5])
+    path = os.path.join(folder, name)
+    np.savez(path, **arrays)
+    return path
+
+
+def test_files_decode_into_tables_with_provenance(spark):
+    folder = tempfile.mkdtemp(prefix="containers-")
+    a = _write_file(folder, "snap.40_0.npz", {"Step#2": (0.25, 3), "Step#10": (0.5, 2)})
+    b = _write_file(folder, "snap.40_1.npz", {"Step#0": (1.0, 4)})
+    files = spark.createDataFrame([("r", a, 0.0), ("r", b, 1.0)], "sim string, path string, file_time double")
+    scalars = decode_snapshot_files(files, "snap_scalars").collect()
+    assert sorted((r.step, r.ttot, r.rbar) for r in scalars) == [(0, 1.0, 2.0), (2, 0.25, 2.0), (10, 0.5, 2.0)]
+    singles = decode_snapshot_files(files, "snap_singles")
+    assert singles.count() == 9
+    row = singles.filter("source_path = '%s' AND step = 10 AND row_index = 1" % a).collect()[0]
+    assert (row.name, row.x1, row.mass, row.kw, row.ttot) == (2, 1.0, 1.5, 1, 0.5)
+    assert row.lum is None or np.isnan(row.lum)
+    binaries = decode_snapshot_files(files, "snap_binaries").collect()
+    assert {r.cm_name for r in binaries} == {1001}  # dataset 163 is the name; 176 is a label
+    assert decode_snapshot_files(files, "snap_triples").count() == 0
