@@ -394,7 +394,7 @@ def write_enriched_store(view: SnapshotView, root: str) -> DataFrame:
 
 def read_enriched_store(spark, root: str, table: str, sim: str | None = None, columns=None) -> DataFrame:
     """Read a stored enriched table back, optionally one run and chosen columns."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{table}")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{table}").withColumn("ttot", F.col("ttot").cast("double"))
     if sim is not None:
         df = df.filter(F.col("sim") == F.lit(sim))
     if columns is not None:

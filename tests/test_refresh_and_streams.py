@@ -153,3 +153,18 @@ def test_refresh_triggered_by_the_file_listing_stream(spark, root):
     out = stream.refresh_on_new_files(spark, src, Tables(spark, root), store, [rf.ORBIT], work + "/c")
     want = jobs.galactic_orbit_track(spark, root)
     assert same_rows(out[rf.ORBIT].rows.select(*want.columns), want)
+
+
+def test_enriched_store_reads_back_one_run_and_chosen_columns(spark, root):
+    from starframe.operators import snapshots as snap
+
+    view = SnapshotView(Tables(spark, root))
+    out = st.scratch_root(spark, "t-store")
+    counts = snap.write_enriched_store(view, out)
+    assert counts.filter("table_name = 'singles'").agg(F.sum("n_rows")).first()[0] == view.stars.count()
+    back = snap.read_enriched_store(spark, out, "singles", sim="n1k_sb20_r00", columns=["name", "r_pc", "stellar_type"])
+    want = view.enriched_stars_with_n0.filter(F.col("sim") == "n1k_sb20_r00").select("sim", "ttot", "name", "r_pc", "stellar_type")
+    assert back.columns == ["sim", "ttot", "name", "r_pc", "stellar_type"]
+    assert same_rows(back, want)
+    empty = snap.read_enriched_store(spark, out, "triples", sim="no_such_run")
+    assert empty.count() == 0
