@@ -352,7 +352,7 @@ def galactic_orbit_track(spark: SparkSession, root: str) -> DataFrame:
 
 def star_density_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot, 100 x 100 bin counts and marginals of the three star diagrams."""
-    return distributions.star_density_histograms(_view(spark, root).enriched_stars)
+    return distributions.star_density_histograms(_view(spark, root).display_stars)
 
 
 def binary_density_histograms(spark: SparkSession, root: str) -> DataFrame:
@@ -368,12 +368,12 @@ def compact_binary_scatter(spark: SparkSession, root: str) -> DataFrame:
 def range_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot, each plotted quantity's range against its plot limits."""
     v = _view(spark, root)
-    return distributions.range_audit(v.enriched_stars, v.enriched_binaries)
+    return distributions.range_audit(v.display_stars, v.enriched_binaries)
 
 
 def luminosity_normalisation(spark: SparkSession, root: str) -> DataFrame:
     """Per star row, log luminosity scaled to 0..1 within its snapshot."""
-    return distributions.luminosity_normalisation(_view(spark, root).enriched_stars)
+    return distributions.luminosity_normalisation(_view(spark, root).display_stars)
 
 
 def main_sequence_only(rows: DataFrame) -> DataFrame:
@@ -383,7 +383,7 @@ def main_sequence_only(rows: DataFrame) -> DataFrame:
 
 def user_pretransform(spark: SparkSession, root: str, transform=main_sequence_only) -> DataFrame:
     """Star density histograms after a caller's table function (default: main sequence only)."""
-    return distributions.star_density_histograms(_view(spark, root).enriched_stars, pretransform=transform)
+    return distributions.star_density_histograms(_view(spark, root).display_stars, pretransform=transform)
 
 
 # --- logs and events ----------------------------------------------------------------

@@ -258,6 +258,11 @@ class SnapshotView:
             nan_to_null(F.sqrt(x[0] * x[0] + x[1] * x[1] + x[2] * x[2])).alias("r_pc"),
         )
 
+    @cached_property
+    def display_stars(self) -> DataFrame:
+        """Positioned star rows with display luminosity and temperature (for diagrams)."""
+        return remnant_display(self.positioned_stars, self.t)
+
     @cached_property
     def enriched_stars(self) -> DataFrame:
         """Star rows with positions, tags and display values (relaxation time left null)."""
