@@ -26,7 +26,7 @@ def pair_label_sql(a: str, b: str) -> str:
 
 def _nn(c: str) -> str:
     """NaN as NULL."""
-    return f"NULLIF({c}, 'NaN'::DOUBLE)"
+    return f"(CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END)"
 
 
 # Kept files, winning headers and the star and binary rows in use.
@@ -186,8 +186,8 @@ SNAPSHOT_SLICE_SQL = in_use(
       SELECT 'binary', name1, name2 FROM binaries WHERE sim = 'n1k_sb20_r00' AND ttot = 40.0
     )
     SELECT kind, name1, name2,
-      (SELECT coalesce(n IS NOT NULL AND NOT isnan(n) AND n_single IS NOT NULL AND NOT isnan(n_single)
-         AND n_binary IS NOT NULL AND NOT isnan(n_binary) AND n_merger IS NOT NULL AND NOT isnan(n_merger), false) FROM h) AS header_valid,
+      (SELECT coalesce(isfinite(n) AND isfinite(n_single) AND isfinite(n_binary) AND isfinite(n_merger), false)
+         FROM h) AS header_valid,
       (SELECT coalesce(n_single = (SELECT count(*) FROM r WHERE kind = 'single')
          AND n_binary = (SELECT count(*) FROM r WHERE kind = 'binary'), false) FROM h) AS counts_match
     FROM r WHERE EXISTS (SELECT 1 FROM h)"""
@@ -347,7 +347,7 @@ NOTABLE_BINARY_TAGS_SQL = in_use(
       SELECT sim, ttot, name1, name2,
         coalesce((kw1 = 14 AND m1 BETWEEN 100 AND 1e5) OR (kw2 = 14 AND m2 BETWEEN 100 AND 1e5), false) AS imbh,
         coalesce(kw1 = 14 AND kw2 = 14 AND least(m1, m2) / NULLIF(greatest(m1, m2), 0) < 0.1, false) AS extreme_q,
-        coalesce(kw1 = 14 AND kw2 = 14 AND NULLIF(ecc, 'NaN'::DOUBLE) > 0.1, false) AS high_ecc,
+        coalesce(kw1 = 14 AND kw2 = 14 AND (CASE WHEN isfinite(ecc) OR isinf(ecc) THEN ecc END) > 0.1, false) AS high_ecc,
         coalesce((kw1 = 14 AND m1 BETWEEN 64 AND 161) OR (kw2 = 14 AND m2 BETWEEN 64 AND 161), false) AS pisn_gap,
         coalesce((kw1 = 14 AND kw2 = 13) OR (kw1 = 13 AND kw2 = 14), false) AS bh_ns,
         coalesce(kw1 = 13 OR kw2 = 13, false) AS any_ns,
@@ -414,7 +414,7 @@ _CANDIDATES = f"""
          power(s.v1 - b.cm_v1, 2) + power(s.v2 - b.cm_v2, 2) + power(s.v3 - b.cm_v3, 2) AS v2,
          b.m1 + b.m2 AS bin_mass, s.mass AS third_mass, b.a_au, b.ecc, b.kw1, b.kw2, s.kw AS third_kw
   FROM binaries b JOIN stars s ON b.sim = s.sim AND b.ttot = s.ttot
-  WHERE NOT isnan(b.a_au) AND b.a_au > 0 AND s.name <> b.name1 AND s.name <> b.name2
+  WHERE isfinite(b.a_au) AND b.a_au > 0 AND s.name <> b.name1 AND s.name <> b.name2
     AND sqrt(power(s.x1 - b.cm_x1, 2) + power(s.x2 - b.cm_x2, 2) + power(s.x3 - b.cm_x3, 2))
         <= 1000 * b.a_au / {params.AU_PER_PC!r}
 ),
@@ -447,8 +447,8 @@ BINARY_MEMBER_ORBITS_SQL = in_use(
        CASE WHEN m1 + m2 <> 0 THEN m1 / (m1 + m2) * rel_x1 ELSE 0 END AS pos2_1,
        CASE WHEN m1 + m2 <> 0 THEN m1 / (m1 + m2) * rel_x2 ELSE 0 END AS pos2_2,
        CASE WHEN m1 + m2 <> 0 THEN m1 / (m1 + m2) * rel_x3 ELSE 0 END AS pos2_3,
-       CASE WHEN m1 + m2 <> 0 THEN NULLIF(a_au, 'NaN'::DOUBLE) * m2 / (m1 + m2) ELSE 0 END AS a1_au,
-       CASE WHEN m1 + m2 <> 0 THEN NULLIF(a_au, 'NaN'::DOUBLE) * m1 / (m1 + m2) ELSE 0 END AS a2_au,
+       CASE WHEN m1 + m2 <> 0 THEN (CASE WHEN isfinite(a_au) OR isinf(a_au) THEN a_au END) * m2 / (m1 + m2) ELSE 0 END AS a1_au,
+       CASE WHEN m1 + m2 <> 0 THEN (CASE WHEN isfinite(a_au) OR isinf(a_au) THEN a_au END) * m1 / (m1 + m2) ELSE 0 END AS a2_au,
        ecc
     FROM binaries"""
 )
@@ -496,7 +496,7 @@ _RANGE_BINARIES = {c: c for c in params.BINARY_LIMITS}
 def _range_part(table: str, source: str, exprs: dict[str, str], limits: dict[str, tuple[float, float]]) -> str:
     parts = []
     for c, (lo, hi) in limits.items():
-        e = f"NULLIF({exprs[c]}, 'NaN'::DOUBLE)"
+        e = f"(CASE WHEN isfinite({exprs[c]}) OR isinf({exprs[c]}) THEN {exprs[c]} END)"
         parts.append(
             f"SELECT sim, ttot, '{table}' AS table_name, '{c}' AS column_name, min({e}) AS min_value, "
             f"max({e}) AS max_value, {float(lo)!r} AS lower, {float(hi)!r} AS upper FROM {source} "
@@ -530,7 +530,7 @@ LUMINOSITY_NORMALISATION_SQL = in_use(
 
 def _hist_sql(source: str, presets: dict[str, tuple[str, str, bool, bool]], exprs: dict[str, str]) -> str:
     def axis(c: str, log: bool) -> str:
-        v = f"NULLIF({exprs.get(c, c)}, 'NaN'::DOUBLE)"
+        v = f"(CASE WHEN isfinite({exprs.get(c, c)}) OR isinf({exprs.get(c, c)}) THEN {exprs.get(c, c)} END)"
         return f"CASE WHEN {v} > 0 THEN log10({v}) END" if log else v
 
     pts = " UNION ALL ".join(
@@ -646,8 +646,8 @@ PARTICLE_SUMMARY_SQL = history(
 ORBIT_EXTENT_PER_STAR_SQL = history(
     """SELECT sim, name, NOT bool_or(state = 'binary') AS never_binary,
        CASE WHEN NOT bool_or(state = 'binary')
-              OR max(CASE WHEN state = 'binary' THEN NULLIF(a_au, 'NaN'::DOUBLE) END) IS NULL THEN 1.0
-            ELSE least(max(CASE WHEN state = 'binary' THEN NULLIF(a_au, 'NaN'::DOUBLE) END), 5000.0) END AS extent_au
+              OR max(CASE WHEN state = 'binary' THEN (CASE WHEN isfinite(a_au) OR isinf(a_au) THEN a_au END) END) IS NULL THEN 1.0
+            ELSE least(max(CASE WHEN state = 'binary' THEN (CASE WHEN isfinite(a_au) OR isinf(a_au) THEN a_au END) END), 5000.0) END AS extent_au
     FROM hist GROUP BY sim, name"""
 )
 
@@ -690,7 +690,7 @@ HISTORY_STATE_VIEW_SQL = history(
     ),
     v AS (
       SELECT h.*, c.c1, c.c2, c.c3, h.state = 'binary' AS b,
-        CASE WHEN NULLIF(h.a_au, 'NaN'::DOUBLE) > 0 AND NULLIF(h.ecc, 'NaN'::DOUBLE) < 1 THEN least(
+        CASE WHEN (CASE WHEN isfinite(h.a_au) OR isinf(h.a_au) THEN h.a_au END) > 0 AND (CASE WHEN isfinite(h.ecc) OR isinf(h.ecc) THEN h.ecc END) < 1 THEN least(
           {params.GW_TAU_PREFACTOR!r} * pow(h.a_au, 4) / NULLIF((h.m1 * h.m2 / NULLIF(h.m1 + h.m2, 0)) * (h.m1 + h.m2) * (h.m1 + h.m2), 0)
           * pow(1 - h.ecc * h.ecc, 3.5) / (1 + 73.0 / 24 * h.ecc * h.ecc + 37.0 / 96 * h.ecc * h.ecc * h.ecc * h.ecc),
           {params.GW_TAU_CAP_MYR!r}) END AS tau
@@ -700,7 +700,7 @@ HISTORY_STATE_VIEW_SQL = history(
       CASE WHEN b THEN cm_x1 ELSE x1 END - c1 AS eff_x,
       CASE WHEN b THEN cm_x2 ELSE x2 END - c2 AS eff_y,
       CASE WHEN b THEN cm_x3 ELSE x3 END - c3 AS eff_z,
-      CASE WHEN b THEN NULLIF(a_au, 'NaN'::DOUBLE) * (1 - NULLIF(ecc, 'NaN'::DOUBLE)) END AS peri_au,
+      CASE WHEN b THEN (CASE WHEN isfinite(a_au) OR isinf(a_au) THEN a_au END) * (1 - (CASE WHEN isfinite(ecc) OR isinf(ecc) THEN ecc END)) END AS peri_au,
       CASE WHEN b THEN sqrt(cm_v1 * cm_v1 + cm_v2 * cm_v2 + cm_v3 * cm_v3) ELSE sqrt(v1 * v1 + v2 * v2 + v3 * v3) END AS cm_speed,
       CASE WHEN b AND tau < 13799 THEN tau END AS tau_gw_myr
     FROM v"""
@@ -850,8 +850,8 @@ KEPLERIAN_ELEMENTS_SQL = in_use(
       FROM k4
     )
     SELECT sim, ttot, name1, name2,
-      CASE WHEN ok THEN NULLIF({params.AU_PER_PC!r} / NULLIF(2 / rn - vv / mu, 0), 'NaN'::DOUBLE) END AS a_au,
-      CASE WHEN ok THEN NULLIF(ecc, 'NaN'::DOUBLE) END AS ecc_calc,
+      CASE WHEN ok AND isfinite({params.AU_PER_PC!r} / NULLIF(2 / rn - vv / mu, 0)) THEN {params.AU_PER_PC!r} / NULLIF(2 / rn - vv / mu, 0) END AS a_au,
+      CASE WHEN ok THEN (CASE WHEN isfinite(ecc) OR isinf(ecc) THEN ecc END) END AS ecc_calc,
       CASE WHEN ok THEN acos(greatest(-1, least(1, h3 / hn))) END AS inc,
       CASE WHEN ok THEN CASE WHEN nn < 1e-14 THEN 0.0 ELSE ((atan2(n2, n1) % (2 * pi())) + 2 * pi()) % (2 * pi()) END END AS node,
       CASE WHEN ok THEN CASE WHEN ecc < 1e-14 OR nn < 1e-14 THEN 0.0 ELSE ((w % (2 * pi())) + 2 * pi()) % (2 * pi()) END END AS periapsis
