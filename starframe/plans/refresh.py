@@ -292,6 +292,10 @@ def refresh(
         if not _is_empty(stale):
             store.record_files(p.name, stale.select("sim", "path", "mtime"), opts.get(p.name, ""))
     stale_all.unpersist()
+    if shared is not None:
+        for name in ("headers", "stars", "binaries"):
+            shared.__dict__[name].unpersist()
+        all_times.unpersist()
     return results
 
 
