@@ -136,7 +136,7 @@ def history_store_write(histories: DataFrame, path: str, buckets: int = 64) -> N
         histories.withColumn("name_bucket", name_bucket(F.col("name"), buckets))
         .repartition("sim", "name_bucket")
         .sortWithinPartitions("name", "ttot")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("sim", "name_bucket")
         .parquet(path)
     )

@@ -389,11 +389,11 @@ def write_enriched_store(view: SnapshotView, root: str) -> DataFrame:
     for name, df in tables.items():
         (
             df.hint("rebalance", "sim", "ttot")
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy("sim", "ttot")
             .parquet(f"{root.rstrip('/')}/{name}")
         )
-    view.catalog.select("sim", "path", "mtime").write.mode("overwrite").parquet(f"{root.rstrip('/')}/_files")
+    view.catalog.select("sim", "path", "mtime").write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_files")
     return store_counts(view.headers.sparkSession, root, view.headers)
 
 

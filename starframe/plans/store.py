@@ -1,11 +1,13 @@
 """Versioned product tables and the manifest of the files they cover.
 
-A product lives under ``<root>/<product>/v=<n>``; a version becomes current
-only when its number is appended to ``<root>/<product>/_commits``, after the
-data has been written. The manifest of processed files is itself a product
-(``_manifest``) and is committed after the data it describes, so a job that
-dies half way leaves the previous version current and its files marked as
-unprocessed. Nothing is ever deleted; old versions stay readable.
+A product version is written to a folder of its own,
+``<root>/<product>/v=<n>/<attempt>``, and becomes current only when its
+number and folder are appended to ``<root>/<product>/_commits``. The
+manifest of processed files is itself a product (``_manifest``) and is
+committed after the data it describes, so a job that dies half way leaves
+the previous version current and its files marked as unprocessed. Nothing is
+ever overwritten or deleted: a retried write goes to a new attempt folder,
+and old versions stay readable.
 """
 
 from __future__ import annotations
@@ -70,58 +72,65 @@ class ProductStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this store object has read or committed; it is the only writer of its root.
-        self._versions: dict[str, int | None] = {}
+        # Versions (number, folder) this store object has read or committed; it is the only writer.
+        self._versions: dict[str, tuple[int, str] | None] = {}
 
     def _commits(self, product: str) -> str:
         return f"{self.root}/{product}/_commits"
 
-    def version(self, product: str) -> int | None:
-        """The current version of ``product``, or None when it was never committed."""
+    def _current(self, product: str) -> tuple[int, str] | None:
         if product in self._versions:
             return self._versions[product]
         try:
-            row = self.spark.read.parquet(self._commits(product)).agg(F.max("version")).first()
+            row = (
+                self.spark.read.parquet(self._commits(product))
+                .agg(F.max_by(F.struct("version", "path"), "version").alias("c"))
+                .first()
+            )
         except AnalysisException:
             return None
-        v = None if row is None or row[0] is None else int(row[0])
-        self._versions[product] = v
-        return v
+        cur = None if row is None or row["c"] is None else (int(row["c"]["version"]), row["c"]["path"])
+        self._versions[product] = cur
+        return cur
 
-    def path(self, product: str, version: int) -> str:
-        return f"{self.root}/{product}/v={version}"
+    def version(self, product: str) -> int | None:
+        """The current version of ``product``, or None when it was never committed."""
+        cur = self._current(product)
+        return None if cur is None else cur[0]
 
     def read(self, product: str, schema: T.StructType | None = None) -> DataFrame | None:
-        v = self.version(product)
-        if v is None:
+        cur = self._current(product)
+        if cur is None:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(product, v))
+        return reader.parquet(cur[1])
 
-    def write(self, product: str, df: DataFrame, version: int | None = None) -> int:
-        """Write a new version (not yet current) and return its number."""
+    def write(self, product: str, df: DataFrame, version: int | None = None) -> tuple[int, str]:
+        """Write a new version (not yet current) to a fresh folder; return its number and folder."""
         if version is None:
             current = self.version(product)
             version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.path(product, version))
-        return version
-
-    def commit(self, product: str, version: int) -> None:
-        """Make ``version`` current by appending it to the commit log."""
-        self.spark.createDataFrame(
-            [(int(version),)], "version long"
-        ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self._commits(product))
-        self._versions[product] = int(version)
+        path = f"{self.root}/{product}/v={version}/{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return version, path
+
+    def commit(self, product: str, written: tuple[int, str]) -> None:
+        """Make a written version current by appending it to the commit log."""
+        version, path = written
+        self.spark.createDataFrame([(int(version), path)], "version long, path string").withColumn(
+            "committed_at", F.current_timestamp()
+        ).write.mode("append").parquet(self._commits(product))
+        self._versions[product] = (int(version), path)
 
     def replace(self, product: str, df: DataFrame) -> DataFrame:
         """Write and commit a new version; return it as stored."""
-        v = self.write(product, df)
-        self.commit(product, v)
-        return self.spark.read.parquet(self.path(product, v))
+        written = self.write(product, df)
+        self.commit(product, written)
+        return self.spark.read.parquet(written[1])
 
     # --- manifest ----------------------------------------------------------
 
