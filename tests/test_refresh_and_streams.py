@@ -168,3 +168,30 @@ def test_enriched_store_reads_back_one_run_and_chosen_columns(spark, root):
     assert same_rows(back, want)
     empty = snap.read_enriched_store(spark, out, "triples", sim="no_such_run")
     assert empty.count() == 0
+
+
+def test_forced_and_changed_option_refreshes_reprocess_every_file(spark, root):
+    tables = Tables(spark, root)
+    store = st.ProductStore(spark, st.scratch_root(spark, "t-force"))
+    first = rf.refresh(spark, tables, store, [rf.ORBIT])
+    n_files = first[rf.ORBIT].n_stale_files
+    assert rf.refresh(spark, tables, store, [rf.ORBIT])[rf.ORBIT].n_stale_files == 0
+    assert rf.refresh(spark, tables, store, [rf.ORBIT], force=True)[rf.ORBIT].n_stale_files == n_files
+    changed = rf.refresh(spark, tables, store, [rf.ORBIT], options={rf.ORBIT: "grid=0.5"})
+    assert changed[rf.ORBIT].n_stale_files == n_files
+    want = jobs.galactic_orbit_track(spark, root)
+    assert same_rows(changed[rf.ORBIT].rows.select(*want.columns), want)
+
+
+def test_user_reduction_refreshes_like_a_built_in_product(spark, root):
+    def heaviest_star(frames):
+        return frames["singles"].groupBy("sim", "ttot").agg(F.max("mass").alias("max_mass"))
+
+    product = rf.user_reduction("heaviest_star", heaviest_star, tables=("singles",), columns={"singles": ("mass",)})
+    tables = Tables(spark, root)
+    store = st.ProductStore(spark, st.scratch_root(spark, "t-user"))
+    res = rf.refresh(spark, tables, store, [product])["heaviest_star"]
+    want = SnapshotView(tables).stars.groupBy("sim", "ttot").agg(F.max("mass").alias("max_mass"))
+    assert same_rows(res.rows.select("sim", "ttot", "max_mass"), want)
+    again = rf.refresh(spark, tables, store, [product])["heaviest_star"]
+    assert again.n_stale_files == 0 and store.version("heaviest_star") == 1
