@@ -195,3 +195,10 @@ def test_user_reduction_refreshes_like_a_built_in_product(spark, root):
     assert same_rows(res.rows.select("sim", "ttot", "max_mass"), want)
     again = rf.refresh(spark, tables, store, [product])["heaviest_star"]
     assert again.n_stale_files == 0 and store.version("heaviest_star") == 1
+
+
+def test_profile_running_mass_is_spread_by_radius_bucket(spark, root):
+    # Guards against Spark reusing a (run, time) partitioning for the running-mass window,
+    # which would sort a whole snapshot in one task.
+    plan = jobs.current_mass_lagrangian_profile(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_spread" in plan
