@@ -336,3 +336,17 @@ def test_header_unit_scales_take_the_first_step(spark):
     )
     r = header_unit_scales(df).collect()[0]
     assert (r.r, r.v, r.m, r.t) == (2.0, 3.0, 0.5, 1.5)
+
+
+def test_mass_segregation_ratio(spark):
+    # Heavy star at the centre, three light ones outside: the inner regions are heavier than average.
+    rows = [("s", 0.0, 0.0, i, m, r, 0.0, 0.0, r, 0.0, 0.0, 0.0, 0.5)
+            for i, (r, m) in enumerate([(0.1, 4.0), (1.0, 1.0), (2.0, 1.0), (3.0, 1.0)])]
+    df = spark.createDataFrame(
+        rows,
+        "sim string, ttot double, time_myr double, row_index long, mass double, x_pc double, y_pc double, "
+        "z_pc double, r_pc double, v1 double, v2 double, v3 double, rc_pc double",
+    )
+    seg = {r.shell: r for r in profiles.mass_segregation(profiles.lagrangian_profile(df)).collect()}
+    assert seg["100%"].segregation == 1.0 and seg["100%"].mean_mass == 7.0 / 4
+    assert seg["10%"].avmass == 4.0 and abs(seg["10%"].segregation - 4.0 / 1.75) < 1e-12
