@@ -323,8 +323,10 @@ def escaper_census(headers: DataFrame, stars: DataFrame, binaries: DataFrame) ->
     )
     s = stars.select("sim", "ttot", "name", F.lit(0).alias("_src"), F.col("row_index"), F.col("mass"))
     m = _member_rows(binaries).select("sim", "ttot", "name", F.lit(1).alias("_src"), "row_index", "mass")
+    # One shuffle on the star: the per-time aggregation and the per-star window both reuse it.
     pres = (
         s.unionByName(m)
+        .repartition("sim", "name")
         .groupBy("sim", "ttot", "name")
         .agg(F.min_by("mass", F.struct("_src", "row_index")).alias("mass"))
         .join(times.select("sim", "ttot", "ord", "_last"), ["sim", "ttot"], "inner")
