@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starframe.llm import simhash
+from starframe.llm import matrices, mixing, packing, simhash
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -14,3 +15,31 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, root))
+
+
+def packed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in the training windows, with a checksum of its ids."""
+    packed = packing.pack_documents(documents(spark, root))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def mixture_levels() -> dict[str, Column]:
+    """Text form (by length), language and source."""
+    size = F.length("text")
+    form = F.when(size < 1_000, "note").when(size < 10_000, "article").otherwise("long form")
+    return {"form": form, "lang": F.col("lang"), "source": F.col("source")}
+
+
+#: Articles are wanted most; within each form, languages and sources follow their tempered sizes.
+MIXTURE_WEIGHTS = {("note",): 1.0, ("article",): 6.0, ("long form",): 3.0}
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The documents drawn for a training run and the pass in which each was drawn."""
+    mixed = mixing.mix_documents(documents(spark, root), mixture_levels(), MIXTURE_WEIGHTS)
+    return mixed.select("doc_id", F.col("_epoch").alias("epoch"), "lang", "source")
+
+
+def token_matrices(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as rows of a token-id matrix with segment bounds and positions."""
+    return matrices.id_matrices(documents(spark, root))
