@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,13 +29,20 @@ class WordTokens:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
+        self.folds_case = '"Lowercase"' in spec
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = self.tokenizer.encode(
+            [w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(found.ids, "<u4").tobytes()
+        cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * 4
+        return [ids[a:b] for a, b in pairwise(cuts.tolist())]
 
     def ids(self, text: bytes) -> np.ndarray:
+        if self.folds_case and b"<" not in text:  # special tokens keep their case
+            text = text.lower()
         words = text.split()
         new = set(words).difference(self.known)
         if new:
