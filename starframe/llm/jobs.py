@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import matrices, mixing, packing, simhash
+from starframe.llm import fingerprint, matrices, mixing, packing, quality, simhash
+from starframe.llm.common import checkpointed
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +44,18 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def token_matrices(spark: SparkSession, root: str) -> DataFrame:
     """All documents as rows of a token-id matrix with segment bounds and positions."""
     return matrices.id_matrices(documents(spark, root))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word statistics of every document and whether its language and source would keep it."""
+    measured = quality.rates(quality.measure(documents(spark, root)).drop("text"))
+    rated = checkpointed(measured)
+    return quality.judge(rated, quality.adaptive_limits(rated)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "source",
+        *quality.RATES,
+    )
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order MinHash of every document, and how it follows an edit of the last quarter."""
+    return fingerprint.edit_likeness(documents(spark, root))
