@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import fingerprint, matrices, mixing, packing, quality, simhash
+from starframe.llm import fingerprint, matrices, mixing, packing, quality, simhash, surrogates
 from starframe.llm.common import checkpointed
 
+#: Replace by a secret of your own; it decides which surrogate an entity gets.
+SURROGATE_KEY = "documents"
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
@@ -59,3 +62,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Order MinHash of every document, and how it follows an edit of the last quarter."""
     return fingerprint.edit_likeness(documents(spark, root))
+
+
+def private_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(documents(spark, root), SURROGATE_KEY).withColumnRenamed("_mentions", "n_replaced")
