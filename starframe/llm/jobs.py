@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import fingerprint, matrices, mixing, packing, quality, simhash, surrogates
+from starframe.llm import byte_repeats, fingerprint, matrices, mixing, packing, quality, simhash, surrogates, word_repeats
 from starframe.llm.common import checkpointed
 
 #: Replace by a secret of your own; it decides which surrogate an entity gets.
@@ -67,3 +67,15 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def private_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
     return surrogates.replace_personal_data(documents(spark, root), SURROGATE_KEY).withColumnRenamed("_mentions", "n_replaced")
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document once 400-byte strings that occur twice are gone."""
+    cut = byte_repeats.remove_repeated_bytes(documents(spark, root))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document once passages of 50 words from earlier documents are gone."""
+    cut = word_repeats.remove_repeated_words(documents(spark, root))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
