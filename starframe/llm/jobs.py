@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import byte_repeats, fingerprint, matrices, mixing, packing, quality, simhash, surrogates, word_repeats
+from starframe.llm import byte_repeats, fingerprint, language_model, matrices, mixing, packing, quality, simhash, surrogates, word_repeats
 from starframe.llm.common import checkpointed
 
 #: Replace by a secret of your own; it decides which surrogate an entity gets.
@@ -79,3 +79,9 @@ def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document once passages of 50 words from earlier documents are gone."""
     cut = word_repeats.remove_repeated_words(documents(spark, root))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(documents(spark, root), held_out)

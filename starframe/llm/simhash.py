@@ -191,3 +191,18 @@ def near_duplicates(
     return marked.join(by_bits, "bits").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, radius: int = 4
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
+
+    Of rows without an id or of equal id, the text decides; of equal rows one
+    stays. A row without an id stays only if its group has no other.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = near_duplicates(docs.select(key.alias("_key"), F.col(text_col).alias("text")), "_key", "text", shingle_words, radius)
+    chosen = groups.filter("_key = component_id").select(F.xxhash64("_key").alias("_row"), F.col("_key.text").alias("_text")).distinct()
+    kept = docs.withColumns({"_row": F.xxhash64(key), "_text": F.xxhash64(text_col)}).join(chosen, ["_row", "_text"], "left_semi")
+    return kept.dropDuplicates(["_row", "_text"]).select(*docs.columns)
