@@ -12,7 +12,6 @@ and old versions stay readable.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -35,23 +34,16 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder for intermediate data that all executors share.
 
-    When the setting is unset, a local session (tests, a laptop) gets a
-    fresh folder of its own; a cluster session without it is an error,
-    because a machine-local folder is not visible to other executors.
+    It is the session's ``spark.checkpoint.dir``, or a folder in the
+    warehouse when that setting is unset.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="starframe-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_root(spark: SparkSession, label: str) -> str:
