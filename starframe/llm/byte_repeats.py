@@ -15,11 +15,12 @@ from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starframe.llm.common import texts_of
-from starframe.llm.repeats import MULTIPLIER, anchored, covered, keyed, mixed, repeated_windows
+from starframe.llm.repeats import MULTIPLIER, anchored, covered, keyed, mixed, repeated_windows, with_spans
 
 #: Bytes in a run whose hash can make it an anchor.
 RUN = 32
@@ -104,8 +105,10 @@ def _passages_of(window: int):
             runs = np.zeros(count, np.uint64)
             for at in range(run):
                 runs = mixed(runs * MULTIPLIER + raw[at : at + count])
-        first, last, place = anchored(runs, window - run + 1)
-        return runs[place], first, last - first + 1, first, last + window
+        found = anchored(runs, window - run + 1, window)
+        cores = zip(found.core.tolist(), found.core_stop.tolist(), found.side.tolist())
+        keys = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b], side) for a, b, side in cores), np.uint64, len(found.first))
+        return keys, found.first, found.last - found.first + 1, found.first, found.last + window
 
     return find
 
@@ -145,6 +148,8 @@ def _match(window: int):
                     for a, b in combinations(parts, 2):
                         yield from sort(a + b)
                     continue
+                if len(parts[0]) == 1:  # nothing to compare it with
+                    continue
                 waiting += parts[0]
                 size += sum(len(r[2]) for r in parts[0])
                 if size > SHARD_BYTES // 2:
@@ -193,5 +198,6 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    joined = rows.join(spans, ["_id", "_text"], "left").select("id", "text", "spans")
-    return joined.mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+    return with_spans(rows, spans).mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").select(
+        F.col("id").cast(kind).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept"
+    )

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starframe.plans.store import checkpointer
+from starframe.plans.store import checkpointer, scratch_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -15,6 +15,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return checkpointer(df.sparkSession)(df)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared checkpoint folder: smaller than a checkpoint when rows are many."""
+    folder = scratch_root(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def texts_of(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text of an Arrow string column; null counts as empty."""
     for value in column.cast(pa.large_binary()):

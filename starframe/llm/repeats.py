@@ -2,15 +2,18 @@
 
 Every window of ``window`` units (bytes or words) names as its anchor the
 run of ``run`` units with the smallest hash inside it. Neighbouring windows
-mostly share an anchor and form one passage. Equal windows have equal anchors
-at the same place, so all copies of a window lie in passages of one anchor.
-Passages that are equal as a whole are settled by counting; only an anchor
-with different passages needs their content, each of them once.
+that share an anchor, and lie on the same side of it, form one passage; they
+all hold its core, half a window or more around the anchor. Equal windows have
+equal anchors at the same place, so all copies of a window lie in passages of
+equal core, and few other passages do. Passages that are equal as a whole are
+settled by counting; only a core with different passages needs their content,
+each of them once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starframe.llm.common import checkpointed, texts_of
+from starframe.llm.common import stored, texts_of
 
 #: Windows looked at together, which bounds the memory that a very long text takes.
 SEGMENT = 1 << 20
@@ -31,11 +34,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def anchored(runs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window of every passage and the place of its anchor.
+class Passages(NamedTuple):
+    """First and last window of each passage, and where its core starts and stops; ``side`` of its anchor."""
 
-    ``runs`` holds a hash for every run; a window covers ``width`` runs. The
-    leftmost of equal runs is the anchor.
+    first: np.ndarray
+    last: np.ndarray
+    core: np.ndarray
+    core_stop: np.ndarray
+    side: np.ndarray
+
+
+def anchored(runs: np.ndarray, width: int, window: int) -> Passages:
+    """The passages of a text with these hashes of runs, ``width`` of which lie in a ``window``.
+
+    The leftmost of equal runs is the anchor.
     """
     firsts, lasts, places = [], [], []
     windows = len(runs) - width + 1
@@ -52,23 +64,37 @@ def anchored(runs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.n
         firsts.append(np.append(0, cuts) + at)
         lasts.append(np.append(cuts, len(least)) - 1 + at)
         places.append((least[firsts[-1] - at] & np.uint64((1 << 21) - 1)).astype(np.int64) + at)
-    return tuple(np.concatenate(x) for x in (firsts, lasts, places))
+    first, last, place = (np.concatenate(x) for x in (firsts, lasts, places))
+    half = (window + 1) // 2
+    both = np.flatnonzero((place - first >= half) & (place - last < half))
+    cut = place[both] - half
+    first, place = np.append(first, cut + 1), np.append(place, place[both])
+    last = np.append(last, last[both])
+    last[both] = cut
+    side = (place - first) // half
+    core = place - side * half
+    return Passages(first, last, core, core - half + 1 + window, side)
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, _id, _text, text)``: a null id counts as the largest, a null text as empty."""
+    """``(_id, _text, text)``: a null id counts as the largest, a null text as empty."""
     text = F.coalesce(text_col, F.lit(""))
     return docs.select(
-        F.col(id_col).alias("id"), F.coalesce(id_col, F.lit(LAST_ID)).cast("long").alias("_id"),
-        F.xxhash64(text).alias("_text"), text.alias("text"),
+        F.coalesce(id_col, F.lit(LAST_ID)).cast("long").alias("_id"), F.xxhash64(text).alias("_text"), text.alias("text")
     )
 
 
+def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``(id, text, spans)`` for every row, the id null again where it was."""
+    joined = rows.join(spans, ["_id", "_text"], "left")
+    return joined.select(F.nullif("_id", F.lit(LAST_ID)).alias("id"), "text", "spans")
+
+
 def passages(rows: DataFrame, passages_of: Callable) -> DataFrame:
-    """Every passage of every text: its anchor, a digest of its content, its first window and its bytes.
+    """Every passage of every text: a hash of its core, a digest of its content, its first window and its bytes.
 
-    ``passages_of(text)`` returns arrays ``anchor, first, count, start, stop``
-    (bytes), or None for a text shorter than a window.
+    ``passages_of(text)`` returns arrays ``core, first, count, start, stop``
+    (the last two in bytes), or None for a text shorter than a window.
     """
     names = ["anchor", "digest", "_id", "_text", "first", "count", "start", "bytes"]
 
@@ -101,20 +127,19 @@ def repeated_windows(rows: DataFrame, passages_of: Callable, settled: Column, ma
     by anchor and ``first_id``; it returns the ranges of windows that other
     passages of the anchor hold.
     """
-    found = checkpointed(passages(rows, passages_of))
-    kinds = found.groupBy("anchor", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id", "_text", "start", "bytes", "count")).alias("r")
-    )
-    anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("total"))
-    shared = checkpointed(
-        kinds.join(anchors.filter("total > 1"), "anchor").select(
-            "anchor", "digest", "copies", "kinds", F.col("r._id").alias("first_id"), F.col("r._text").alias("_text"),
-            F.col("r.start").alias("start"), F.col("r.bytes").alias("bytes"), F.col("r.count").alias("count"),
+    everything = stored(passages(rows, passages_of))
+    shared = everything.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    found = stored(everything.join(shared, "anchor", "left_semi"))
+    place = ["_text", "start", "bytes", "count"]  # of any copy: their content is equal
+    kinds = stored(
+        found.groupBy("anchor", "digest").agg(
+            F.count(F.lit(1)).alias("copies"), F.min("_id").alias("first_id"), F.first("_id").alias("_id"),
+            *[F.first(c).alias(c) for c in place],
         )
     )
-    wanted = shared.filter("kinds > 1").withColumnRenamed("first_id", "_id")
-    content = wanted.join(rows.select("_id", "_text", "text").dropDuplicates(["_id", "_text"]), ["_id", "_text"]).select(
-        "anchor", "digest", F.col("_id").alias("first_id"), "copies", "count",
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    content = rows.join(kinds.join(several, "anchor", "left_semi"), ["_id", "_text"]).select(
+        "anchor", "digest", "first_id", "count",
         F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("bytes").cast("int")).alias("passage"),
     )
     matched = (
@@ -125,14 +150,13 @@ def repeated_windows(rows: DataFrame, passages_of: Callable, settled: Column, ma
         .agg(F.collect_list(F.struct("from", "to")).alias("parts"))
     )
     whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("count") - 1).alias("to")))
+    judged = kinds.select("anchor", "digest", "copies", "first_id").join(matched, ["anchor", "digest"], "left")
     return (
-        found.drop("count").join(shared.drop("_text", "start", "bytes").join(matched, ["anchor", "digest"], "left"), ["anchor", "digest"])
+        found.join(judged.filter("copies > 1 or parts is not null"), ["anchor", "digest"])
         .select("_id", "_text", "first", F.when(settled, whole).otherwise(F.col("parts")).alias("parts"))
-        .filter("parts is not null")
-        .select("_id", "_text", F.explode(F.transform("parts", lambda p: F.struct(
-            (F.col("first") + p["from"]).alias("first"), (F.col("first") + p["to"]).alias("last")))).alias("span"))
+        .select("_id", "_text", "first", F.explode("parts").alias("p"))
         .groupBy("_id", "_text")
-        .agg(F.collect_set("span").alias("spans"))
+        .agg(F.collect_set(F.struct((F.col("first") + F.col("p.from")).alias("first"), (F.col("first") + F.col("p.to")).alias("last"))).alias("spans"))
     )
 
 

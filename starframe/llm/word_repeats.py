@@ -10,7 +10,7 @@ with them, not to all: the reference grows with the table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starframe.llm.common import texts_of
-from starframe.llm.repeats import anchored, covered, keyed, mixed, repeated_windows
+from starframe.llm.repeats import anchored, covered, keyed, mixed, repeated_windows, with_spans
 
 #: Words in a run whose hash can make it an anchor.
 RUN = 8
@@ -92,11 +92,14 @@ def _passages_of(window: int):
         runs = hashes[: len(words) - run + 1]
         for at in range(1, run):
             runs = mixed(runs + hashes[at : len(words) - run + 1 + at])
-        first, last, place = anchored(runs, window - run + 1)
+        found = anchored(runs, window - run + 1, window)
+        first, last, plain = found.first, found.last, hashes.tobytes()
+        cores = zip((8 * found.core).tolist(), (8 * found.core_stop).tolist(), found.side.tolist())
+        keys = np.fromiter((xxhash.xxh3_64_intdigest(plain[a:b], side) for a, b, side in cores), np.uint64, len(first))
         raw = np.frombuffer(text, np.uint8)
         ink = np.concatenate([[False], (raw != 32) & ((raw < 9) | (raw > 13)), [False]])
         edges = np.flatnonzero(ink[1:] != ink[:-1])
-        return runs[place], first, last - first + 1, edges[::2][first], edges[1::2][last + window - 1]
+        return keys, first, last - first + 1, edges[::2][first], edges[1::2][last + window - 1]
 
     return find
 
@@ -115,11 +118,14 @@ def _match(window: int):
             out.clear()
             return pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "from", "to"])
 
-        for anchor, group in groupby(_rows(batches), lambda r: r[0]):
+        for _, group in groupby(_rows(batches), lambda r: r[0]):
+            group = list(islice(group, 2)), group
+            if len(group[0]) == 1:
+                continue
             shards = [SuffixAutomaton()]
-            for _, same_document in groupby(group, lambda r: r[1]):
+            for _, same_document in groupby(chain(*group), lambda r: r[1]):
                 new = []
-                for _, _, digest, passage in same_document:
+                for anchor, _, digest, passage in same_document:
                     words = passage.split()
                     new.append(words)
                     hit = np.zeros(len(words) + 1, np.int8)
@@ -167,5 +173,6 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    joined = rows.join(spans, ["_id", "_text"], "left").select("id", "text", "spans")
-    return joined.mapInArrow(cut, f"id {kind}, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
+    return with_spans(rows, spans).mapInArrow(cut, "id long, n_words long, n_removed long, kept string").select(
+        F.col("id").cast(kind).alias(id_col), "n_words", "n_removed", "kept"
+    )
