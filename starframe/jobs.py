@@ -299,8 +299,8 @@ def escaper_census(spark: SparkSession, root: str) -> DataFrame:
 def imbh_histories(spark: SparkSession, root: str) -> DataFrame:
     """Full histories of every star that is ever an intermediate-mass black hole."""
     v = _view(spark, root)
-    h = _histories(spark, root)
-    return histories.imbh_histories(h, v.enriched_stars).select("sim", "name", "ttot", "state", "mass", "companion_name")
+    names = v.enriched_stars.filter("is_imbh").select("sim", "name").distinct()
+    return _histories(spark, root, names=names).select("sim", "name", "ttot", "state", "mass", "companion_name")
 
 
 # --- geometry -----------------------------------------------------------------------

@@ -364,12 +364,6 @@ def escaper_census(headers: DataFrame, stars: DataFrame, binaries: DataFrame) ->
     )
 
 
-def imbh_histories(histories: DataFrame, enriched_stars: DataFrame) -> DataFrame:
-    """Full histories of every star that is ever an intermediate-mass black hole."""
-    imbh = enriched_stars.filter("is_imbh").select(*STAR).distinct()
-    return histories.join(imbh, STAR, "left_semi")
-
-
 def merge_histories(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Union of stored and fresh history rows; per (sim, name, ttot) the newest source wins."""
     rank = F.struct(F.col("file_time"), F.col("source_path"), (-F.col("step")).alias("_neg_step"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starframe import params
+from starframe.functions.components import connected_components
 from starframe.functions.columns import (
     is_compact,
     kw_label,
@@ -363,45 +364,9 @@ def type_census(stars: DataFrame, binaries: DataFrame) -> DataFrame:
 # --- families of stars linked by binary membership -------------------------
 
 
-def companion_components(binaries: DataFrame, checkpoint=None, max_iterations: int = 100) -> DataFrame:
-    """Connected families of stars linked through shared binary membership, per run.
-
-    Labels start as each star's own name; every round takes the smallest
-    label among a star and its partners, then jumps each label to its own
-    label (pointer jumping), so long chains settle in a logarithmic number
-    of rounds. Each round is one join and one aggregation over the distinct
-    edges, and the lineage is cut after each round by ``checkpoint``.
-    """
-    edges = binaries.select("sim", pair_lo().alias("a"), pair_hi().alias("b")).distinct()
-    both = edges.select("sim", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select("sim", F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    nodes = both.select("sim", F.col("src").alias("name")).distinct()
-    labels = nodes.withColumn("component", F.col("name"))
-    cut = checkpoint or (lambda df: df)
-    labels = cut(labels)
-    for _ in range(max_iterations):
-        from_partners = both.join(
-            labels.withColumnRenamed("name", "src"), ["sim", "src"], "inner"
-        ).select("sim", F.col("dst").alias("name"), "component")
-        stepped = labels.unionByName(from_partners).groupBy("sim", "name").agg(
-            F.min("component").alias("component")
-        )
-        label_of_label = stepped.select(
-            "sim", F.col("name").alias("component"), F.col("component").alias("_next")
-        )
-        jumped = stepped.join(label_of_label, ["sim", "component"], "left").select(
-            "sim", "name", F.least(F.col("component"), F.coalesce("_next", "component")).alias("component")
-        )
-        new_labels = cut(jumped)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("component", "_old"), ["sim", "name"])
-            .filter(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
+def companion_components(binaries: DataFrame, checkpoint=None) -> DataFrame:
+    """Connected families of stars linked through shared binary membership, per run."""
+    pairs = binaries.select("sim", pair_lo().alias("a"), pair_hi().alias("b"))
+    labels = connected_components(pairs, checkpoint or (lambda df: df), by=["sim"]).withColumnRenamed("node", "name")
     sizes = labels.groupBy("sim", "component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, ["sim", "component"]).select("sim", "name", "component", "component_size")

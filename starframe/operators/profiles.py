@@ -215,7 +215,9 @@ def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFram
     )
     thresholds = F.array(*[F.lit(f) * F.col("m_total") for f in params.LAGR_FRACTIONS])
     inside = F.col("_offset") + F.col("_local")
-    shell_idx = F.least(F.size(F.filter(thresholds, lambda th: th <= inside)), F.lit(n_shells - 1))
+    reached = F.size(F.filter(thresholds, lambda th: th <= inside))
+    # Massless stars beyond the one that completes the total mass lie in no shell.
+    shell_idx = F.when((reached < n_shells) | (F.col("mass") > 0), F.least(reached, F.lit(n_shells - 1)))
     kin = _with_kinematics(ranked.withColumn("shell_idx", shell_idx))
     in_core = core if core is not None else (F.col("r_pc") <= F.col("rc_pc"))
     # Each star counts in its innermost shell and, when inside the core, once more as the core.

@@ -108,7 +108,7 @@ def enrich_stars(stars: DataFrame, n0: DataFrame | None = None, t: Thresholds =
         }
     )
     if n0 is not None:
-        out = out.join(F.broadcast(n0), "sim", "left")
+        out = out.join(n0, "sim", "left")
     else:
         out = out.withColumn("n0", F.lit(None).cast("double"))
     n0c = F.col("n0")
@@ -173,6 +173,8 @@ def enrich_binaries(binaries: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     )
     return out.withColumns(
         {
+            "a_au": a,
+            "ecc": e,
             "pair_key": pair_key(),
             "mass_ratio": F.when(
                 F.col("primary_mass") != 0, F.col("secondary_mass") / F.col("primary_mass")

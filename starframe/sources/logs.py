@@ -147,7 +147,7 @@ def lagr_data_lines(logs: DataFrame, check_width: bool = True) -> DataFrame:
     )
     if check_width:
         lines = lines.withColumn(
-            "tokens",
+            "n_bad_fields",  # the column that readers filter on, so that no line escapes the check
             F.when(
                 F.size("tokens") != LAGR_WIDTH,
                 F.raise_error(
@@ -155,8 +155,8 @@ def lagr_data_lines(logs: DataFrame, check_width: bool = True) -> DataFrame:
                         "%s line %d has %d fields, expected %d",
                         F.col("path"), F.col("line_no"), F.size("tokens"), F.lit(LAGR_WIDTH),
                     )
-                ),
-            ).otherwise(F.col("tokens")),
+                ).cast("int"),
+            ).otherwise(F.col("n_bad_fields")),
         )
     return lines
 
@@ -186,7 +186,8 @@ def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None) ->
     """The run's Lagrangian log in physical units, long form, with dispersion rows.
 
     One row per (sim, time_myr, metric, shell). Radii are scaled by r, mean
-    masses by m, velocities by v, variances by v^2, counts stay; sigma,
+    masses by m, velocities by v, variances by v^2, counts stay; a run without
+    unit scales keeps its rows with null times and scaled values; sigma,
     sigma_r and sigma_t rows are the square roots of the variance rows.
     """
     if scales is None:
@@ -197,7 +198,7 @@ def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None) ->
         + ", ".join(f"named_struct('metric', '{m}', 'shell', '{s}', 'pos', {i + 2})" for i, (m, s) in enumerate(cols))
         + ")"
     )
-    rows = lagr_rows(logs).join(F.broadcast(scales), "sim", "inner")
+    rows = lagr_rows(logs).join(scales, "sim", "left")
     long = rows.select(
         "sim",
         (F.col("time") * F.col("t")).alias("time_myr"),
@@ -363,7 +364,7 @@ def drop_restart_rollbacks(events: DataFrame) -> DataFrame:
 
 def enrich_merger_events(events: DataFrame, scales: DataFrame) -> DataFrame:
     """Physical time, primary and secondary mass and type, mass ratio and pair label."""
-    return events.join(F.broadcast(scales.select("sim", "t")), "sim", "left").select(
+    return events.join(scales.select("sim", "t"), "sim", "left").select(
         "sim",
         "merger_type",
         "time_nb",

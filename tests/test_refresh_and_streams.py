@@ -97,7 +97,7 @@ def _split_table(spark, root, table, parts, key):
 
 def test_streamed_lifetimes_equal_batch(spark, root):
     flat = _split_table(spark, root, "snap_binaries", 3, F.col("ttot"))
-    src = stream.read_stream(spark, flat, "*.parquet", "snap_binaries")
+    src = stream.read_stream(spark, flat, "*.parquet", "snap_binaries", max_files_per_trigger=1)
     work = st.scratch_root(spark, "t-stream")
     got = stream.stream_compact_binary_lifetimes(
         spark, src, Tables(spark, root), st.ProductStore(spark, work + "/s"), work + "/c"
@@ -109,7 +109,7 @@ def test_streamed_lifetimes_equal_batch(spark, root):
 
 def test_streamed_merger_events_equal_batch(spark, root):
     flat = _split_table(spark, root, "log_lines", 4, F.col("line_no"))
-    src = stream.read_stream(spark, flat, "*.parquet", "log_lines")
+    src = stream.read_stream(spark, flat, "*.parquet", "log_lines", max_files_per_trigger=1)
     work = st.scratch_root(spark, "t-stream-ev")
     got = stream.stream_merger_events(spark, src, st.ProductStore(spark, work + "/s"), work + "/c")
     want = jobs.merger_events(spark, root)
@@ -118,7 +118,7 @@ def test_streamed_merger_events_equal_batch(spark, root):
 
 def test_streamed_profiles_equal_batch(spark, root):
     flat = _split_table(spark, root, "snap_singles", 3, F.col("row_index"))
-    src = stream.read_stream(spark, flat, "*.parquet", "snap_singles")
+    src = stream.read_stream(spark, flat, "*.parquet", "snap_singles", max_files_per_trigger=1)
     work = st.scratch_root(spark, "t-stream-prof")
     got = stream.stream_snapshot_profiles(
         spark, src, Tables(spark, root), st.ProductStore(spark, work + "/s"), work + "/c"
