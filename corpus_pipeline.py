@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starframe.llm import mixing, packing, quality, simhash, surrogates
+from starframe.llm.common import stored
 from starframe.llm.jobs import MIXTURE_WEIGHTS, SURROGATE_KEY, mixture_levels
 from starframe.plans.store import scratch_root
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents within the limits of their language and source."""
+    """Documents within the limits of their language and source; each text is measured once."""
     whole = docs.select(F.struct(*docs.columns).alias("_doc"), "lang", "source", "text")
-    rated = quality.rates(quality.measure(whole))
+    rated = stored(quality.rates(quality.measure(whole).drop("text")))
     limits = quality.adaptive_limits(rated)
     return quality.judge(rated, limits).filter("kept").select("_doc.*")
 
