@@ -1,30 +1,33 @@
 """Incremental refresh of stored snapshot products.
 
 A refresh compares the kept snapshot files with the manifest of what each
-product last processed, recomputes only the snapshots held by stale files
-and replaces exactly those snapshots' rows (also when the new result is
-empty). Rows coming from files that are no longer kept are replaced too, so
-a refreshed product always equals a rebuild over the current files. The new
-product version is written before the manifest, and an unchanged rerun reads
-no snapshot rows at all.
+product last processed. With every product the store keeps which copy of each
+snapshot it covers, also of snapshots that gave no rows. Replaced are the
+snapshots whose copy in use lies in a rewritten file, is another one than
+before, or is gone, so a refreshed product always equals a rebuild over the
+current files. A product version is written before its coverage and both
+before the manifest; an unchanged rerun reads no snapshot rows at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from starframe.functions.columns import on_grid
 from starframe.operators import geometry, populations, profiles
 from starframe.operators.snapshots import SnapshotView
 from starframe.plans.store import ProductStore
 from starframe.sources.tables import Tables
 
 SNAP = ["sim", "ttot"]
+#: One copy of a snapshot: a time may lie in several files, and twice in one.
+COPY = [*SNAP, "source_path", "step"]
+#: The view's table of rows in use for each snapshot table.
+ROWS = {"singles": "stars", "binaries": "binaries", "triples": "triples"}
 
 PROFILE = "current_mass_profile"
 ORBIT = "galactic_orbit"
@@ -71,39 +74,33 @@ def changed_files(
     )
 
 
-def stale_times(scalars: DataFrame, stale: DataFrame, grid_step: float | None = 1.0) -> DataFrame:
-    """``(sim, ttot)`` of every snapshot held by a stale file (the times to replace)."""
-    files = stale.select("sim", F.col("path").alias("source_path")).distinct()
-    return (
-        scalars.join(files, ["sim", "source_path"], "left_semi")
-        .filter(on_grid("ttot", grid_step))
-        .select(*SNAP)
-        .distinct()
-    )
-
-
-def _orphan_times(stored: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Times of stored rows whose source file is no longer kept."""
-    kept = catalog.select("sim", F.col("path").alias("source_path"))
-    return stored.join(kept, ["sim", "source_path"], "left_anti").select(*SNAP).distinct()
+def coverage_of(product: str) -> str:
+    """The stored table of the snapshot copies that ``product`` covers."""
+    return f"{product}/_snapshots"
 
 
 def _is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
 
-def _times_to_replace(tables, stale, stored, catalog, grid_step):
-    """Stale files' times plus times of stored rows from files no longer kept.
+def _source(files: DataFrame) -> DataFrame:
+    return files.select("sim", F.col("path").alias("source_path")).distinct()
+
 
-    Snapshot headers are only read when some file is stale.
+def times_to_replace(view: SnapshotView, stale: DataFrame, covered: DataFrame | None) -> DataFrame | None:
+    """``(sim, ttot)`` of the snapshots whose stored rows may differ from a rebuild.
+
+    None when no file is stale or gone; snapshot headers are then not read.
+    Without a record of what is covered, every snapshot is due.
     """
-    spark = catalog.sparkSession
-    times = spark.createDataFrame([], "sim string, ttot double")
-    if not _is_empty(stale):
-        times = stale_times(tables.scalars, stale, grid_step)
-    if stored is not None:
-        times = times.unionByName(_orphan_times(stored, catalog))
-    return times.distinct()
+    if covered is None:
+        return view.headers.select(*SNAP)
+    if _is_empty(stale) and _is_empty(covered.join(_source(view.catalog), ["sim", "source_path"], "left_anti")):
+        return None
+    current = view.headers.select(*COPY)
+    rewritten = current.join(_source(stale), ["sim", "source_path"], "left_semi")
+    begun, ended = current.join(covered, COPY, "left_anti"), covered.join(current, COPY, "left_anti")
+    return rewritten.unionByName(begun).unionByName(ended).select(*SNAP).distinct()
 
 
 @dataclass
@@ -120,7 +117,9 @@ class SnapshotProduct:
     ``compute(view, times)`` returns the product rows (with ``sim``,
     ``ttot`` and ``source_path``) for the snapshots in ``times``.
     ``replace_by`` is 'time' (replace every row at a stale time) or
-    'source' (replace the rows contributed by a stale file).
+    'source' (replace the rows contributed by a stale file). ``tables`` are
+    the snapshot tables it reads; those that several products read are read
+    once for all of them.
     """
 
     name: str
@@ -133,13 +132,17 @@ class SnapshotProduct:
 
 
 def restrict(view: SnapshotView, times: DataFrame) -> SnapshotView:
-    """A view whose snapshot tables hold only the given ``(sim, ttot)``."""
+    """A view whose snapshot tables hold only the given ``(sim, ttot)``, taken from rows the view has persisted."""
     t = times.select(*SNAP)
     headers = view.headers.join(t, SNAP, "left_semi")
     sub = SnapshotView(view.tables, view.t, view.grid_step)
     sub.__dict__["catalog"] = view.catalog
     sub.__dict__["n0"] = view.n0
     sub.__dict__["headers"] = headers
+    for name in ROWS.values():
+        rows = view.__dict__.get(name)
+        if rows is not None and rows.is_cached:
+            sub.__dict__[name] = rows.join(t, SNAP, "left_semi")
     return sub
 
 
@@ -210,9 +213,9 @@ def refresh(
     """Bring several stored products up to date from one read of the stale snapshots.
 
     Names must be unique. With ``update=False`` only the stored products are
-    returned. The snapshots stale for any product are read once, persisted,
-    and each product takes its own part; every product version is written
-    and committed before the manifest records the processed files.
+    returned. Tables that several products need are read once for the
+    snapshots due in any of them, and each product takes its own part.
+    Products without options keep the ones recorded for them.
     """
     prods = [BUILT_IN[p] if isinstance(p, str) else p for p in products]
     names = [p.name for p in prods]
@@ -230,87 +233,73 @@ def refresh(
         return results
 
     catalog = view.catalog
-    manifest = store.manifest()
-    opts = {p.name: p.options for p in prods}
-    if options:
-        opts.update(options)
-    stale_all = changed_files(catalog, manifest, names, force, opts if options else None).persist()
-    plans = {}
-    for p in prods:
-        stale = stale_all.filter(F.col("product") == p.name)
-        stored = store.read(p.name)
-        plans[p.name] = (stale, stored)
-
-    # Which times are stale for any product: one shared read of those snapshots.
-    time_sets = []
+    given = {p.name: p.options for p in prods if p.options} | (options or {})
+    stale_all = changed_files(catalog, store.manifest(), names, force, given).persist()
+    held = [stale_all]
+    stale = {p.name: stale_all.filter(F.col("product") == p.name) for p in prods}
+    due = {}
     for p in prods:
-        stale, stored = plans[p.name]
         if p.replace_by == "time":
-            time_sets.append(_times_to_replace(tables, stale, stored, catalog, view.grid_step))
+            covered = None if store.read(p.name) is None else store.read(coverage_of(p.name))
+            times = times_to_replace(view, stale[p.name], covered)
+            if times is not None:
+                due[p.name] = (times.persist(), covered)
+                held.append(times)
+
     shared = None
-    if time_sets:
-        all_times = time_sets[0]
-        for t in time_sets[1:]:
-            all_times = all_times.unionByName(t)
-        all_times = all_times.distinct().persist()
-        shared = restrict(view, all_times)
-        shared.__dict__["headers"] = shared.headers.persist(StorageLevel.MEMORY_AND_DISK)
-        shared.__dict__["stars"] = shared.stars.persist(StorageLevel.MEMORY_AND_DISK)
-        shared.__dict__["binaries"] = shared.binaries.persist(StorageLevel.MEMORY_AND_DISK)
-
-    processed = []
+    if due:
+        shared = restrict(view, reduce(DataFrame.unionByName, [t for t, _ in due.values()]).distinct())
+        shared.__dict__["headers"] = shared.headers.persist()
+        held.append(shared.headers)
+        for table, name in ROWS.items():
+            if sum(table in p.tables for p in prods if p.name in due) > 1:
+                shared.__dict__[name] = getattr(shared, name).persist()
+                held.append(shared.__dict__[name])
+
     for p in prods:
-        stale, stored = plans[p.name]
-        n_stale = stale.count()
-        if p.replace_by == "time":
-            times = _times_to_replace(tables, stale, stored, catalog, view.grid_step)
-            if _is_empty(times) and stored is not None:
-                rows = stored
-            else:
-                fresh = p.compute(shared, times)
-                kept = stored.join(times, SNAP, "left_anti") if stored is not None else None
-                merged = fresh if kept is None else kept.unionByName(fresh, allowMissingColumns=True)
-                rows = store.replace(p.name, merged)
-        else:
-            kept_files = catalog.select("sim", F.col("path").alias("source_path"))
-            if n_stale == 0 and stored is not None and _is_empty(stored.join(kept_files, ["sim", "source_path"], "left_anti")):
-                rows = stored
-            else:
-                fresh = p.compute(view, stale)
-                kept = None
-                if stored is not None:
-                    kept = stored.join(kept_files, ["sim", "source_path"], "left_semi").join(
-                        stale.select("sim", F.col("path").alias("source_path")), ["sim", "source_path"], "left_anti"
-                    )
-                merged = fresh if kept is None else kept.unionByName(fresh, allowMissingColumns=True)
-                rows = store.replace(p.name, merged)
+        rows = store.read(p.name)
+        if p.name in due:
+            times, covered = due[p.name]
+            fresh = p.compute(shared, times)
+            if covered is not None:
+                fresh = rows.join(times, SNAP, "left_anti").unionByName(fresh, allowMissingColumns=True)
+            rows = store.replace(p.name, fresh)
+            store.replace(coverage_of(p.name), view.headers.select(*COPY))
+        elif p.replace_by == "source":
+            rows = _replace_by_source(store, p, view, stale[p.name], rows)
         if p.finish is not None:
             rows = p.finish(rows, view)
-        results[p.name] = RefreshResult(p.name, rows, n_stale)
-        processed.append((p, stale))
-    for p, stale in processed:
-        if not _is_empty(stale):
-            store.record_files(p.name, stale.select("sim", "path", "mtime"), opts.get(p.name, ""))
-    stale_all.unpersist()
-    if shared is not None:
-        for name in ("headers", "stars", "binaries"):
-            shared.__dict__[name].unpersist()
-        all_times.unpersist()
+        results[p.name] = RefreshResult(p.name, rows, stale[p.name].count())
+    for p in prods:
+        if results[p.name].n_stale_files:
+            store.record_files(p.name, stale[p.name].select("sim", "path", "mtime"), given.get(p.name))
+    for df in held:
+        df.unpersist()
     return results
 
 
+def _replace_by_source(
+    store: ProductStore, product: SnapshotProduct, view: SnapshotView, stale: DataFrame, stored: DataFrame | None
+) -> DataFrame:
+    """The product with the rows of stale files replaced and those of files no longer kept removed."""
+    source, kept_files = ["sim", "source_path"], _source(view.catalog)
+    if stored is None:
+        return store.replace(product.name, product.compute(view, view.catalog))
+    if _is_empty(stale) and _is_empty(stored.join(kept_files, source, "left_anti")):
+        return stored
+    kept = stored.join(kept_files, source, "left_semi").join(_source(stale), source, "left_anti")
+    return store.replace(product.name, kept.unionByName(product.compute(view, stale), allowMissingColumns=True))
+
+
 def refresh_counts(results: dict[str, RefreshResult]) -> DataFrame:
     """One row per product: its row count after the refresh and the stale files processed."""
     frames = [
-        r.rows.select(
-            F.lit(name).alias("product"), F.lit(r.n_stale_files).cast("long").alias("n_stale_files")
-        ).groupBy("product", "n_stale_files").agg(F.count(F.lit(1)).alias("n_rows"))
+        r.rows.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("product"), "n_rows", F.lit(r.n_stale_files).cast("long").alias("n_stale_files")
+        )
         for name, r in results.items()
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("product", "n_rows", "n_stale_files")
+    return reduce(DataFrame.unionByName, frames)
 
 
 def user_reduction(

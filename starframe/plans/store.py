@@ -129,8 +129,14 @@ class ProductStore:
     def manifest(self) -> DataFrame:
         return self.read(MANIFEST, MANIFEST_SCHEMA)
 
-    def record_files(self, product: str, files: DataFrame, options: str = "") -> None:
-        """Upsert ``(sim, path, mtime)`` rows processed for ``product`` into the manifest."""
+    def record_files(self, product: str, files: DataFrame, options: str | None = None) -> None:
+        """Upsert ``(sim, path, mtime)`` rows processed for ``product`` into the manifest.
+
+        Without ``options`` the product's latest recorded ones stay.
+        """
+        if options is None:
+            recorded = self.manifest().filter(F.col("product") == product)
+            options = recorded.agg(F.max_by("options", "processed_at")).first()[0] or ""
         new = files.select(
             F.lit(product).alias("product"),
             "sim",

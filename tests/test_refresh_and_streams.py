@@ -63,6 +63,54 @@ def test_refresh_replaces_rows_of_rewritten_files_even_when_now_empty(spark, roo
     assert same_rows(res[rf.CENSUS].rows.select(*cols), want.select(*cols))
 
 
+def test_refresh_equals_rebuild_after_a_lost_time_and_a_removed_winner(spark):
+    star_count = rf.user_reduction(
+        "star_count", lambda t: t["singles"].groupBy("sim", "ttot").agg(F.count("name").alias("n")), columns={"singles": ("name",)}
+    )
+    products = [rf.PROFILE, rf.ORBIT, rf.CENSUS, rf.BTYPE, star_count]
+    tables = Tables(spark, data_root("sf0.001"))
+    headers = SnapshotView(tables).headers
+    first, last = headers.orderBy("sim", "ttot").first(), headers.orderBy(F.desc("sim"), F.desc("ttot")).first()
+    # Made up for this test: an older copy of the first file, which lacks a star of each snapshot.
+    older = lambda c: F.regexp_replace(c, "/([^/]+)$", "/older/$1")
+    copies = {
+        n: tables.get(n).filter(F.col("source_path") == first.source_path).withColumn("source_path", older("source_path"))
+        for n in ("scalars", "singles", "binaries", "triples")
+    }
+    copies["singles"] = copies["singles"].filter("row_index > 0")
+    copies["files"] = tables.files.filter(F.col("path") == first.source_path).withColumn("path", older("path"))
+    tables = tables.with_frames(**{n: tables.get(n).unionByName(c) for n, c in copies.items()})
+    store = st.ProductStore(spark, st.scratch_root(spark, "t-lost"))
+    rf.refresh(spark, tables, store, products)
+    # The last file is rewritten without one of its times; the first one is removed, so its copy comes into use.
+    lost = (F.col("source_path") == last.source_path) & (F.col("ttot") == last.ttot)
+    later = F.when(F.col("path") == last.source_path, F.col("mtime") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col("mtime"))
+    tables = tables.with_frames(
+        files=tables.files.filter(F.col("path") != first.source_path).withColumn("mtime", later),
+        **{n: tables.get(n).filter(~lost) for n in copies if n != "files"},
+    )
+    got = rf.refresh(spark, tables, store, products)
+    want = rf.refresh(spark, tables, st.ProductStore(spark, st.scratch_root(spark, "t-rebuild")), products)
+    assert want["star_count"].rows.filter(F.col("source_path") == older(F.lit(first.source_path))).count() > 0
+    for name, result in want.items():
+        columns = [c for c, kind in result.rows.dtypes if kind != "double" or c == "ttot"]
+        assert same_rows(got[name].rows.select(*columns), result.rows.select(*columns)), name
+
+
+def test_products_that_read_the_same_table_share_one_scan(spark, monkeypatch):
+    plans = []
+    replace = st.ProductStore.replace
+
+    def recorded(self, product, df):
+        plans.append((product, df._jdf.queryExecution().optimizedPlan().toString()))
+        return replace(self, product, df)
+
+    monkeypatch.setattr(st.ProductStore, "replace", recorded)
+    tables = Tables(spark, data_root("sf0.001"))
+    rf.refresh(spark, tables, st.ProductStore(spark, st.scratch_root(spark, "t-shared")), [rf.CENSUS, rf.BTYPE])
+    assert all("InMemoryRelation" in plan for name, plan in plans if name in (rf.CENSUS, rf.BTYPE))
+
+
 def test_duplicate_product_names_are_rejected(spark, root):
     store = st.ProductStore(spark, st.scratch_root(spark, "t-dup"))
     with pytest.raises(ValueError):
