@@ -99,6 +99,7 @@ def id_matrices(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, made = word_tokens(spec), TaskContext.get().partitionId() << 32
         keys, texts, size, id_type = [], [], 0, None
+        counting = np.arange(width, dtype="<u4")
 
         def block() -> Iterator[pa.RecordBatch]:
             nonlocal keys, texts, size, made
@@ -112,9 +113,9 @@ def id_matrices(
                     end = [0]
                     for doc, start, length in segments:
                         ids[n, end[-1] : end[-1] + length] = texts[doc][start : start + length]
-                        positions[n, end[-1] : end[-1] + length] = np.arange(length)
+                        positions[n, end[-1] : end[-1] + length] = counting[:length]
                         end.append(end[-1] + length)
-                    positions[n, end[-1] :] = np.arange(width - end[-1])
+                    positions[n, end[-1] :] = counting[: width - end[-1]]
                     ends.append(end)
                 yield pa.RecordBatch.from_arrays(
                     [
