@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starframe import params
-from starframe.operators import distributions, events, geometry, histories, populations, profiles
+from starframe.operators import distributions, events, evolution, geometry, histories, populations, profiles
 from starframe.operators import snapshots as snap
 from starframe.plans import refresh as rf
 from starframe.plans import store as st
@@ -109,7 +109,8 @@ def enriched_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
 
 def current_mass_lagrangian_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot: statistics inside 18 enclosed-mass spheres and the core."""
-    return profiles.lagrangian_profile(_view(spark, root).positioned_stars)
+    v = _view(spark, root)
+    return profiles.every_snapshot(profiles.lagrangian_profile(v.positioned_stars), v.headers)
 
 
 def lagrangian_profile_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -117,6 +118,12 @@ def lagrangian_profile_wide(spark: SparkSession, root: str) -> DataFrame:
     return profiles.profile_wide(current_mass_lagrangian_profile(spark, root))
 
 
+def profile_log_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The current-mass profile in long form beside the run's own Lagrangian log at the same times."""
+    log = logs.lagrangian_log_profile(_logs(spark, root), with_time_nb=True)
+    return profiles.profile_log_comparison(current_mass_lagrangian_profile(spark, root), log)
+
+
 def mass_segregation_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot and region, mean stellar mass relative to the cluster mean."""
     return profiles.mass_segregation(current_mass_lagrangian_profile(spark, root))
@@ -125,7 +132,9 @@ def mass_segregation_profile(spark: SparkSession, root: str) -> DataFrame:
 def core_region_statistics(spark: SparkSession, root: str, predicate=None) -> DataFrame:
     """The profile statistics for a caller's subset of each snapshot's stars (default r <= 1 pc)."""
     pred = predicate if predicate is not None else (F.col("r_pc") <= 1.0)
-    return profiles.region_statistics(_view(spark, root).enriched_stars, pred)
+    v = _view(spark, root)
+    found = profiles.region_statistics(v.enriched_stars, pred)
+    return v.headers.select("sim", "ttot").join(found, ["sim", "ttot"], "left").fillna(0, ["nshell"])
 
 
 def approx_lagrangian_radii(spark: SparkSession, root: str) -> DataFrame:
@@ -303,6 +312,29 @@ def imbh_histories(spark: SparkSession, root: str) -> DataFrame:
     return _histories(spark, root, names=names).select("sim", "name", "ttot", "state", "mass", "companion_name")
 
 
+# --- evolution --------------------------------------------------------------------
+
+
+def cluster_evolution_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: bound mass, half-mass and core radius, binary fraction and black holes."""
+    v = _view(spark, root)
+    return evolution.cluster_evolution_summary(v.headers, v.stars, v.binaries)
+
+
+def binary_fates(spark: SparkSession, root: str) -> DataFrame:
+    """For every binary of every run: how long it lasted, how its orbit changed and how it ended."""
+    v = _view(spark, root)
+    prim = populations.primordial_binaries(v.tables.binaries, v.catalog)
+    return evolution.binary_fates(v.headers, v.stars, v.binaries, merger_events(spark, root), prim)
+
+
+def merger_progenitors(spark: SparkSession, root: str) -> DataFrame:
+    """Each compact-object merger with the last sightings, partners and origin of its members."""
+    v = _view(spark, root, grid_step=None)
+    prim = populations.primordial_binaries(v.tables.binaries, v.catalog)
+    return evolution.merger_progenitors(merger_events(spark, root), v.stars, v.binaries, prim)
+
+
 # --- geometry -----------------------------------------------------------------------
 
 

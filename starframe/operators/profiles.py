@@ -238,6 +238,33 @@ def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFram
     return out.select(*SNAP, "time_myr", "shell", *STAT_COLUMNS)
 
 
+def every_snapshot(profile: DataFrame, headers: DataFrame, shells: tuple[str, ...] = (*params.SHELL_LABELS, params.CORE_SHELL)) -> DataFrame:
+    """The profile with rows for snapshots without stars too: ``nshell`` 0 and nulls in every shell."""
+    wanted = headers.select(*SNAP, "time_myr", F.explode(F.array(*[F.lit(s) for s in shells])).alias("shell"))
+    return wanted.join(profile.drop("time_myr"), [*SNAP, "shell"], "left").fillna(0, ["nshell"]).select(profile.columns)
+
+
+#: Variances and the dispersions that are their roots.
+DISPERSIONS = {"sigma2": "sigma", "sigma_r2": "sigma_r", "sigma_t2": "sigma_t"}
+
+
+def profile_long(profile: DataFrame, floor: float = 1e-9) -> DataFrame:
+    """One row per snapshot, shell and metric, with dispersion rows; values below ``floor`` in size are 0."""
+    value = {c: F.when(F.abs(c) < floor, F.lit(0.0)).otherwise(F.col(c).cast("double")) for c in STAT_COLUMNS}
+    value |= {root: F.sqrt(value[square]) for square, root in DISPERSIONS.items()}
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in value.items()])
+    return profile.select(*SNAP, "time_myr", "shell", F.inline(rows))
+
+
+def profile_log_comparison(profile: DataFrame, log: DataFrame) -> DataFrame:
+    """The profile in long form beside the run's own log at the same N-body time (null where the log has none)."""
+    logged = log.select("sim", F.col("time_nb").alias("ttot"), "metric", "shell", F.col("value").alias("log_value"))
+    own = profile_long(profile).withColumnRenamed("value", "snapshot_value")
+    return own.join(logged, [*SNAP, "metric", "shell"], "left").select(
+        *SNAP, "time_myr", "metric", "shell", "snapshot_value", "log_value"
+    )
+
+
 def region_statistics(stars: DataFrame, predicate: Column | Callable[[DataFrame], Column]) -> DataFrame:
     """The thirteen statistics for a caller-chosen subset of each snapshot's stars.
 

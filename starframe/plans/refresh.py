@@ -108,6 +108,7 @@ class RefreshResult:
     product: str
     rows: DataFrame
     n_stale_files: int
+    derived: dict[str, DataFrame] = field(default_factory=dict)
 
 
 @dataclass
@@ -119,7 +120,8 @@ class SnapshotProduct:
     ``replace_by`` is 'time' (replace every row at a stale time) or
     'source' (replace the rows contributed by a stale file). ``tables`` are
     the snapshot tables it reads; those that several products read are read
-    once for all of them.
+    once for all of them. ``derived`` names tables computed from the stored
+    rows and stored with them; ``order`` is the order of the stored rows.
     """
 
     name: str
@@ -129,6 +131,8 @@ class SnapshotProduct:
     finish: Callable[[DataFrame, SnapshotView], DataFrame] | None = None
     tables: tuple[str, ...] = ("scalars",)
     columns: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    derived: dict[str, Callable[[DataFrame, SnapshotView], DataFrame]] = field(default_factory=dict)
+    order: tuple[str, ...] = ()
 
 
 def restrict(view: SnapshotView, times: DataFrame) -> SnapshotView:
@@ -148,18 +152,63 @@ def restrict(view: SnapshotView, times: DataFrame) -> SnapshotView:
 
 def profile_rows(view: SnapshotView, times: DataFrame) -> DataFrame:
     sub = restrict(view, times)
-    prof = profiles.lagrangian_profile(sub.enriched_stars)
+    prof = profiles.every_snapshot(profiles.lagrangian_profile(sub.enriched_stars), sub.headers)
     src = sub.headers.select(*SNAP, "source_path")
     return prof.join(src, SNAP, "inner")
 
 
 def hit_rows(view: SnapshotView, times: DataFrame) -> DataFrame:
     sub = restrict(view, times)
-    return populations.compact_binary_hits(sub.binaries).join(
+    return populations.compact_binary_hits(sub.binaries, keep_row_index=True).join(
         sub.headers.select(*SNAP, "source_path"), SNAP, "inner"
     )
 
 
+def lifetimes_of_hits(hits: DataFrame, view: SnapshotView) -> DataFrame:
+    return populations.compact_binary_lifetimes(hits)
+
+
+def census_of_hits(hits: DataFrame, view: SnapshotView) -> DataFrame:
+    return populations.compact_binary_census(view.headers, hits)
+
+
+def type_extract(kw: int) -> SnapshotProduct:
+    """A stored extract of all binary rows with a member of type ``kw``."""
+
+    def compute(view: SnapshotView, times: DataFrame) -> DataFrame:
+        sub = restrict(view, times)
+        rows = populations.binaries_with_stellar_type(sub.binaries, kw=kw)
+        return rows.join(sub.headers.select(*SNAP, "source_path"), SNAP, "inner")
+
+    order = ("ttot", "time_myr", "name1", "name2")
+    return SnapshotProduct(f"binaries_with_type_{kw}", compute, tables=("binaries", "scalars"), order=order)
+
+
+def type_extracts(targets: Sequence[str | int] = ("BH", "NS")) -> dict[int, SnapshotProduct]:
+    """One extract per distinct target, a type label or a code; an unknown target is an error."""
+    codes = [
+        populations.resolve_stellar_type(t) if isinstance(t, str) else populations.resolve_stellar_type(kw=t) for t in targets
+    ]
+    return {kw: type_extract(kw) for kw in codes}
+
+
+def refresh_type_extracts(
+    spark: SparkSession, tables: Tables, store: ProductStore, targets: Sequence[str | int] = ("BH", "NS")
+) -> DataFrame:
+    """All extracts of ``targets`` after a refresh that reads each changed snapshot once, with ``target_kw``."""
+    extracts = type_extracts(targets)
+    done = refresh(spark, tables, store, list(extracts.values()))
+    rows = [done[p.name].rows.drop("source_path").select(F.lit(kw).alias("target_kw"), "*") for kw, p in extracts.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def refresh_lifetimes(spark: SparkSession, tables: Tables, store: ProductStore) -> DataFrame:
+    """Stored compact-binary lifetimes after a refresh of the hits, with the pairs of their run and category."""
+    lifetimes = refresh(spark, tables, store, [CENSUS])[CENSUS].derived["lifetimes"]
+    pairs = lifetimes.groupBy("sim", "category").agg(F.count(F.lit(1)).alias("n_pairs"))
+    return lifetimes.join(pairs, ["sim", "category"])
+
+
 def btype_rows(view: SnapshotView, times: DataFrame) -> DataFrame:
     """B-type rows without the primordial flag (attached when read, since it depends on the first file)."""
     sub = restrict(view, times)
@@ -195,7 +244,9 @@ def orbit_finish(stored: DataFrame, view: SnapshotView) -> DataFrame:
 BUILT_IN = {
     PROFILE: SnapshotProduct(PROFILE, profile_rows, tables=("singles", "scalars")),
     ORBIT: SnapshotProduct(ORBIT, orbit_rows, replace_by="source", finish=orbit_finish),
-    CENSUS: SnapshotProduct(CENSUS, hit_rows, tables=("binaries", "scalars")),
+    CENSUS: SnapshotProduct(
+        CENSUS, hit_rows, tables=("binaries", "scalars"), derived={"lifetimes": lifetimes_of_hits, "census": census_of_hits}
+    ),
     BTYPE: SnapshotProduct(BTYPE, btype_rows, finish=btype_finish, tables=("binaries", "scalars")),
 }
 
@@ -263,13 +314,17 @@ def refresh(
             fresh = p.compute(shared, times)
             if covered is not None:
                 fresh = rows.join(times, SNAP, "left_anti").unionByName(fresh, allowMissingColumns=True)
-            rows = store.replace(p.name, fresh)
+            rows = store.replace(p.name, fresh.orderBy(*p.order) if p.order else fresh)
             store.replace(coverage_of(p.name), view.headers.select(*COPY))
         elif p.replace_by == "source":
             rows = _replace_by_source(store, p, view, stale[p.name], rows)
+        derived = {}
+        for name, derive in p.derived.items():
+            kept = None if p.name in due else store.read(f"{p.name}/{name}")
+            derived[name] = store.replace(f"{p.name}/{name}", derive(rows, view)) if kept is None else kept
         if p.finish is not None:
             rows = p.finish(rows, view)
-        results[p.name] = RefreshResult(p.name, rows, stale[p.name].count())
+        results[p.name] = RefreshResult(p.name, rows, stale[p.name].count(), derived)
     for p in prods:
         if results[p.name].n_stale_files:
             store.record_files(p.name, stale[p.name].select("sim", "path", "mtime"), given.get(p.name))

@@ -182,10 +182,11 @@ def lagr_rows(logs: DataFrame) -> DataFrame:
     )
 
 
-def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None) -> DataFrame:
+def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None, with_time_nb: bool = False) -> DataFrame:
     """The run's Lagrangian log in physical units, long form, with dispersion rows.
 
-    One row per (sim, time_myr, metric, shell). Radii are scaled by r, mean
+    One row per (sim, time_myr, metric, shell); ``with_time_nb`` adds the
+    log's own N-body time. Radii are scaled by r, mean
     masses by m, velocities by v, variances by v^2, counts stay; a run without
     unit scales keeps its rows with null times and scaled values; sigma,
     sigma_r and sigma_t rows are the square roots of the variance rows.
@@ -201,11 +202,12 @@ def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None) ->
     rows = lagr_rows(logs).join(scales, "sim", "left")
     long = rows.select(
         "sim",
+        F.col("time").alias("time_nb"),
         (F.col("time") * F.col("t")).alias("time_myr"),
         "r", "v", "m", "values",
         F.explode(meta).alias("c"),
     ).select(
-        "sim", "time_myr", "r", "v", "m",
+        "sim", "time_nb", "time_myr", "r", "v", "m",
         F.col("c.metric").alias("metric"),
         F.col("c.shell").alias("shell"),
         F.element_at("values", F.col("c.pos")).alias("raw"),
@@ -227,8 +229,9 @@ def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None) ->
         F.when(value >= 0, F.sqrt(value)).alias("value"),
     )
     emitted = F.when(metric.isin("sigma2", "sigma_r2", "sigma_t2"), F.array(one, root)).otherwise(F.array(one))
-    return scaled.select("sim", "time_myr", "shell", F.inline(emitted)).select(
-        "sim", "time_myr", "metric", "shell", "value"
+    time_nb = ["time_nb"] if with_time_nb else []
+    return scaled.select("sim", *time_nb, "time_myr", "shell", F.inline(emitted)).select(
+        "sim", *time_nb, "time_myr", "metric", "shell", "value"
     )
 
 
