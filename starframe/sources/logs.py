@@ -175,7 +175,7 @@ def lagr_rows(logs: DataFrame) -> DataFrame:
     clean = lagr_data_lines(logs).filter(F.col("n_bad_fields") == 0)
     values = F.transform(F.col("tokens"), lambda x: try_cast(x, "double"))
     parsed = clean.select("sim", "path", "line_no", values.alias("values")).withColumn(
-        "time", F.element_at("values", 1)
+        "time", F.try_element_at("values", F.lit(1))  # may be evaluated before blank lines are filtered out
     )
     return parsed.groupBy("sim", "time").agg(
         F.max_by("values", F.struct("path", "line_no")).alias("values")
@@ -210,7 +210,7 @@ def lagrangian_log_profile(logs: DataFrame, scales: DataFrame | None = None, wit
         "sim", "time_nb", "time_myr", "r", "v", "m",
         F.col("c.metric").alias("metric"),
         F.col("c.shell").alias("shell"),
-        F.element_at("values", F.col("c.pos")).alias("raw"),
+        F.try_element_at("values", F.col("c.pos")).alias("raw"),
     )
     metric = F.col("metric")
     factor = (
