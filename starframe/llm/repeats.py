@@ -128,7 +128,8 @@ def repeated_windows(rows: DataFrame, passages_of: Callable, settled: Column, ma
     passages of the anchor hold.
     """
     everything = stored(passages(rows, passages_of))
-    shared = everything.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # Stored on its own, so that the join can split an anchor that very many passages have.
+    shared = stored(everything.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"))
     found = stored(everything.join(shared, "anchor", "left_semi"))
     place = ["_text", "start", "bytes", "count"]  # of any copy: their content is equal
     kinds = stored(
@@ -151,8 +152,9 @@ def repeated_windows(rows: DataFrame, passages_of: Callable, settled: Column, ma
     )
     whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("count") - 1).alias("to")))
     judged = kinds.select("anchor", "digest", "copies", "first_id").join(matched, ["anchor", "digest"], "left")
+    judged = stored(judged.filter("copies > 1 or parts is not null"))
     return (
-        found.join(judged.filter("copies > 1 or parts is not null"), ["anchor", "digest"])
+        found.join(judged, ["anchor", "digest"])
         .select("_id", "_text", "first", F.when(settled, whole).otherwise(F.col("parts")).alias("parts"))
         .select("_id", "_text", "first", F.explode("parts").alias("p"))
         .groupBy("_id", "_text")
