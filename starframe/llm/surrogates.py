@@ -25,7 +25,7 @@ NAME = r"\p{Lu}\p{Ll}{1,24}"
 #: One pattern per kind of mention; where several fit, the first counts.
 PATTERNS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)++[A-Za-z]{2,}",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?!\w)",
@@ -147,8 +147,11 @@ def _in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
             .otherwise(new)
         )
 
+    # A digit of a secret may become a letter, whose case is that of the whole.
+    capital = (kind == "secret") & mention.rlike("[A-F]") & ~mention.rlike("[a-f]")
     return (
         F.when(kind == "name", F.initcap(surrogate))
+        .when(capital, F.upper(surrogate))
         .when(kind.isin("mail", "address"), surrogate)
         .otherwise(F.array_join(F.transform(chars, placed), ""))
     )

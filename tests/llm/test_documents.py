@@ -172,6 +172,15 @@ def test_surrogates_keep_identity_format_and_gender(spark):
     assert out[3] == rows[2][1]
 
 
+def test_secrets_are_replaced_in_any_case(spark):
+    # The secret is made up for this test.
+    secret = "9c41e07b5d2fa8360be19d74c2f5a683"
+    row = (1, f'token = "{secret}" TOKEN = "{secret.upper()}"')
+    text = surrogates.replace_personal_data(spark.createDataFrame([row], "doc_id long, text string"), "k").first().text
+    lower, upper = text.split('"')[1::2]
+    assert lower != secret and len(lower) == len(secret) and upper == lower.upper() and lower == lower.lower()
+
+
 def test_fingerprints_follow_edits(unique, texts):
     out = {r.doc_id: r for r in fingerprint.edit_likeness(unique).collect()}
     assert out[5].fingerprint == out[6].fingerprint and out[5].near_next == 1.0
