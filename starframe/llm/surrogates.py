@@ -6,7 +6,9 @@ names after a title. Every distinct entity gets one surrogate for the whole
 table, so mentions that belonged together still do: phone numbers match with
 or without country code, addresses in any case. No two entities share a
 surrogate and no surrogate is an entity of the table. A surrogate keeps the
-mention's punctuation, case and script; names keep the gender of the title.
+mention's punctuation, case and script. A name has the gender that its titles
+give it in the whole table, and in a text with a titled name the same name is
+also replaced where it stands without a title.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ PATTERNS = {
 MENTION = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Every mention has a digit, an at sign or a title; the search for them is much faster.
 HINT = rf"[0-9@]|(?:{MALE}|{FEMALE}|{OTHER})\.? \p{{Lu}}"
+#: A whole word, or what lies between two words.
+PIECE = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
+#: Characters that hold any title with the word boundary, point and space around it.
+TITLE_ROOM = 16
+#: Titles of the other gender, for each of a name's own, up to which the name keeps its gender.
+EXCEPTIONS = 0.1
 #: Syllables of surrogate names by script, with the endings of the two genders.
 SYLLABLES = {
     "latin": ("ba be bi da de di fa ga ka la le li ma me mi na ne ni ra re ri sa se si ta te ti va ve vi zo".split(), "no", "na"),
@@ -113,7 +121,7 @@ def _surrogate(key: str, attempt: int) -> Column:
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entities`` (distinct ``kind, entity, gender, script``) with a ``surrogate`` that no other entity has or is.
+    """``entities`` (``kind, entity, gender, script``, each entity once) with a ``surrogate`` that no other entity has or is.
 
     Where several draw the same one, the first keeps it and the rest draw
     again, until none is left.
@@ -133,6 +141,31 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _name_in_case(word: Column, surrogate: Column) -> Column:
+    return F.when(word.rlike(r"^\p{Lu}{2,}$"), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+
+
+def _title_gender(before: Column) -> Column:
+    """The gender of the title at the end of ``before``, null for none or one of either gender."""
+    return F.when(before.rlike(rf"\b(?:{MALE})\.? $"), "male").when(before.rlike(rf"\b(?:{FEMALE})\.? $"), "female")
+
+
+def _settled_gender() -> Column:
+    """One gender for all mentions of an entity; empty where its titles disagree or tell none."""
+    male, female = (F.count_if(F.col("gender") == g) for g in ("male", "female"))
+    return F.when(female < male * EXCEPTIONS, "male").when(male < female * EXCEPTIONS, "female").otherwise("")
+
+
+def _repeated_names(between: Column, names: Column) -> Column:
+    """For each text in ``between``, its pieces with the surrogate ``new`` of those that are one of ``names``."""
+
+    def piece(word: Column) -> Column:
+        known = F.when(word.rlike(r"^\p{Lu}"), F.try_element_at(names, F.lower(word)))
+        return F.struct(word.alias("word"), _name_in_case(word, known).alias("new"))
+
+    return F.transform(between, lambda b: F.transform(F.regexp_extract_all(b, F.lit(PIECE), F.lit(0)), piece))
+
+
 def _in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
     """``surrogate`` with the punctuation and case of ``mention``; both are aligned at their ends."""
     chars = F.split(mention, "")
@@ -150,7 +183,7 @@ def _in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
     # A digit of a secret may become a letter, whose case is that of the whole.
     capital = (kind == "secret") & mention.rlike("[A-F]") & ~mention.rlike("[a-f]")
     return (
-        F.when(kind == "name", F.initcap(surrogate))
+        F.when(kind == "name", _name_in_case(mention, surrogate))
         .when(capital, F.upper(surrogate))
         .when(kind.isin("mail", "address"), surrogate)
         .otherwise(F.array_join(F.transform(chars, placed), ""))
@@ -167,36 +200,42 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     text = F.col(text_col)
     has = F.coalesce(text.rlike(HINT) & text.rlike(MENTION), F.lit(False))
     found = docs.filter(has).withColumn("_digest", F.md5(text))
+    # A title fits in the last characters before a mention, or before the mention ahead of it.
+    ends = F.transform(F.split("text", MENTION, -1), lambda b: F.right(b, F.lit(TITLE_ROOM)))
     parts = found.groupBy("_digest").agg(F.first(text).alias("text")).select(
+        "_digest", ends.alias("ends"), F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)).alias("found")
+    ).select(
         "_digest",
         F.posexplode(F.arrays_zip(
-            F.split("text", MENTION, -1).alias("before"), F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)).alias("mention")
+            F.col("ends").alias("before"), F.concat(F.array(F.lit("")), "ends").alias("earlier"), F.col("found").alias("mention")
         )).alias("at", "part"),
     )
-    mention, before = F.col("mention"), F.col("before")
-    kind = F.col("kind")
+    mention, kind, before, earlier = (F.col(c) for c in ("mention", "kind", "before", "earlier"))
     mentions = checkpointed(
-        parts.select("_digest", "at", "part.*")
-        .filter("mention is not null")
-        .withColumn("kind", _kind(mention))
-        .select(
+        parts.select("_digest", "at", "part.*").filter("mention is not null").withColumn("kind", _kind(mention)).select(
             "_digest", "at", "mention", "kind", _entity(kind, mention).alias("entity"),
-            F.when(kind != "name", "").when(before.rlike(rf"\b(?:{MALE})\.? $"), "male")
-            .when(before.rlike(rf"\b(?:{FEMALE})\.? $"), "female").otherwise("").alias("gender"),
+            # The title before a first name is also that of the surname.
+            F.when(kind == "name", F.when(before == " ", _title_gender(earlier)).otherwise(_title_gender(before))).alias("gender"),
             F.when((kind == "name") & mention.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin").alias("script"),
         )
     )
-    who = ["kind", "entity", "gender", "script"]
-    surrogates = assign_surrogates(mentions.select(*who).distinct(), key)
+    who = ["kind", "entity", "script"]
+    surrogates = assign_surrogates(mentions.groupBy(*who).agg(_settled_gender().alias("gender")), key).drop("gender")
     filled = mentions.join(surrogates, who).withColumn("new", _in_format(mention, kind, F.col("surrogate")))
     by_text = filled.groupBy("_digest").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("_new")
-    )
-    between = F.split(text, MENTION, -1)
-    rebuilt = F.array_join(
-        F.zip_with(between, "_new", lambda b, n: F.concat(b, F.coalesce(n, F.lit("")))), ""
+        F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("_new"),
+        F.map_from_entries(F.collect_set(F.when(kind == "name", F.struct("entity", "surrogate")))).alias("_names"),
     )
+    between, named = F.split(text, MENTION, -1), F.size("_names") > 0
+    placed = found.join(by_text, "_digest").withColumn("_pieces", F.when(named, _repeated_names(between, F.col("_names"))))
+    rest = F.when(
+        named, F.transform("_pieces", lambda b: F.array_join(F.transform(b, lambda p: F.coalesce(p["new"], p["word"])), ""))
+    ).otherwise(between)
+    repeats = F.size(F.filter(F.flatten("_pieces"), lambda p: p["new"].isNotNull()))
+    rebuilt = F.array_join(F.zip_with(rest, "_new", lambda b, n: F.concat(b, F.coalesce(n, F.lit("")))), "")
     columns = [F.col(c) for c in docs.columns if c != text_col]
-    changed = found.join(by_text, "_digest").select(*columns, rebuilt.alias(text_col), F.size("_new").alias("_mentions"))
+    changed = placed.select(
+        *columns, rebuilt.alias(text_col), (F.size("_new") + F.when(named, repeats).otherwise(0)).alias("_mentions")
+    )
     same = docs.filter(~has).select(*columns, text_col, F.lit(0).alias("_mentions"))
     return same.unionByName(changed).select(*docs.columns, "_mentions")

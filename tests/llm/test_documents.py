@@ -172,6 +172,23 @@ def test_surrogates_keep_identity_format_and_gender(spark):
     assert out[3] == rows[2][1]
 
 
+def test_a_person_has_one_surrogate(spark):
+    # The people are made up for this test.
+    rows = [
+        (1, "Mr John Smith came. Then Mr Smith and Dr Smith spoke; Smith's hat, SMITH and John stayed, blacksmith Smithson too."),
+        (2, "Smith without a title at 10.0.0.1"), (3, "Prof. Mary Jones met Ms Jones and Mrs Mary Hill."),
+    ]
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    john, smith = out[1].text.split(" ")[1:3]
+    assert john.endswith("no") and smith.endswith("no") and john != smith
+    assert out[1].text == (
+        f"Mr {john} {smith} came. Then Mr {smith} and Dr {smith} spoke; {smith}'s hat, {smith.upper()} and {john} stayed, blacksmith Smithson too."
+    )
+    assert out[1]._mentions == 7 and out[2].text.startswith("Smith without") and out[2]._mentions == 1
+    mary, jones = out[3].text.split(" ")[1:3]
+    assert mary.endswith("na") and out[3].text.startswith(f"Prof. {mary} {jones} met Ms {jones} and Mrs {mary} ")
+
+
 def test_secrets_are_replaced_in_any_case(spark):
     # The secret is made up for this test.
     secret = "9c41e07b5d2fa8360be19d74c2f5a683"
