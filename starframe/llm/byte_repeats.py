@@ -108,7 +108,7 @@ def _passages_of(window: int):
         found = anchored(runs, window - run + 1, window)
         cores = zip(found.core.tolist(), found.core_stop.tolist(), found.side.tolist())
         keys = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b], side) for a, b, side in cores), np.uint64, len(found.first))
-        return keys, found.first, found.last - found.first + 1, found.first, found.last + window
+        return keys, found.first, found.last - found.first + 1, found.first, found.last + window, found.core
 
     return find
 
@@ -179,7 +179,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     counts as empty; a repeated row is another place.
     """
     rows = keyed(docs, id_col, text_col)
-    spans = repeated_windows(rows, _passages_of(window), F.col("copies") > 1, _match(window))
+    spans = repeated_windows(rows, _passages_of(window), F.col("copies") > 1, _match(window), window, bytes, bytes)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

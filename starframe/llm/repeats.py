@@ -7,12 +7,15 @@ all hold its core, half a window or more around the anchor. Equal windows have
 equal anchors at the same place, so all copies of a window lie in passages of
 equal core, and few other passages do. Passages that are equal as a whole are
 settled by counting; only a core with different passages needs their content,
-each of them once.
+each of them once. Where a core has very many different passages, they are cut
+into parts whose windows have a longer core in common, down to single windows,
+so that no matcher sees a large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +28,11 @@ from starframe.llm.common import stored, texts_of
 
 #: Windows looked at together, which bounds the memory that a very long text takes.
 SEGMENT = 1 << 20
+#: Different passages of one core that a matcher compares; more are cut into parts first.
+GROUP_PASSAGES = 500
+#: Parts into which the windows of a passage are cut at once.
+PARTS = 8
+PART_LIST = "array<struct<from:bigint,to:bigint>>"
 LAST_ID = (1 << 63) - 1
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,8 +101,9 @@ def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
 def passages(rows: DataFrame, passages_of: Callable) -> DataFrame:
     """Every passage of every text: a hash of its core, a digest of its content, its first window and its bytes.
 
-    ``passages_of(text)`` returns arrays ``core, first, count, start, stop``
-    (the last two in bytes), or None for a text shorter than a window.
+    ``passages_of(text)`` returns arrays ``core, first, count, start, stop,
+    place`` (start and stop in bytes, place the unit where the core starts),
+    or None for a text shorter than a window.
     """
     names = ["anchor", "digest", "_id", "_text", "first", "count", "start", "bytes"]
 
@@ -105,7 +114,7 @@ def passages(rows: DataFrame, passages_of: Callable) -> DataFrame:
             for n, text in enumerate(texts_of(batch.column("text"))):
                 if (own := passages_of(text)) is None:
                     continue
-                anchor, first, count, start, stop = own
+                anchor, first, count, start, stop, _ = own
                 digest = xxhash.xxh3_64_intdigest
                 digests = np.fromiter(
                     (digest(text[a:b]) for a, b in zip(start.tolist(), stop.tolist())), np.uint64, len(start)
@@ -118,14 +127,95 @@ def passages(rows: DataFrame, passages_of: Callable) -> DataFrame:
     return rows.select("_id", "_text", "text").mapInArrow(make, ", ".join(f"{n} long" for n in names))
 
 
-def repeated_windows(rows: DataFrame, passages_of: Callable, settled: Column, match: Callable) -> DataFrame:
+def _parts(passages_of: Callable, units: Callable, joined: Callable, window: int, step: int) -> Callable:
+    """Cuts passages so that all windows of a part start within ``step`` units, counted from the core."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
+        names = ["anchor", "digest", "_id", "owner", "owner_digest", "at", "count"]
+        for batch in batches:
+            out: list[tuple] = []
+            columns = [batch.column(c).to_pylist() for c in ("anchor", "digest", "first_id", "count", "passage")]
+            for owner, owner_digest, first_id, count, passage in zip(*columns):
+                # The windows alone decide where their core is, so it is found again in the passage.
+                place, content = int(passages_of(passage)[5][0]), units(passage)
+                for part in range((place - count + 1) // step, place // step + 1):
+                    first, last = max(0, place - (part + 1) * step + 1), min(count - 1, place - part * step)
+                    core = place - part * step
+                    key = digest(joined(content[core : core - step + 1 + window]), (owner + part) % (1 << 64))
+                    piece = joined(content[first : last + window])
+                    out.append((key, digest(piece), first_id, owner, owner_digest, first, last - first + 1, piece))
+            if out:
+                *numbers, pieces = zip(*out)
+                signed = [np.array(c, np.uint64).view(np.int64) for c in numbers[:2]]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, signed), *[pa.array(c, pa.int64()) for c in numbers[2:]], pa.array(pieces, pa.binary())],
+                    [*names, "passage"],
+                )
+
+    return cut
+
+
+def _matched(content: DataFrame, large: bool, settled: Column, match: Callable, parts: Callable, step: int) -> DataFrame:
+    """``(anchor, digest, from, to)``: the ranges of windows that other passages of the anchor hold.
+
+    ``content`` has each different passage of an anchor once, and their number
+    ``n``; ``large`` says whether any anchor has more than a matcher takes.
+    """
+    ranges = "anchor long, digest long, from long, to long"
+    small = content.filter(F.col("n") <= GROUP_PASSAGES) if large else content
+    found = small.drop("n").repartition("anchor").sortWithinPartitions("anchor", "first_id", "digest").mapInArrow(match, ranges)
+    if not large:
+        return found
+    step = -(-step // PARTS)
+    pieces = stored(
+        content.filter(F.col("n") > GROUP_PASSAGES).mapInArrow(
+            parts(step),
+            "anchor long, digest long, _id long, owner long, owner_digest long, at long, count long, passage binary",
+        )
+    )
+    kinds = stored(
+        pieces.groupBy("anchor", "digest").agg(
+            F.count(F.lit(1)).alias("copies"), F.min("_id").alias("first_id"), *[F.first(c).alias(c) for c in ("count", "passage")]
+        )
+    )
+    judged = kinds.select("anchor", "digest", "copies", "first_id").withColumn("parts", F.lit(None).cast(PART_LIST))
+    if step > 1:  # else every part is a single window, and counting has settled it
+        several = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+        deeper = _matched(
+            kinds.join(several, "anchor").drop("copies"), not several.filter(F.col("n") > GROUP_PASSAGES).isEmpty(),
+            settled, match, parts, step,
+        )
+        judged = judged.drop("parts").join(_listed(deeper), ["anchor", "digest"], "left")
+    judged = stored(judged.filter("copies > 1 or parts is not null"))
+    inside = (
+        pieces.drop("passage")
+        .join(judged, ["anchor", "digest"])
+        .select("owner", "owner_digest", "at", F.explode(F.when(settled, _whole()).otherwise(F.col("parts"))).alias("p"))
+        .select(F.col("owner").alias("anchor"), F.col("owner_digest").alias("digest"), F.col("at") + F.col("p.from"), F.col("at") + F.col("p.to"))
+    )
+    return found.union(inside)
+
+
+def _whole() -> Column:
+    return F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("count") - 1).alias("to")))
+
+
+def _listed(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("anchor", "digest").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
+
+
+def repeated_windows(
+    rows: DataFrame, passages_of: Callable, settled: Column, match: Callable, window: int, units: Callable, joined: Callable
+) -> DataFrame:
     """``(_id, _text, spans)``: for every text, the ranges ``first, last`` of its repeated windows.
 
     ``settled`` says whether a passage repeats as a whole, from its ``copies``,
     its own ``_id`` and the ``first_id`` that has it. ``match`` is a
     ``mapInArrow`` function over the different passages of each anchor, sorted
     by anchor and ``first_id``; it returns the ranges of windows that other
-    passages of the anchor hold.
+    passages of the anchor hold. ``units`` lists the units of a passage and
+    ``joined`` makes a passage of them.
     """
     everything = stored(passages(rows, passages_of))
     # Stored on its own, so that the join can split an anchor that very many passages have.
@@ -138,24 +228,19 @@ def repeated_windows(rows: DataFrame, passages_of: Callable, settled: Column, ma
             *[F.first(c).alias(c) for c in place],
         )
     )
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    content = rows.join(kinds.join(several, "anchor", "left_semi"), ["_id", "_text"]).select(
-        "anchor", "digest", "first_id", "count",
+    several = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    large = not several.filter(F.col("n") > GROUP_PASSAGES).isEmpty()
+    content = rows.join(kinds.join(several, "anchor"), ["_id", "_text"]).select(
+        "anchor", "digest", "first_id", "count", "n",
         F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("bytes").cast("int")).alias("passage"),
     )
-    matched = (
-        content.repartition("anchor")
-        .sortWithinPartitions("anchor", "first_id", "digest")
-        .mapInArrow(match, "anchor long, digest long, from long, to long")
-        .groupBy("anchor", "digest")
-        .agg(F.collect_list(F.struct("from", "to")).alias("parts"))
-    )
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("count") - 1).alias("to")))
+    parts = partial(_parts, passages_of, units, joined, window)
+    matched = _listed(_matched(stored(content) if large else content, large, settled, match, parts, (window + 1) // 2))
     judged = kinds.select("anchor", "digest", "copies", "first_id").join(matched, ["anchor", "digest"], "left")
     judged = stored(judged.filter("copies > 1 or parts is not null"))
     return (
         found.join(judged, ["anchor", "digest"])
-        .select("_id", "_text", "first", F.when(settled, whole).otherwise(F.col("parts")).alias("parts"))
+        .select("_id", "_text", "first", F.when(settled, _whole()).otherwise(F.col("parts")).alias("parts"))
         .select("_id", "_text", "first", F.explode("parts").alias("p"))
         .groupBy("_id", "_text")
         .agg(F.collect_set(F.struct((F.col("first") + F.col("p.from")).alias("first"), (F.col("first") + F.col("p.to")).alias("last"))).alias("spans"))

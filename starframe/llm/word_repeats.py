@@ -99,7 +99,7 @@ def _passages_of(window: int):
         raw = np.frombuffer(text, np.uint8)
         ink = np.concatenate([[False], (raw != 32) & ((raw < 9) | (raw > 13)), [False]])
         edges = np.flatnonzero(ink[1:] != ink[:-1])
-        return keys, first, last - first + 1, edges[::2][first], edges[1::2][last + window - 1]
+        return keys, first, last - first + 1, edges[::2][first], edges[1::2][last + window - 1], found.core
 
     return find
 
@@ -156,7 +156,7 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id never remove each other's words. A null text has no words.
     """
     rows = keyed(docs, id_col, text_col)
-    spans = repeated_windows(rows, _passages_of(window), F.col("_id") > F.col("first_id"), _match(window))
+    spans = repeated_windows(rows, _passages_of(window), F.col("_id") > F.col("first_id"), _match(window), window, bytes.split, b" ".join)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

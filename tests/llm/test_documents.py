@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starframe.llm import (
-    byte_repeats, fingerprint, language_model, matrices, mixing, packing, quality, simhash, surrogates, word_repeats,
+    byte_repeats, fingerprint, language_model, matrices, mixing, packing, quality, repeats, simhash, surrogates, word_repeats,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, kept string"
@@ -107,6 +107,35 @@ def test_repeated_bytes_equal_brute_force(unique, texts):
         assert bytes(r.kept) == bytes(c for i, c in enumerate(b) if i not in gone)
 
 
+@pytest.fixture
+def crowded(spark, texts, monkeypatch):
+    """Many texts, made up for the tests, that hold one passage with different words around it; matchers take small groups only."""
+
+    def limited(match):
+        def run(batches):
+            held = list(batches)
+            sizes = Counter(a for b in held for a in b.column("anchor").to_pylist())
+            assert max(sizes.values(), default=0) <= 4
+            yield from match(iter(held))
+
+        return run
+
+    for module in (byte_repeats, word_repeats):
+        monkeypatch.setattr(module, "_match", lambda window, own=module._match: limited(own(window)))
+    monkeypatch.setattr(repeats, "GROUP_PASSAGES", 4, raising=False)
+    near = [f"{prose(n, 30)} {prose(90 + n % 3, 9)} {prose(1, 70)} {prose(80 + n % 4, 15)} {prose(50 + n, 30)}" for n in range(30)]
+    found = [*texts, *near]
+    return found, spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+
+
+def test_words_of_a_very_common_passage_equal_brute_force(crowded):
+    test_repeated_words_equal_brute_force(crowded[1], crowded[0])
+
+
+def test_bytes_of_a_very_common_passage_equal_brute_force(crowded):
+    test_repeated_bytes_equal_brute_force(crowded[1], crowded[0])
+
+
 def test_suffixes_are_in_order():
     rng = np.random.default_rng(1)
     for size in (1, 2, 3, 4, 5, 7, 8, 9, 60):
