@@ -6,6 +6,8 @@ recursion, the remaining suffixes follow from one symbol and the order of
 their successors, and both are merged. Neighbours in that order that agree in
 a whole window are repeats. The work is distributed by anchor: each task
 sorts the passages of its own anchors, where all copies of a window meet.
+Passages of a very common anchor are cut into parts first, so that no task
+sorts a large group.
 """
 
 from __future__ import annotations
