@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import byte_repeats, fingerprint, language_model, matrices, mixing, packing, quality, simhash, surrogates, word_repeats
+from starframe.llm import (
+    byte_repeats, exact_dedup, fingerprint, language_model, lexical_search, matrices, mixing, packing, quality, simhash, surrogates,
+    word_repeats,
+)
 from starframe.llm.common import checkpointed
 
 #: Replace by a secret of your own; it decides which surrogate an entity gets.
@@ -85,3 +88,14 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(documents(spark, root), held_out)
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find where benchmarks leaked into the corpus."""
+    return lexical_search.rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of all equal texts, and the digest of its text."""
+    hashed = documents(spark, root).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return exact_dedup.equal_texts(hashed, keep=["text_sha256"])
