@@ -10,15 +10,19 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starframe import params
 from starframe.operators import distributions, events, evolution, geometry, histories, populations, profiles
 from starframe.operators import snapshots as snap
+from starframe.plans import intake
 from starframe.plans import refresh as rf
 from starframe.plans import store as st
 from starframe.sources import catalog as cat
+from starframe.sources import containers
 from starframe.sources import logs
 from starframe.sources.tables import Tables, read_table
 from starframe.streaming import incremental as stream
@@ -98,10 +102,22 @@ def snapshot_table_union(spark: SparkSession, root: str) -> DataFrame:
     return snap.union_counts(snap.table_union(frames))
 
 
+def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Headers, stars, binaries and triples of newly delivered containers, one row each with the name of its table."""
+    decoded = containers.decode_containers(Tables(spark, root).containers)
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in decoded.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def container_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Every step of the delivered containers, and why it is left out where it is."""
+    return containers.container_steps(Tables(spark, root).containers).select("sim", "source_path", "step", "ttot", "state")
+
+
 def enriched_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the enriched snapshot tables partitioned by run and time; count what was stored."""
-    out = st.scratch_root(spark, "enriched")
-    return snap.write_enriched_store(_view(spark, root), out)
+    store = st.ProductStore(spark, st.scratch_root(spark, "enriched"))
+    return intake.stored_rows(intake.take_in(store, _view(spark, root)))
 
 
 # --- profiles -----------------------------------------------------------------
@@ -139,7 +155,8 @@ def core_region_statistics(spark: SparkSession, root: str, predicate=None) -> Da
 
 def approx_lagrangian_radii(spark: SparkSession, root: str) -> DataFrame:
     """10%, 50% and 90% mass radii per snapshot from one aggregation and a small window."""
-    return profiles.mass_radii(_view(spark, root).positioned_stars)
+    v = _view(spark, root)
+    return profiles.every_snapshot(profiles.mass_radii(v.positioned_stars), v.headers, ("10%", "50%", "90%"))
 
 
 # --- populations ----------------------------------------------------------------

@@ -241,7 +241,8 @@ def lagrangian_profile(stars: DataFrame, core: Column | None = None) -> DataFram
 def every_snapshot(profile: DataFrame, headers: DataFrame, shells: tuple[str, ...] = (*params.SHELL_LABELS, params.CORE_SHELL)) -> DataFrame:
     """The profile with rows for snapshots without stars too: ``nshell`` 0 and nulls in every shell."""
     wanted = headers.select(*SNAP, "time_myr", F.explode(F.array(*[F.lit(s) for s in shells])).alias("shell"))
-    return wanted.join(profile.drop("time_myr"), [*SNAP, "shell"], "left").fillna(0, ["nshell"]).select(profile.columns)
+    counts = [c for c in profile.columns if c == "nshell"]
+    return wanted.join(profile.drop("time_myr"), [*SNAP, "shell"], "left").fillna(0, counts).select(profile.columns)
 
 
 #: Variances and the dispersions that are their roots.

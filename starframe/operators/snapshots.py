@@ -371,58 +371,6 @@ def time_grid_sampling(
     )
 
 
-STORE_TABLES = ("scalars", "singles", "binaries", "triples")
-
-
-def write_enriched_store(view: SnapshotView, root: str) -> DataFrame:
-    """Write the four enriched snapshot tables partitioned by run and time, and a file record.
-
-    Rows are rebalanced on ``(sim, ttot)`` before writing, so each snapshot
-    lands in few files while adaptive execution splits an oversized snapshot
-    over several tasks. Returns, per snapshot in use and table, the number of
-    rows stored (0 where the winning step has none).
-    """
-    tables = {
-        "scalars": view.headers,
-        "singles": view.enriched_stars_with_n0,
-        "binaries": view.enriched_binaries,
-        "triples": view.triples,
-    }
-    for name, df in tables.items():
-        (
-            df.hint("rebalance", "sim", "ttot")
-            .write.mode("errorifexists")
-            .partitionBy("sim", "ttot")
-            .parquet(f"{root.rstrip('/')}/{name}")
-        )
-    view.catalog.select("sim", "path", "mtime").write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_files")
-    return store_counts(view.headers.sparkSession, root, view.headers)
-
-
-def read_enriched_store(spark, root: str, table: str, sim: str | None = None, columns=None) -> DataFrame:
-    """Read a stored enriched table back, optionally one run and chosen columns."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{table}").withColumn("ttot", F.col("ttot").cast("double"))
-    if sim is not None:
-        df = df.filter(F.col("sim") == F.lit(sim))
-    if columns is not None:
-        df = df.select(*[c for c in ["sim", "ttot", *columns] if c in df.columns])
-    return df
-
-
-def store_counts(spark, root: str, headers: DataFrame) -> DataFrame:
-    """Stored rows per snapshot and table, read back from the store."""
-    counts = None
-    for name in STORE_TABLES:
-        c = read_enriched_store(spark, root, name).groupBy(*SNAP).agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
-            "table_name", F.lit(name)
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    grid = headers.select(*SNAP).withColumn("table_name", F.explode(F.array(*[F.lit(n) for n in STORE_TABLES])))
-    return grid.join(counts, [*SNAP, "table_name"], "left").select(
-        *SNAP, "table_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
-    )
-
-
 def header_unit_scales(scalars: DataFrame) -> DataFrame:
     """Unit scales of each snapshot file from its first header row (lowest step).
 

@@ -5,8 +5,9 @@ product last processed. With every product the store keeps which copy of each
 snapshot it covers, also of snapshots that gave no rows. Replaced are the
 snapshots whose copy in use lies in a rewritten file, is another one than
 before, or is gone, so a refreshed product always equals a rebuild over the
-current files. A product version is written before its coverage and both
-before the manifest; an unchanged rerun reads no snapshot rows at all.
+current files. Only the rows of replaced snapshots are written. They come
+first, then the tables derived from the product, its coverage and last the
+manifest; an unchanged rerun reads no snapshot rows at all.
 """
 
 from __future__ import annotations
@@ -312,16 +313,25 @@ def refresh(
         if p.name in due:
             times, covered = due[p.name]
             fresh = p.compute(shared, times)
-            if covered is not None:
-                fresh = rows.join(times, SNAP, "left_anti").unionByName(fresh, allowMissingColumns=True)
-            rows = store.replace(p.name, fresh.orderBy(*p.order) if p.order else fresh)
-            store.replace(coverage_of(p.name), view.headers.select(*COPY))
+            fresh = fresh.orderBy(*p.order) if p.order else fresh
+            if covered is None:
+                store.replace(p.name, fresh)
+            else:
+                store.upsert(p.name, fresh, times, p.order)
+            rows = store.read(p.name)
         elif p.replace_by == "source":
             rows = _replace_by_source(store, p, view, stale[p.name], rows)
         derived = {}
         for name, derive in p.derived.items():
             kept = None if p.name in due else store.read(f"{p.name}/{name}")
             derived[name] = store.replace(f"{p.name}/{name}", derive(rows, view)) if kept is None else kept
+        if p.name in due:
+            # Last, so that a refresh that dies before this finds the same snapshots due again.
+            copies = shared.headers.join(times, SNAP, "left_semi").select(*COPY)
+            if covered is None:
+                store.replace(coverage_of(p.name), copies)
+            else:
+                store.upsert(coverage_of(p.name), copies, times)
         if p.finish is not None:
             rows = p.finish(rows, view)
         results[p.name] = RefreshResult(p.name, rows, stale[p.name].count(), derived)

@@ -30,7 +30,8 @@ def snapshot_catalog(
 
     A file is kept when it was last modified at least ``wait_hours`` before the
     listing, when its immediate parent directory name does not contain 'bad'
-    (any case) and when its name time lies on the ``sample_every`` grid.
+    (any case) and when its name time lies on the ``sample_every`` grid. A
+    file that was delivered as a whole has no listing time and is settled.
     ``file_ordinal`` numbers the kept files of each run by time, then path.
     """
     settle = F.unix_micros("listed_at") - F.unix_micros("mtime")
@@ -39,7 +40,7 @@ def snapshot_catalog(
         files.select("sim", "path", "mtime", "listed_at")
         .withColumn("file_time", file_time_from_path())
         .filter(F.col("file_time").isNotNull())
-        .filter(settle >= F.lit(int(round(wait_hours * 3600 * 1_000_000))))
+        .filter(F.col("listed_at").isNull() | (settle >= F.lit(int(round(wait_hours * 3600 * 1_000_000)))))
         .filter(on_grid("file_time", sample_every))
     )
     if exclude_bad:

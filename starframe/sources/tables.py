@@ -59,6 +59,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("a0_au", D), ("ecc0", D), ("a1_au", D), ("ecc1", D),
         ("cm_x1", D), ("cm_x2", D), ("cm_x3", D),
     ),
+    "snap_containers": _schema(
+        ("sim", S), ("source_path", S), ("step_group", S), ("dataset", S), ("values", T.ArrayType(D))
+    ),
     "log_lines": _schema(("sim", S), ("path", S), ("line_no", L), ("line", S)),
     "scan_manifest": _schema(
         ("product", S), ("sim", S), ("path", S), ("mtime", TS), ("options", S), ("processed_at", TS)
@@ -99,6 +102,7 @@ class Tables:
         "singles": "snap_singles",
         "binaries": "snap_binaries",
         "triples": "snap_triples",
+        "containers": "snap_containers",
         "logs": "log_lines",
         "manifest": "scan_manifest",
         "gw": "gw_catalog",

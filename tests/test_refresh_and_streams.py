@@ -47,8 +47,8 @@ def test_refresh_replaces_rows_of_rewritten_files_even_when_now_empty(spark, roo
     # Made-up stale state: a stored hit that the current files do not contain, from a file whose mtime changed.
     any_file = view.headers.select("sim", "ttot", "source_path").orderBy("sim", "ttot").first()
     bogus = spark.createDataFrame(
-        [(any_file.sim, any_file.ttot, 0.0, "gw_source", -1, -2, 14, 14, any_file.source_path)],
-        "sim string, ttot double, time_myr double, category string, lo_name long, hi_name long, kw1 int, kw2 int, source_path string",
+        [(any_file.sim, any_file.ttot, 0.0, 0, "gw_source", -1, -2, 14, 14, any_file.source_path)],
+        "sim string, ttot double, time_myr double, row_index long, category string, lo_name long, hi_name long, kw1 int, kw2 int, source_path string",
     )
     store.replace(rf.CENSUS, store.read(rf.CENSUS).unionByName(bogus))
     m = store.manifest()
@@ -203,19 +203,38 @@ def test_refresh_triggered_by_the_file_listing_stream(spark, root):
     assert same_rows(out[rf.ORBIT].rows.select(*want.columns), want)
 
 
-def test_enriched_store_reads_back_one_run_and_chosen_columns(spark, root):
-    from starframe.operators import snapshots as snap
+def test_refresh_that_dies_before_its_derived_tables_is_repeated(spark, monkeypatch):
+    tables = Tables(spark, data_root("sf0.001"))
+    store = st.ProductStore(spark, st.scratch_root(spark, "t-crash"))
+    rf.refresh(spark, tables, store, [rf.CENSUS])
+    gone = store.read(rf.CENSUS).first().source_path
+    fewer = tables.with_frames(files=tables.files.filter(F.col("path") != gone))
+
+    def dies(*args):
+        raise RuntimeError("no space left")
+
+    with monkeypatch.context() as broken:
+        broken.setitem(rf.BUILT_IN[rf.CENSUS].derived, "lifetimes", dies)
+        with pytest.raises(RuntimeError):
+            rf.refresh(spark, fewer, store, [rf.CENSUS])
+    again = st.ProductStore(spark, store.root)
+    got = rf.refresh(spark, fewer, again, [rf.CENSUS])[rf.CENSUS].derived
+    want = rf.refresh(spark, fewer, st.ProductStore(spark, st.scratch_root(spark, "t-whole")), [rf.CENSUS])[rf.CENSUS].derived
+    for name in ("lifetimes", "census"):
+        assert same_rows(got[name], want[name].select(got[name].columns)), name
 
-    view = SnapshotView(Tables(spark, root))
-    out = st.scratch_root(spark, "t-store")
-    counts = snap.write_enriched_store(view, out)
-    assert counts.filter("table_name = 'singles'").agg(F.sum("n_rows")).first()[0] == view.stars.count()
-    back = snap.read_enriched_store(spark, out, "singles", sim="n1k_sb20_r00", columns=["name", "r_pc", "stellar_type"])
-    want = view.enriched_stars_with_n0.filter(F.col("sim") == "n1k_sb20_r00").select("sim", "ttot", "name", "r_pc", "stellar_type")
-    assert back.columns == ["sim", "ttot", "name", "r_pc", "stellar_type"]
-    assert same_rows(back, want)
-    empty = snap.read_enriched_store(spark, out, "triples", sim="no_such_run")
-    assert empty.count() == 0
+
+def test_refresh_of_one_file_writes_only_its_snapshots(spark, root):
+    tables = Tables(spark, root)
+    store = st.ProductStore(spark, st.scratch_root(spark, "t-delta"))
+    rf.refresh(spark, tables, store, [rf.PROFILE])
+    path = store.read(rf.PROFILE).first().source_path
+    later = F.when(F.col("path") == path, F.col("mtime") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col("mtime"))
+    rf.refresh(spark, tables.with_frames(files=tables.files.withColumn("mtime", later)), store, [rf.PROFILE])
+    part = store._parts(rf.PROFILE)[-1]
+    assert part.delta and [r[0] for r in store._rows(part).select("source_path").distinct().collect()] == [path]
+    want = jobs.current_mass_lagrangian_profile(spark, root)
+    assert same_rows(store.read(rf.PROFILE).select("sim", "ttot", "shell", "nshell"), want.select("sim", "ttot", "shell", "nshell"))
 
 
 def test_forced_and_changed_option_refreshes_reprocess_every_file(spark, root):
