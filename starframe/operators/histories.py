@@ -56,9 +56,14 @@ def particle_histories(
     names: DataFrame | None = None,
     with_source: bool = False,
     with_geometry: bool = False,
+    every_name: bool = False,
 ) -> DataFrame:
     """History rows of every tracked star (all stars with a star row, or ``names``).
 
+    With ``every_name`` members that have no star row at any time keep their
+    rows too, and ``has_star`` says which rows come from one; the rows of a
+    snapshot then depend on nothing outside it.
+
     ``stars`` and ``binaries`` are rows of the winning file and step of each
     snapshot (with ``time_myr``). ``names`` is an optional ``(sim, name)``
     list. A binary row naming the star as member 1 beats one naming it as
@@ -100,7 +105,7 @@ def particle_histories(
         F.min_by("b", "b_order").alias("b"),
         F.max(F.col("is_star").cast("int")).alias("has_star"),
     )
-    if names is None:
+    if names is None and not every_name:
         tracked = F.max("has_star").over(Window.partitionBy(*STAR))
         per_time = per_time.withColumn("_tracked", tracked).filter(F.col("_tracked") == 1).drop("_tracked")
     binary = F.col("b").isNotNull()
@@ -121,6 +126,7 @@ def particle_histories(
         F.col("b.partner_mass").alias("partner_mass"),
         *([src(c).alias(c) for c in _SOURCE] if with_source else []),
         *([F.col("s").alias("_s"), F.col("b").alias("_b")] if with_geometry else []),
+        *(["has_star"] if every_name else []),
     )
     return out
 
@@ -364,50 +370,9 @@ def escaper_census(headers: DataFrame, stars: DataFrame, binaries: DataFrame) ->
     )
 
 
-def merge_histories(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Union of stored and fresh history rows; per (sim, name, ttot) the newest source wins."""
-    rank = F.struct(F.col("file_time"), F.col("source_path"), (-F.col("step")).alias("_neg_step"))
-    both = stored.unionByName(fresh, allowMissingColumns=True)
-    cols = [c for c in both.columns if c not in KEY]
-    return both.groupBy(*KEY).agg(F.max_by(F.struct(*cols), rank).alias("r")).select(*KEY, "r.*")
-
-
-def high_water_marks(stored: DataFrame) -> DataFrame:
-    """Per stored star, its largest stored time."""
-    return stored.groupBy(*STAR).agg(F.max("ttot").alias("mark"))
-
-
-def incremental_histories(stored: DataFrame, stars: DataFrame, binaries: DataFrame) -> DataFrame:
-    """Extend stored histories with rows newer than each star's high-water mark.
-
-    ``stored`` holds history rows with their source (``source_path``,
-    ``file_time``, ``step``); ``stars`` and ``binaries`` are the winning rows
-    of the kept files. Per run only rows after the smallest stored mark are
-    read; each stored star gains the rows after its own mark, and a star not
-    stored yet (mark -1) gets its whole history, including binary rows from
-    before it first appeared as a star. The newest source wins a time
-    present twice.
-    """
-    marks = high_water_marks(stored)
-    floor = marks.groupBy("sim").agg(F.min("mark").alias("_floor"))
-
-    def newer_than_floor(df: DataFrame, newer: bool) -> DataFrame:
-        f = F.coalesce(F.col("_floor"), F.lit(-1.0))
-        cond = F.col("ttot") > f if newer else F.col("ttot") <= f
-        return df.join(floor, "sim", "left").filter(cond).drop("_floor")
-
-    slice_stars = newer_than_floor(stars, True)
-    slice_bins = newer_than_floor(binaries, True)
-    new_names = slice_stars.select(*STAR).distinct().join(marks, STAR, "left_anti")
-    tracked = marks.select(*STAR).unionByName(new_names)
-    recent = particle_histories(slice_stars, slice_bins, names=tracked, with_source=True)
-    earlier = particle_histories(
-        stars.filter(F.lit(False)), newer_than_floor(binaries, False), names=new_names, with_source=True
-    )
-    fresh = recent.unionByName(earlier).join(marks, STAR, "left").filter(
-        F.col("ttot") > F.coalesce(F.col("mark"), F.lit(-1.0))
-    ).drop("mark")
-    return merge_histories(stored, fresh)
+def last_times(rows: DataFrame) -> DataFrame:
+    """Each tracked star's largest time in history rows of every name, its ``mark``."""
+    return rows.groupBy(*STAR).agg(F.max("ttot").alias("mark"), F.max("has_star").alias("_star")).filter("_star = 1").drop("_star")
 
 
 def stars_with_ids(names: Sequence[tuple[str, int]], spark) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starframe.operators.snapshots import SnapshotView
-from starframe.plans.refresh import COPY, SNAP, restrict, times_to_replace
+from starframe.plans.refresh import COPY, SNAP, only_files_of, times_to_replace
 from starframe.plans.store import ProductStore
 from starframe.sources.containers import decode_containers
 from starframe.sources.tables import SCHEMAS, Tables
@@ -67,7 +67,7 @@ def take_in(store: ProductStore, view: SnapshotView) -> DataFrame:
     if times is None:
         return stored
     times = times.persist()
-    changed, written = restrict(view, times), {}
+    changed, written = only_files_of(view, times), {}
     for table, (name, names) in TABLES.items():
         # How many copies of a snapshot the archive holds may change while the snapshot stays.
         rows = getattr(changed, name).drop("n_copies").hint("rebalance", *SNAP).sortWithinPartitions(*SNAP, *names)

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.operators import geometry, populations, profiles
+from starframe.operators import geometry, histories, populations, profiles
 from starframe.operators.snapshots import SnapshotView
 from starframe.plans.store import ProductStore
 from starframe.sources.tables import Tables
@@ -34,6 +34,10 @@ PROFILE = "current_mass_profile"
 ORBIT = "galactic_orbit"
 CENSUS = "compact_binary_census"
 BTYPE = "b_type_binaries"
+HISTORIES = "particle_histories"
+
+#: Files that a refresh names in the filter of its scans; with more of them due it reads the tables and joins.
+NAMED_FILES = 1000
 
 
 def changed_files(
@@ -151,6 +155,16 @@ def restrict(view: SnapshotView, times: DataFrame) -> SnapshotView:
     return sub
 
 
+def only_files_of(view: SnapshotView, times: DataFrame) -> SnapshotView:
+    """``restrict(view, times)`` whose scans skip the files that hold none of ``times``."""
+    sub = restrict(view, times)
+    files = [r[0] for r in sub.headers.select("source_path").distinct().limit(NAMED_FILES + 1).collect()]
+    if len(files) <= NAMED_FILES:
+        named = {table: view.tables.get(table).filter(F.col("source_path").isin(files)) for table in ROWS}
+        sub.tables = view.tables.with_frames(**named)
+    return sub
+
+
 def profile_rows(view: SnapshotView, times: DataFrame) -> DataFrame:
     sub = restrict(view, times)
     prof = profiles.every_snapshot(profiles.lagrangian_profile(sub.enriched_stars), sub.headers)
@@ -210,6 +224,26 @@ def refresh_lifetimes(spark: SparkSession, tables: Tables, store: ProductStore)
     return lifetimes.join(pairs, ["sim", "category"])
 
 
+def history_rows(view: SnapshotView, times: DataFrame) -> DataFrame:
+    sub = restrict(view, times)
+    return histories.particle_histories(sub.stars, sub.binaries, with_source=True, every_name=True)
+
+
+def marks_of_histories(rows: DataFrame, view: SnapshotView) -> DataFrame:
+    return histories.last_times(rows)
+
+
+def refresh_histories(spark: SparkSession, tables: Tables, store: ProductStore) -> DataFrame:
+    """Stored histories of every star after a refresh that reads only files with rows not stored yet.
+
+    The stored marks say which stars are tracked and up to what time. A star
+    that first appears now also gets the rows it had as a mere member.
+    """
+    view = SnapshotView(tables, grid_step=None)
+    done = refresh(spark, tables, store, [HISTORIES], view=view)[HISTORIES]
+    return done.rows.join(done.derived["marks"], ["sim", "name"], "left_semi").drop("has_star")
+
+
 def btype_rows(view: SnapshotView, times: DataFrame) -> DataFrame:
     """B-type rows without the primordial flag (attached when read, since it depends on the first file)."""
     sub = restrict(view, times)
@@ -249,6 +283,9 @@ BUILT_IN = {
         CENSUS, hit_rows, tables=("binaries", "scalars"), derived={"lifetimes": lifetimes_of_hits, "census": census_of_hits}
     ),
     BTYPE: SnapshotProduct(BTYPE, btype_rows, finish=btype_finish, tables=("binaries", "scalars")),
+    HISTORIES: SnapshotProduct(
+        HISTORIES, history_rows, tables=("singles", "binaries", "scalars"), derived={"marks": marks_of_histories}, order=("sim", "name", "ttot")
+    ),
 }
 
 
@@ -300,7 +337,7 @@ def refresh(
 
     shared = None
     if due:
-        shared = restrict(view, reduce(DataFrame.unionByName, [t for t, _ in due.values()]).distinct())
+        shared = only_files_of(view, reduce(DataFrame.unionByName, [t for t, _ in due.values()]).distinct())
         shared.__dict__["headers"] = shared.headers.persist()
         held.append(shared.headers)
         for table, name in ROWS.items():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starframe import jobs
-from starframe.operators import histories, populations, profiles
+from starframe.operators import histories, populations
 from starframe.operators.snapshots import SnapshotView
 from starframe.plans import refresh as rf
 from starframe.plans import store as st
@@ -117,13 +117,23 @@ def test_duplicate_product_names_are_rejected(spark, root):
         rf.refresh(spark, Tables(spark, root), store, [rf.PROFILE, rf.PROFILE])
 
 
-def test_incremental_histories_equal_rebuild(spark, root):
-    view = SnapshotView(Tables(spark, root), grid_step=None)
-    full = histories.particle_histories(view.stars, view.binaries, with_source=True)
-    stored = full.filter(F.col("ttot") <= 60.0)
-    out = histories.incremental_histories(stored, view.stars, view.binaries)
-    cols = ["sim", "name", "ttot", "state", "companion_name", "mass"]
-    assert same_rows(out.select(*cols), full.select(*cols))
+def test_histories_follow_new_and_rewritten_files(spark, monkeypatch):
+    tables = Tables(spark, data_root("sf0.001"))
+    view = SnapshotView(tables, grid_step=None)
+    last = view.headers.orderBy(F.desc("file_time")).first().source_path
+    older = tables.with_frames(files=tables.files.filter(F.col("path") != last))
+    store = st.ProductStore(spark, st.scratch_root(spark, "t-histories"))
+    rf.refresh_histories(spark, older, store)
+    read = []
+    rows = histories.particle_histories
+    monkeypatch.setattr(histories, "particle_histories", lambda stars, *a, **k: read.append(stars) or rows(stars, *a, **k))
+    got = rf.refresh_histories(spark, tables, store)
+    monkeypatch.undo()
+    assert f"= {last})" in read[0]._jdf.queryExecution().optimizedPlan().toString()
+    want = histories.particle_histories(view.stars, view.binaries, with_source=True)
+    assert same_rows(got.select(want.columns), want)
+    marks = want.groupBy("sim", "name").agg(F.max("ttot").alias("mark"))
+    assert same_rows(store.read(f"{rf.HISTORIES}/marks"), marks)
 
 
 def _split_table(spark, root, table, parts, key):
