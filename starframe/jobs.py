@@ -355,19 +355,16 @@ def merger_progenitors(spark: SparkSession, root: str) -> DataFrame:
 # --- geometry -----------------------------------------------------------------------
 
 
-def _candidates(spark, root) -> DataFrame:
-    v = _view(spark, root)
-    return geometry.triple_candidates(v.stars, v.binaries)
-
-
 def hierarchical_triples(spark: SparkSession, root: str) -> DataFrame:
     """Stars bound to a binary within a thousand semi-major axes of it."""
-    return geometry.hierarchical_triples(_candidates(spark, root))
+    v = _view(spark, root)
+    return geometry.hierarchical_triples(v.stars, v.binaries).drop("row_index")
 
 
 def higher_order_multiples(spark: SparkSession, root: str) -> DataFrame:
     """Binaries with more than one third-body candidate."""
-    return geometry.higher_order_multiples(_candidates(spark, root))
+    v = _view(spark, root)
+    return geometry.higher_order_multiples(v.stars, v.binaries)
 
 
 def binary_member_orbits(spark: SparkSession, root: str) -> DataFrame:

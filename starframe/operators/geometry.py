@@ -1,17 +1,21 @@
 """Geometry: third bodies around binaries, binary orbits and galactic frames.
 
-The neighbour search around binaries is a spatial range join whose radius
-varies by binary over many decades, which Spark would otherwise plan as a
-nested-loop join. Each binary picks a grid level whose cell edge (a power of
-four, in pc) is at least twice its search radius, so its sphere touches at
-most eight cells; stars are keyed at every level in use in their snapshot.
-The equi-join on ``(sim, ttot, level, cell)`` is then followed by the exact
-distance and energy tests. All orbit formulas are native column arithmetic.
+A star within ``d`` of a binary is bound to it only if it moves slower than
+``sqrt(2 G m / d)`` relative to it. The search for bound stars therefore cuts
+the sphere around each binary into shells, and looks in each shell only among
+stars of nearly the binary's velocity: an equi-join on cells of a grid over
+positions and velocities, whose edges follow the shell. Far from a wide
+binary few stars pass, so the pairs tested grow with the bound ones.
+
+All stars within the sphere are merely counted: cells wholly inside add their
+number of stars, those wholly outside none, and only cells that the surface
+cuts are divided further. All orbit formulas are native column arithmetic.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,10 @@ BINARY_ROW = ["sim", "ttot", "cm_name", "name1", "name2"]
 GRID_BASE = 4.0
 
 
+# How often a cell on the surface of a search sphere is divided before its stars are looked at.
+DIVISIONS = 4
+
+
 def _level_for_radius(radius: Column) -> Column:
     """Smallest level whose cell edge is at least twice the radius."""
     return F.ceil(F.log(GRID_BASE, 2.0 * radius)).cast("int")
@@ -35,88 +43,134 @@ def _edge(level: Column) -> Column:
     return F.pow(F.lit(GRID_BASE), level.cast("double"))
 
 
-def triple_candidates(stars: DataFrame, binaries: DataFrame, search_factor: float = 1000.0) -> DataFrame:
-    """Every (binary row, star) pair of a snapshot within ``search_factor`` semi-major axes.
+def _around(centre: str | Column, radius: Column, edge: Column) -> Column:
+    """The cells of one axis that ``centre`` +- ``radius`` touches."""
+    centre = F.col(centre) if isinstance(centre, str) else centre
+    return F.sequence(F.floor((centre - radius) / edge), F.floor((centre + radius) / edge))
 
-    Stars named as a member are excluded. Returns the binary's identity and
-    orbit, the star's name, mass and type, the distance and the binding
-    energy of the star relative to the pair (null at distance zero).
-    """
-    a = nan_to_null("a_au")
-    bins = binaries.filter(finite("a_au") & (F.col("a_au") > 0)).select(
-        *BINARY_ROW,
-        "row_index",
-        "kw1",
-        "kw2",
-        "a_au",
-        "ecc",
-        (F.col("m1") + F.col("m2")).alias("bin_mass"),
+
+def _wanted_binaries(binaries: DataFrame, search_factor: float) -> DataFrame:
+    """Binary rows with a finite orbit, the radius to search and the grid level that suits it."""
+    return binaries.filter(finite("a_au") & (F.col("a_au") > 0)).select(
+        *BINARY_ROW, "row_index", "kw1", "kw2", "a_au", "ecc", (F.col("m1") + F.col("m2")).alias("bin_mass"),
         "cm_x1", "cm_x2", "cm_x3", "cm_v1", "cm_v2", "cm_v3",
-        (F.lit(search_factor) * a / F.lit(params.AU_PER_PC)).alias("radius_pc"),
+        (F.lit(search_factor) * F.col("a_au") / F.lit(params.AU_PER_PC)).alias("radius_pc"),
     ).withColumn("level", _level_for_radius(F.col("radius_pc")))
-    edge = _edge(F.col("level"))
 
-    def cells(k: int) -> Column:
-        lo = F.floor((F.col(f"cm_x{k}") - F.col("radius_pc")) / edge)
-        hi = F.floor((F.col(f"cm_x{k}") + F.col("radius_pc")) / edge)
-        return F.sequence(lo, hi)
 
-    bin_cells = (
-        bins.withColumn("c1", F.explode(cells(1)))
-        .withColumn("c2", F.explode(cells(2)))
-        .withColumn("c3", F.explode(cells(3)))
+def _distance() -> Column:
+    dx = [F.col(f"x{k}") - F.col(f"cm_x{k}") for k in (1, 2, 3)]
+    return F.sqrt(dot3(dx, dx))
+
+
+def _velocity_limits(stars: DataFrame, bins: DataFrame) -> DataFrame:
+    """Per snapshot: ``_reach``, 2 G times the greatest mass of a binary and a star, and ``_free``.
+
+    Up to level ``_free`` a bound star may have nearly any velocity found in
+    the snapshot, so velocities are of no use there.
+    """
+    speed = lambda v: F.max(F.greatest(*[F.abs(nan_to_null(f"{v}{k}")) for k in (1, 2, 3)]))
+    largest = stars.groupBy(*SNAP).agg(F.max(nan_to_null("mass")).alias("_m3"), speed("v").alias("_v3")).join(
+        bins.groupBy(*SNAP).agg(F.max(nan_to_null("bin_mass")).alias("_mb"), speed("cm_v").alias("_vb")), SNAP
     )
-    levels = bins.select(*SNAP, "level").distinct()
-    s = stars.select(
-        *SNAP,
-        F.col("name").alias("third_name"),
-        F.col("kw").alias("third_kw"),
-        F.col("mass").alias("third_mass"),
+    reach = F.lit(2.0 * params.G_PC_KMS2_MSUN * (1 + 1e-9)) * (F.col("_m3") + F.col("_mb"))
+    fastest = F.greatest("_v3", "_vb")
+    free = F.floor(F.log(GRID_BASE, 32.0 * reach / (fastest * fastest))).cast("int") + 1
+    return largest.select(*SNAP, reach.alias("_reach"), F.coalesce(F.when((reach > 0) & (fastest > 0), free), F.lit(1000)).alias("_free"))
+
+
+def hierarchical_triples(stars: DataFrame, binaries: DataFrame, search_factor: float = 1000.0) -> DataFrame:
+    """Every (binary row, star) pair of a snapshot that is bound and within ``search_factor`` semi-major axes.
+
+    Bound are pairs of negative energy or at distance zero. Stars named as a
+    member are excluded. Returns the binary's identity and orbit, the star's
+    name, mass and type, the distance and the energy (null at distance zero).
+    """
+    bins = _wanted_binaries(binaries, search_factor)
+    limits = _velocity_limits(stars, bins)
+    level, free = F.col("level"), F.col("_free")
+    shells = bins.join(limits, SNAP).withColumn("level", F.explode(F.sequence(F.least(level, free), level)))
+    # The shell of a level reaches to half its edge, and begins where that of the level below ends.
+    outer, inner = _edge(level) / 2.0, _edge(level - 1) / 2.0
+    slow = F.sqrt(F.col("_reach") / inner)
+    shells = shells.withColumns({"_inner": F.when(level > free, inner).otherwise(-1.0), "_outer": outer})
+    for k in (1, 2, 3):
+        shells = shells.withColumn(f"c{k}", F.explode(_around(f"cm_x{k}", F.least(outer, F.col("radius_pc")), _edge(level))))
+    for k in (1, 2, 3):
+        near = F.when(level > free, _around(f"cm_v{k}", slow, 2.0 * slow)).otherwise(F.array(F.lit(0).cast("long")))
+        shells = shells.withColumn(f"w{k}", F.explode(near))
+
+    third = stars.select(
+        *SNAP, F.col("name").alias("third_name"), F.col("kw").alias("third_kw"), F.col("mass").alias("third_mass"),
         "x1", "x2", "x3", "v1", "v2", "v3",
-    ).join(levels, SNAP, "inner")
-    s_edge = _edge(F.col("level"))
-    s = s.withColumns({f"c{k}": F.floor(F.col(f"x{k}") / s_edge) for k in (1, 2, 3)})
-    pairs = bin_cells.join(s, [*SNAP, "level", "c1", "c2", "c3"], "inner").filter(
+    ).join(shells.select(*SNAP, "level", "_free", "_reach").distinct(), SNAP)
+    third = third.withColumns(
+        {f"c{k}": F.floor(F.col(f"x{k}") / _edge(level)) for k in (1, 2, 3)}
+        | {f"w{k}": F.when(level > free, F.floor(F.col(f"v{k}") / (2.0 * slow))).otherwise(F.lit(0).cast("long")) for k in (1, 2, 3)}
+    ).drop("_free", "_reach")
+    cell = ["level", "c1", "c2", "c3", "w1", "w2", "w3"]
+    pairs = shells.join(third, [*SNAP, *cell]).withColumn("distance_pc", _distance()).filter(
         (F.col("third_name") != F.col("name1")) & (F.col("third_name") != F.col("name2"))
+        & (F.col("distance_pc") <= F.col("radius_pc")) & (F.col("distance_pc") > F.col("_inner")) & (F.col("distance_pc") <= F.col("_outer"))
     )
-    dx = [F.col(f"x{k}") - F.col(f"cm_x{k}") for k in (1, 2, 3)]
     dv = [F.col(f"v{k}") - F.col(f"cm_v{k}") for k in (1, 2, 3)]
-    pairs = pairs.withColumns(
-        {"distance_pc": F.sqrt(dot3(dx, dx)), "_v2": dot3(dv, dv)}
-    ).filter(F.col("distance_pc") <= F.col("radius_pc"))
     m_b, m_3 = F.col("bin_mass"), F.col("third_mass")
     mu = safe_div(m_b * m_3, m_b + m_3)
-    energy = 0.5 * mu * F.col("_v2") - safe_div(F.lit(params.G_PC_KMS2_MSUN) * m_b * m_3, F.col("distance_pc"))
-    return pairs.select(
-        *BINARY_ROW,
-        "row_index",
-        "third_name",
-        "distance_pc",
-        F.when(F.col("distance_pc") > 0, nan_to_null(energy)).alias("energy"),
-        "bin_mass",
-        "third_mass",
-        "a_au",
-        "ecc",
-        "kw1",
-        "kw2",
-        "third_kw",
+    energy = 0.5 * mu * dot3(dv, dv) - safe_div(F.lit(params.G_PC_KMS2_MSUN) * m_b * m_3, F.col("distance_pc"))
+    found = pairs.withColumn("energy", F.when(F.col("distance_pc") > 0, nan_to_null(energy)))
+    return found.filter((F.col("distance_pc") == 0) | (F.col("energy") < 0)).select(
+        *BINARY_ROW, "row_index", "third_name", "distance_pc", "energy", "bin_mass", "third_mass", "a_au", "ecc", "kw1", "kw2", "third_kw"
     )
 
 
-def hierarchical_triples(candidates: DataFrame) -> DataFrame:
-    """Candidates bound to their binary (negative energy, or at distance zero)."""
-    bound = (F.col("distance_pc") == 0) | (F.col("energy") < 0)
-    return candidates.filter(bound).drop("row_index")
-
-
-def higher_order_multiples(candidates: DataFrame) -> DataFrame:
-    """Binary rows with more than one candidate, with candidate and bound counts."""
-    bound = (F.col("distance_pc") == 0) | (F.col("energy") < 0)
-    return (
-        candidates.groupBy(*BINARY_ROW, "row_index")
-        .agg(F.count(F.lit(1)).alias("n_candidates"), F.count_if(bound).alias("n_bound"))
-        .filter(F.col("n_candidates") > 1)
-        .drop("row_index")
+def _stars_within(stars: DataFrame, bins: DataFrame) -> DataFrame:
+    """Per binary row, the number of stars within its radius (no row where there are none)."""
+    row, cell = [*BINARY_ROW, "row_index"], ["c1", "c2", "c3"]
+    levels = bins.select(*SNAP, F.explode(F.sequence(F.col("level") - DIVISIONS, F.col("level"))).alias("level")).distinct()
+    placed = stars.select(*SNAP, "x1", "x2", "x3").join(levels, SNAP)
+    placed = placed.withColumns({f"c{k}": F.floor(F.col(f"x{k}") / _edge(F.col("level"))) for k in (1, 2, 3)})
+    counted = placed.groupBy(*SNAP, "level", *cell).agg(F.count(F.lit(1)).alias("_n"))
+    divided = counted.select(
+        *SNAP, (F.col("level") + 1).alias("level"), *[F.floor(F.col(c) / GRID_BASE).alias(c) for c in cell],
+        *[F.col(c).alias(f"_{c}") for c in cell], "_n",
+    )
+    sphere = [*row, "cm_x1", "cm_x2", "cm_x3", "radius_pc"]
+    open_cells = bins.select(*sphere, "level")
+    for k in (1, 2, 3):
+        open_cells = open_cells.withColumn(f"c{k}", F.explode(_around(f"cm_x{k}", F.col("radius_pc"), _edge(F.col("level")))))
+    edge = _edge(F.col("level"))
+    below = [F.col(f"c{k}") * edge - F.col(f"cm_x{k}") for k in (1, 2, 3)]
+    farthest = [F.greatest(F.abs(b), F.abs(b + edge)) for b in below]
+    nearest = [F.greatest(b, -(b + edge), F.lit(0.0)) for b in below]
+    inside = F.sqrt(dot3(farthest, farthest)) < F.col("radius_pc") * (1 - 1e-9)
+    outside = F.sqrt(dot3(nearest, nearest)) > F.col("radius_pc") * (1 + 1e-9)
+    counts = []
+    for _ in range(DIVISIONS):
+        smaller = open_cells.join(divided, [*SNAP, "level", *cell]).select(
+            *sphere, (F.col("level") - 1).alias("level"), *[F.col(f"_{c}").alias(c) for c in cell], "_n"
+        )
+        counts.append(smaller.filter(inside).select(*row, "_n"))
+        open_cells = smaller.filter(~inside & ~outside).drop("_n")
+    cut = open_cells.join(placed, [*SNAP, "level", *cell]).filter(_distance() <= F.col("radius_pc"))
+    counts.append(cut.select(*row, F.lit(1).cast("long").alias("_n")))
+    return reduce(DataFrame.unionByName, counts).groupBy(*row).agg(F.sum("_n").alias("_n"))
+
+
+def higher_order_multiples(stars: DataFrame, binaries: DataFrame, search_factor: float = 1000.0) -> DataFrame:
+    """Binary rows with more than one star within ``search_factor`` semi-major axes: how many, and how many are bound."""
+    row, bins = [*BINARY_ROW, "row_index"], _wanted_binaries(binaries, search_factor)
+    # Members that are listed as stars too were counted with the rest.
+    members = bins.withColumn("name", F.explode(F.array_distinct(F.array("name1", "name2"))))
+    own = members.join(stars.select(*SNAP, "name", "x1", "x2", "x3"), [*SNAP, "name"]).filter(_distance() <= F.col("radius_pc"))
+    bound = hierarchical_triples(stars, binaries, search_factor)
+    counts = (
+        _stars_within(stars, bins)
+        .join(own.groupBy(*row).agg(F.count(F.lit(1)).alias("_own")), row, "left")
+        .join(bound.groupBy(*row).agg(F.count(F.lit(1)).alias("n_bound")), row, "left")
+    )
+    candidates = F.col("_n") - F.coalesce("_own", F.lit(0))
+    return counts.select(*BINARY_ROW, candidates.alias("n_candidates"), F.coalesce("n_bound", F.lit(0)).alias("n_bound")).filter(
+        "n_candidates > 1"
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -223,20 +224,25 @@ def test_triples_grid_join_equals_brute_force(spark):
         bins.append(binary("s", 1.0, j, 10_000 + 2 * j, 10_001 + 2 * j, m1=rnd.uniform(1, 20), m2=rnd.uniform(1, 20),
                            a=a, cm=tuple(rnd.uniform(-2, 2) for _ in range(3)), cmv=tuple(rnd.gauss(0, 3) for _ in range(3))))
     bins.append(binary("s", 1.0, 99, 1, 2, a=-5.0))  # unbound pairs are skipped
+    bins.append(binary("s", 1.0, 98, 3, 4, a=3e5, cm=(0.0, 0.0, 0.0)))  # members that are listed as stars too
     sdf = spark.createDataFrame(stars, STAR_COLS)
     bdf = spark.createDataFrame(bins, BIN_COLS)
-    got = {(r.cm_name, r.third_name) for r in geometry.triple_candidates(sdf, bdf).collect()}
-    want = set()
+    near, bound = Counter(), set()
     for b in bins:
-        if not b[11] > 0:
-            continue
-        radius = 1000 * b[11] / 206264.80624709636
-        for s in stars:
-            d = math.dist(s[7:10], b[13:16])
-            if d <= radius and s[4] not in (b[4], b[5]):
-                want.add((b[6], s[4]))
-    assert got == want
-    plan = geometry.triple_candidates(sdf, bdf)._jdf.queryExecution().executedPlan().toString()
+        for s in stars if b[11] > 0 else []:
+            d, speed = math.dist(s[7:10], b[13:16]), math.dist(s[10:13], b[16:19])
+            if d <= 1000 * b[11] / 206264.80624709636 and s[4] not in (b[4], b[5]):
+                near[b[6]] += 1
+                m, m3 = b[9] + b[10], s[6]
+                if d == 0 or 0.5 * m * m3 / (m + m3) * speed**2 - 4.302e-3 * m * m3 / d < 0:
+                    bound.add((b[6], s[4]))
+    triples = geometry.hierarchical_triples(sdf, bdf)
+    found = [(r.cm_name, r.third_name) for r in triples.collect()]
+    assert len(found) == len(bound) and set(found) == bound
+    of_binary = Counter(b for b, _ in bound)
+    multiples = {r.cm_name: (r.n_candidates, r.n_bound) for r in geometry.higher_order_multiples(sdf, bdf).collect()}
+    assert multiples == {b: (n, of_binary[b]) for b, n in near.items() if n > 1}
+    plan = triples._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
