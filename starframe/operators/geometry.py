@@ -8,8 +8,8 @@ positions and velocities, whose edges follow the shell. Far from a wide
 binary few stars pass, so the pairs tested grow with the bound ones.
 
 All stars within the sphere are merely counted: cells wholly inside add their
-number of stars, those wholly outside none, and only cells that the surface
-cuts are divided further. All orbit formulas are native column arithmetic.
+number of stars, those wholly outside none, and only stars in cells that the
+surface cuts are looked at. All orbit formulas are native column arithmetic.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ BINARY_ROW = ["sim", "ttot", "cm_name", "name1", "name2"]
 GRID_BASE = 4.0
 
 
-# How often a cell on the surface of a search sphere is divided before its stars are looked at.
-DIVISIONS = 4
+# Levels between the cells that find a sphere's surroundings and those whose stars are counted as a whole.
+DIVISIONS = 3
 
 
 def _level_for_radius(radius: Column) -> Column:
@@ -75,7 +75,7 @@ def _velocity_limits(stars: DataFrame, bins: DataFrame) -> DataFrame:
     )
     reach = F.lit(2.0 * params.G_PC_KMS2_MSUN * (1 + 1e-9)) * (F.col("_m3") + F.col("_mb"))
     fastest = F.greatest("_v3", "_vb")
-    free = F.floor(F.log(GRID_BASE, 32.0 * reach / (fastest * fastest))).cast("int") + 1
+    free = F.floor(F.log(GRID_BASE, 256.0 * reach / (fastest * fastest))).cast("int") + 1
     return largest.select(*SNAP, reach.alias("_reach"), F.coalesce(F.when((reach > 0) & (fastest > 0), free), F.lit(1000)).alias("_free"))
 
 
@@ -90,6 +90,7 @@ def hierarchical_triples(stars: DataFrame, binaries: DataFrame, search_factor: f
     limits = _velocity_limits(stars, bins)
     level, free = F.col("level"), F.col("_free")
     shells = bins.join(limits, SNAP).withColumn("level", F.explode(F.sequence(F.least(level, free), level)))
+    used = shells.select(*SNAP, "level", "_free", "_reach").distinct()
     # The shell of a level reaches to half its edge, and begins where that of the level below ends.
     outer, inner = _edge(level) / 2.0, _edge(level - 1) / 2.0
     slow = F.sqrt(F.col("_reach") / inner)
@@ -103,7 +104,7 @@ def hierarchical_triples(stars: DataFrame, binaries: DataFrame, search_factor: f
     third = stars.select(
         *SNAP, F.col("name").alias("third_name"), F.col("kw").alias("third_kw"), F.col("mass").alias("third_mass"),
         "x1", "x2", "x3", "v1", "v2", "v3",
-    ).join(shells.select(*SNAP, "level", "_free", "_reach").distinct(), SNAP)
+    ).join(used, SNAP)
     third = third.withColumns(
         {f"c{k}": F.floor(F.col(f"x{k}") / _edge(level)) for k in (1, 2, 3)}
         | {f"w{k}": F.when(level > free, F.floor(F.col(f"v{k}") / (2.0 * slow))).otherwise(F.lit(0).cast("long")) for k in (1, 2, 3)}
@@ -125,35 +126,28 @@ def hierarchical_triples(stars: DataFrame, binaries: DataFrame, search_factor: f
 
 def _stars_within(stars: DataFrame, bins: DataFrame) -> DataFrame:
     """Per binary row, the number of stars within its radius (no row where there are none)."""
-    row, cell = [*BINARY_ROW, "row_index"], ["c1", "c2", "c3"]
-    levels = bins.select(*SNAP, F.explode(F.sequence(F.col("level") - DIVISIONS, F.col("level"))).alias("level")).distinct()
-    placed = stars.select(*SNAP, "x1", "x2", "x3").join(levels, SNAP)
-    placed = placed.withColumns({f"c{k}": F.floor(F.col(f"x{k}") / _edge(F.col("level"))) for k in (1, 2, 3)})
-    counted = placed.groupBy(*SNAP, "level", *cell).agg(F.count(F.lit(1)).alias("_n"))
-    divided = counted.select(
-        *SNAP, (F.col("level") + 1).alias("level"), *[F.floor(F.col(c) / GRID_BASE).alias(c) for c in cell],
-        *[F.col(c).alias(f"_{c}") for c in cell], "_n",
+    row, cell, small = [*BINARY_ROW, "row_index"], ["c1", "c2", "c3"], ["s1", "s2", "s3"]
+    edge = _edge(F.col("level") - DIVISIONS)
+    # Each small cell with its stars, and the large cell it lies in.
+    placed = stars.select(*SNAP, "x1", "x2", "x3").join(bins.select(*SNAP, "level").distinct(), SNAP)
+    placed = placed.withColumns({f"s{k}": F.floor(F.col(f"x{k}") / edge) for k in (1, 2, 3)})
+    counted = placed.groupBy(*SNAP, "level", *small).agg(F.count(F.lit(1)).alias("_n")).withColumns(
+        {f"c{k}": F.floor(F.col(f"s{k}") / GRID_BASE**DIVISIONS) for k in (1, 2, 3)}
     )
-    sphere = [*row, "cm_x1", "cm_x2", "cm_x3", "radius_pc"]
-    open_cells = bins.select(*sphere, "level")
+    sphere = [*row, "level", "cm_x1", "cm_x2", "cm_x3", "radius_pc"]
+    touched = bins.select(*sphere)
     for k in (1, 2, 3):
-        open_cells = open_cells.withColumn(f"c{k}", F.explode(_around(f"cm_x{k}", F.col("radius_pc"), _edge(F.col("level")))))
-    edge = _edge(F.col("level"))
-    below = [F.col(f"c{k}") * edge - F.col(f"cm_x{k}") for k in (1, 2, 3)]
+        touched = touched.withColumn(f"c{k}", F.explode(_around(f"cm_x{k}", F.col("radius_pc"), _edge(F.col("level")))))
+    below = [F.col(f"s{k}") * edge - F.col(f"cm_x{k}") for k in (1, 2, 3)]
     farthest = [F.greatest(F.abs(b), F.abs(b + edge)) for b in below]
     nearest = [F.greatest(b, -(b + edge), F.lit(0.0)) for b in below]
     inside = F.sqrt(dot3(farthest, farthest)) < F.col("radius_pc") * (1 - 1e-9)
     outside = F.sqrt(dot3(nearest, nearest)) > F.col("radius_pc") * (1 + 1e-9)
-    counts = []
-    for _ in range(DIVISIONS):
-        smaller = open_cells.join(divided, [*SNAP, "level", *cell]).select(
-            *sphere, (F.col("level") - 1).alias("level"), *[F.col(f"_{c}").alias(c) for c in cell], "_n"
-        )
-        counts.append(smaller.filter(inside).select(*row, "_n"))
-        open_cells = smaller.filter(~inside & ~outside).drop("_n")
-    cut = open_cells.join(placed, [*SNAP, "level", *cell]).filter(_distance() <= F.col("radius_pc"))
-    counts.append(cut.select(*row, F.lit(1).cast("long").alias("_n")))
-    return reduce(DataFrame.unionByName, counts).groupBy(*row).agg(F.sum("_n").alias("_n"))
+    cells = touched.join(counted, [*SNAP, "level", *cell]).filter(~outside).withColumn("_inside", inside)
+    whole = cells.filter("_inside").groupBy(*row).agg(F.sum("_n").alias("_n"))
+    cut = cells.filter("not _inside").select(*sphere, *small).join(placed, [*SNAP, "level", *small])
+    near = cut.filter(_distance() <= F.col("radius_pc")).groupBy(*row).agg(F.count(F.lit(1)).alias("_n"))
+    return whole.unionByName(near).groupBy(*row).agg(F.sum("_n").alias("_n"))
 
 
 def higher_order_multiples(stars: DataFrame, binaries: DataFrame, search_factor: float = 1000.0) -> DataFrame:
