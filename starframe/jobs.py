@@ -264,10 +264,10 @@ def particle_histories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_store_lookup(spark: SparkSession, root: str, sim: str = "n1k_sb20_r00", name: int = 12) -> DataFrame:
-    """Store every history partitioned by run and name bucket, then read one star back."""
-    path = st.scratch_root(spark, "histories")
-    histories.history_store_write(particle_histories(spark, root), path)
-    return histories.history_store_lookup(spark, path, sim, name).select(
+    """Store every history in files by range of stars, then read one star back."""
+    path, rows = st.scratch_root(spark, "histories"), particle_histories(spark, root)
+    histories.history_store_write(rows, path)
+    return histories.history_store_lookup(spark, path, sim, name, rows.schema).select(
         "sim", "name", "ttot", "state", "companion_name", "mass"
     )
 
@@ -307,8 +307,12 @@ def history_resampling(spark: SparkSession, root: str, step: float = 1.0) -> Dat
 def lost_star_cutoff(spark: SparkSession, root: str, max_missing: int = 5) -> DataFrame:
     """Where each history ends after five consecutive absent files."""
     v = _view(spark, root, grid_step=None)
-    h = histories.particle_histories(v.stars, v.binaries, with_source=True)
-    return histories.lost_star_cutoff(h, v.catalog, max_missing)
+    return histories.lost_star_cutoff(v.stars, v.binaries, v.catalog, max_missing)
+
+
+def remnant_formation(spark: SparkSession, root: str) -> DataFrame:
+    """When each remnant formed, from what star, and whether its binary and the cluster kept it."""
+    return histories.remnant_formation(_histories(spark, root))
 
 
 def companion_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -345,6 +349,15 @@ def binary_fates(spark: SparkSession, root: str) -> DataFrame:
     return evolution.binary_fates(v.headers, v.stars, v.binaries, merger_events(spark, root), prim)
 
 
+def gw_merger_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Gravitational-wave mergers within the age of the universe: in the cluster, in binaries it holds and in those that left."""
+    v = _view(spark, root)
+    prim = populations.primordial_binaries(v.tables.binaries, v.catalog)
+    events = merger_events(spark, root)
+    fates = evolution.binary_fates(v.headers, v.stars, v.binaries, events, prim)
+    return evolution.gw_merger_forecast(events, fates, v.enriched_binaries, prim)
+
+
 def merger_progenitors(spark: SparkSession, root: str) -> DataFrame:
     """Each compact-object merger with the last sightings, partners and origin of its members."""
     v = _view(spark, root, grid_step=None)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starframe import params
 from starframe.functions.columns import is_compact, nan_to_null, norm3, pair_hi, pair_lo
 from starframe.operators.histories import particle_histories
-from starframe.operators.populations import PAIR, with_primordial_flag
+from starframe.operators.populations import PAIR, compact_categories, with_primordial_flag
 from starframe.operators.profiles import mass_radii
 
 SNAP = ["sim", "ttot"]
@@ -122,6 +122,34 @@ def binary_fates(headers: DataFrame, stars: DataFrame, binaries: DataFrame, even
     )
 
 
+def gw_merger_forecast(
+    events: DataFrame, fates: DataFrame, binaries: DataFrame, primordial: DataFrame, cap_myr: float = params.GW_TAU_CAP_MYR
+) -> DataFrame:
+    """Mergers of black holes with black holes or neutron stars that a run leads to, by channel.
+
+    'in_cluster' are those that happened in the run. Pairs still bound at the
+    end ('retained') and those whose members both left ('ejected') merge when
+    the inspiral from their last orbit ends; only times below ``cap_myr``
+    count. ``binaries`` are enriched rows.
+    """
+    source = F.array_contains(compact_categories(), "gw_source")
+    columns = ["sim", "channel", "name1", "name2", "stellar_type", "primary_mass", "mass_ratio", "from_ttot", "merge_time_myr"]
+    inside = events.filter(source).select(
+        "*", F.lit("in_cluster").alias("channel"), F.col("time_nb").alias("from_ttot"), F.col("time_myr").alias("merge_time_myr")
+    )
+    ends = fates.select(
+        "sim", *PAIR, F.col("last_ttot").alias("ttot"), F.when(F.col("fate") == "survived", "retained").when(F.col("fate") == "both_left", "ejected").alias("channel")
+    ).filter("channel is not null")
+    orbit = ["name1", "name2", "kw1", "kw2", "stellar_type", "primary_mass", "mass_ratio", "time_myr", "tau_gw_myr"]
+    last = (
+        binaries.join(ends, ["sim", *PAIR, "ttot"]).groupBy("sim", *PAIR, "channel", "ttot")
+        .agg(F.min_by(F.struct(*orbit), "row_index").alias("_row")).select("sim", "channel", F.col("ttot").alias("from_ttot"), "_row.*")
+    )
+    later = last.filter(source).withColumn("merge_time_myr", F.col("time_myr") + F.col("tau_gw_myr")).filter(F.col("merge_time_myr") < cap_myr)
+    found = inside.select(columns).unionByName(later.select(columns))
+    return with_primordial_flag(found, primordial).select("sim", "channel", *PAIR, *columns[4:7], "is_primordial", *columns[7:])
+
+
 def cluster_objects(stars: DataFrame, binaries: DataFrame) -> DataFrame:
     """Binaries as one body each, and the stars that are in none, with distance and black-hole content."""
     hole, m1, m2 = params.KW_BH, nan_to_null("m1"), nan_to_null("m2")

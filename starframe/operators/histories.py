@@ -13,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starframe.functions.columns import nan_to_null, norm3, tau_gw_myr
+from starframe.functions.columns import is_compact, nan_to_null, norm3, tau_gw_myr
 from starframe.params import DEFAULTS, Thresholds
 
 STAR = ["sim", "name"]
@@ -131,56 +132,73 @@ def particle_histories(
     return out
 
 
-def name_bucket(name, buckets: int = 64):
-    """The storage bucket of a star name (a constant for a literal, so partitions prune)."""
-    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
+def history_store_write(histories: DataFrame, path: str) -> None:
+    """Store histories in files that each hold a range of stars, and list the ranges.
 
-
-def history_store_write(histories: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store histories partitioned by run and name bucket, sorted by name and time."""
-    (
-        histories.withColumn("name_bucket", name_bucket(F.col("name"), buckets))
-        .repartition("sim", "name_bucket")
-        .sortWithinPartitions("name", "ttot")
-        .write.mode("errorifexists")
-        .partitionBy("sim", "name_bucket")
-        .parquet(path)
-    )
+    Spark sizes the ranges by the data. All rows of a star lie in one file.
+    """
+    rows = histories.repartitionByRange(*STAR).sortWithinPartitions(*KEY)
+    rows.write.mode("errorifexists").parquet(f"{path}/rows")
+    stored = histories.sparkSession.read.schema(histories.schema).parquet(f"{path}/rows")
+    star = F.struct(*STAR)
+    ranges = stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.min(star).alias("first"), F.max(star).alias("last"))
+    ranges.write.mode("errorifexists").parquet(f"{path}/ranges")
 
 
-def history_store_lookup(spark, path: str, sim: str, name: int, buckets: int = 64) -> DataFrame:
-    """One star's stored history: run and bucket prune partitions, the name is pushed down.
-
-    An unknown star or run gives an empty table.
-    """
-    star = F.lit(int(name)).cast("long")
-    df = spark.read.parquet(path)
-    return df.filter(
-        (F.col("sim") == F.lit(sim)) & (F.col("name_bucket") == name_bucket(star, buckets)) & (F.col("name") == star)
-    ).drop("name_bucket")
+def history_store_lookup(spark, path: str, sim: str, name: int, schema: T.StructType) -> DataFrame:
+    """One star's stored history, read from the one file whose range holds it; an unknown star gives an empty table."""
+    star = F.struct(F.lit(sim).alias("sim"), F.lit(int(name)).cast("long").alias("name"))
+    files = spark.read.parquet(f"{path}/ranges").filter((F.col("first") <= star) & (F.col("last") >= star)).select("file").collect()
+    if not files:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*[f"{path}/rows/{r.file}" for r in files])
+    return rows.filter((F.col("sim") == F.lit(sim)) & (F.col("name") == F.lit(int(name)).cast("long")))
 
 
 def particle_summary(histories: DataFrame) -> DataFrame:
     """Per star: counts, time range, first and last mass, types in order of first appearance."""
-    first_kw = (
-        histories.filter(F.col("kw").isNotNull())
-        .groupBy(*STAR, "kw")
-        .agg(F.min("ttot").alias("_t"))
-        .groupBy(*STAR)
-        .agg(F.array_sort(F.collect_list(F.struct("_t", "kw"))).alias("_kws"))
-        .select(*STAR, F.transform("_kws", lambda x: x["kw"]).alias("stellar_types"))
+    state, weighed = F.col("state"), F.struct("ttot", "mass")
+    per_type = histories.groupBy(*STAR, "kw").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(state == "single").alias("_single"), F.count_if(state == "binary").alias("_binary"),
+        F.min("time_myr").alias("_from"), F.max("time_myr").alias("_to"), F.min(weighed).alias("_first"), F.max(weighed).alias("_last"),
+    )
+    appeared = F.array_sort(F.collect_list(F.when(F.col("kw").isNotNull(), F.struct(F.col("_first.ttot").alias("t"), "kw"))))
+    return per_type.groupBy(*STAR).agg(
+        F.sum("_n").alias("n_snapshots"),
+        F.min("_from").alias("first_time_myr"),
+        F.max("_to").alias("last_time_myr"),
+        F.sum("_single").alias("single_count"),
+        F.sum("_binary").alias("binary_count"),
+        F.min("_first")["mass"].alias("initial_mass"),
+        F.max("_last")["mass"].alias("final_mass"),
+        F.transform(appeared, lambda x: x["kw"]).alias("stellar_types"),
+    )
+
+
+def remnant_formation(histories: DataFrame) -> DataFrame:
+    """One row whenever a star's type becomes that of a white dwarf, neutron star or black hole.
+
+    With the state before, what became of its companion, and whether the star
+    is still there at the run's last time. A star's first row never counts.
+    """
+    star = Window.partitionBy(*STAR)
+    before = lambda c: F.lag(c).over(star.orderBy("ttot"))
+    moved = histories.withColumns(
+        {"prev_ttot": before("ttot"), "prev_kw": before("kw"), "prev_mass": before("mass"), "old_companion": before("companion_name"),
+         "last_ttot": F.max("ttot").over(star)}
     )
-    summary = histories.groupBy(*STAR).agg(
-        F.count(F.lit(1)).alias("n_snapshots"),
-        F.min("time_myr").alias("first_time_myr"),
-        F.max("time_myr").alias("last_time_myr"),
-        F.count_if(F.col("state") == "single").alias("single_count"),
-        F.count_if(F.col("state") == "binary").alias("binary_count"),
-        F.min_by("mass", "ttot").alias("initial_mass"),
-        F.max_by("mass", "ttot").alias("final_mass"),
+    formed = moved.filter(
+        is_compact("kw") & F.col("prev_ttot").isNotNull() & ~F.col("kw").eqNullSafe(F.col("prev_kw"))
     )
-    return summary.join(first_kw, STAR, "left").withColumn(
-        "stellar_types", F.coalesce("stellar_types", F.array().cast("array<int>"))
+    old, new = F.col("old_companion"), F.col("companion_name")
+    outcome = (
+        F.when(old.isNull() & new.isNull(), "single").when(old.isNull(), "gained").when(new.isNull(), "lost")
+        .when(old == new, "kept").otherwise("exchanged")
+    )
+    ends = histories.groupBy("sim").agg(F.max("ttot").alias("_end"))
+    return formed.join(ends, "sim").select(
+        *KEY, "time_myr", "kw", "mass", "prev_ttot", "prev_kw", "prev_mass", "old_companion", new.alias("new_companion"),
+        outcome.alias("binary_outcome"), "last_ttot", (F.col("last_ttot") == F.col("_end")).alias("retained"),
     )
 
 
@@ -255,42 +273,33 @@ def history_resampling(histories: DataFrame, step: float = 1.0, tol: float = 1e-
     return out.filter(F.col("_prev").isNull() | (F.col("_g") > F.col("_prev"))).drop("_g", "_prev")
 
 
-def lost_star_cutoff(histories_src: DataFrame, catalog: DataFrame, max_missing: int = 5) -> DataFrame:
+def lost_star_cutoff(stars: DataFrame, binaries: DataFrame, catalog: DataFrame, max_missing: int = 5) -> DataFrame:
     """Where each history ends: the first file ordinal after ``max_missing`` consecutive absences.
 
-    ``histories_src`` are history rows with their ``source_path``. Absence
-    runs are found from each star's sorted present ordinals, so the work is
-    one window per star over the files it appears in.
+    Only names, times and files are read: how many times of a file list a
+    star says both where it is present and how many history rows the file
+    gives.
     """
     files = catalog.select("sim", F.col("path").alias("source_path"), "file_ordinal")
-    n_files = catalog.groupBy("sim").agg(F.max("file_ordinal").alias("_n_files"))
-    rows = histories_src.join(files, ["sim", "source_path"], "inner")
-    present = rows.select(*STAR, "file_ordinal").distinct()
-    w = Window.partitionBy(*STAR).orderBy("file_ordinal")
-    gaps = present.withColumn("_prev", F.coalesce(F.lag("file_ordinal").over(w), F.lit(0)))
-    gaps = gaps.withColumn(
-        "_cut",
-        F.when(
-            F.col("file_ordinal") - F.col("_prev") - 1 >= max_missing, F.col("_prev") + F.lit(max_missing)
-        ),
-    )
-    per_star = gaps.groupBy(*STAR).agg(
-        F.min("_cut").alias("_gap_cut"), F.max("file_ordinal").alias("_last")
-    ).join(n_files, "sim", "left")
-    tail_cut = F.when(
-        F.col("_n_files") - F.col("_last") >= max_missing, F.col("_last") + F.lit(max_missing)
+    listed = stars.select(*KEY, "source_path", F.lit(True).alias("_star")).unionByName(
+        _member_rows(binaries).select(*KEY, "source_path", F.lit(False).alias("_star"))
     )
-    cut = per_star.select(*STAR, F.least(F.col("_gap_cut"), tail_cut).cast("long").alias("cutoff_ordinal"))
-    kept = rows.join(cut, STAR, "inner").groupBy(*STAR).agg(
-        F.count_if(F.col("cutoff_ordinal").isNull() | (F.col("file_ordinal") < F.col("cutoff_ordinal"))).alias(
-            "n_rows_kept"
-        )
+    present = (
+        listed.join(files, ["sim", "source_path"]).repartition(*STAR)
+        .groupBy(*KEY, "file_ordinal").agg(F.max("_star").alias("_star"))
+        .groupBy(*STAR, "file_ordinal").agg(F.count(F.lit(1)).alias("_rows"), F.max("_star").alias("_star"))
     )
-    all_stars = histories_src.select(*STAR).distinct()
+    star, ordinal = Window.partitionBy(*STAR), F.col("file_ordinal")
+    before = F.coalesce(F.lag("file_ordinal").over(star.orderBy("file_ordinal")), F.lit(0))
+    gaps = present.withColumn("_gap", F.when(ordinal - before > max_missing, before + max_missing))
+    n_files = catalog.groupBy("sim").agg(F.max("file_ordinal").alias("_files"))
+    last = F.max("file_ordinal").over(star)
+    ended = gaps.withColumns({"_first_gap": F.min("_gap").over(star), "_last": last, "_tracked": F.max("_star").over(star)}).join(n_files, "sim")
+    cutoff = F.least("_first_gap", F.when(F.col("_files") - F.col("_last") >= max_missing, F.col("_last") + max_missing))
     return (
-        all_stars.join(cut, STAR, "left")
-        .join(kept, STAR, "left")
-        .select(*STAR, "cutoff_ordinal", F.coalesce("n_rows_kept", F.lit(0)).cast("long").alias("n_rows_kept"))
+        ended.filter("_tracked").withColumn("cutoff_ordinal", cutoff.cast("long"))
+        .groupBy(*STAR, "cutoff_ordinal")
+        .agg(F.coalesce(F.sum(F.when(F.col("cutoff_ordinal").isNull() | (ordinal < F.col("cutoff_ordinal")), F.col("_rows"))), F.lit(0)).alias("n_rows_kept"))
     )
 
 

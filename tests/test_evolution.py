@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starframe.operators import evolution, profiles
+from starframe.operators import evolution, histories, profiles
 from starframe.plans import refresh as rf
 
 import pytest
@@ -100,3 +100,37 @@ def test_type_extracts_reject_unknown_targets_and_count_each_once():
     assert sorted(rf.type_extracts(["BH", 14, "ns"])) == [13, 14]
     with pytest.raises(ValueError):
         rf.type_extracts(["BH", "no such type"])
+
+
+def test_remnants_are_reported_when_their_type_changes(spark):
+    # name: (time, type, companion) rows, made up for the test.
+    lives = {
+        1: [(0, 1, None), (1, 13, None), (3, 13, 5), (4, 14, 5)], 2: [(0, 14, None), (4, 14, None)],
+        3: [(0, 4, 7), (2, 11, None)], 4: [(1, 4, 7), (2, 12, 8)], 5: [(1, 6, None), (2, 10, 1)],
+    }
+    rows = [("s", n, float(t), t * 2.0, kw, 9.0 - t, c) for n, life in lives.items() for t, kw, c in life]
+    frame = spark.createDataFrame(rows, "sim string, name long, ttot double, time_myr double, kw int, mass double, companion_name long")
+    found = histories.remnant_formation(frame).orderBy("name", "ttot").collect()
+    assert [(r.name, r.ttot, r.prev_ttot, r.prev_kw, r.kw, r.binary_outcome, r.last_ttot, r.retained) for r in found] == [
+        (1, 1.0, 0.0, 1, 13, "single", 4.0, True), (1, 4.0, 3.0, 13, 14, "kept", 4.0, True), (3, 2.0, 0.0, 4, 11, "lost", 2.0, False),
+        (4, 2.0, 1.0, 4, 12, "exchanged", 2.0, False), (5, 2.0, 1.0, 6, 10, "gained", 2.0, False),
+    ]
+
+
+def test_forecast_takes_sources_that_merge_in_time(spark):
+    # Events, fates and last orbits made up for the test.
+    event = "sim string, name1 long, name2 long, kw1 int, kw2 int, time_nb double, time_myr double, stellar_type string, primary_mass double, mass_ratio double"
+    events = spark.createDataFrame([("s", 2, 1, 14, 13, 5.0, 10.0, "BH-NS", 9.0, 0.2)] * 2 + [("s", 3, 4, 13, 13, 5.0, 10.0, "NS-NS", 1.0, 1.0)], event)
+    ends = [(5, 6, "survived"), (7, 8, "both_left"), (9, 10, "one_left"), (11, 12, "survived"), (13, 14, "survived")]
+    fates = spark.createDataFrame([("s", a, b, 6.0, fate) for a, b, fate in ends], "sim string, lo_name long, hi_name long, last_ttot double, fate string")
+    tau = {5: 100.0, 7: 13000.0, 9: 1.0, 11: 13795.0, 13: None}
+    binaries = spark.createDataFrame(
+        [("s", t, i, a, b, b, a, 14, 14, "BH-BH", 20.0, 0.5, 2 * t, tau[a] and tau[a] + i) for a, b, _ in ends for t in (5.0, 6.0) for i in (1, 0)],
+        "sim string, ttot double, row_index long, lo_name long, hi_name long, name1 long, name2 long, kw1 int, kw2 int, "
+        "stellar_type string, primary_mass double, mass_ratio double, time_myr double, tau_gw_myr double",
+    )
+    primordial = spark.createDataFrame([("s", 7, 8)], "sim string, lo_name long, hi_name long")
+    found = evolution.gw_merger_forecast(events, fates, binaries, primordial).collect()
+    assert sorted((r.channel, r.lo_name, r.from_ttot, r.merge_time_myr, r.is_primordial) for r in found) == [
+        ("ejected", 7, 6.0, 13012.0, True), ("in_cluster", 1, 5.0, 10.0, False), ("in_cluster", 1, 5.0, 10.0, False), ("retained", 5, 6.0, 112.0, False),
+    ]
