@@ -3,7 +3,8 @@
 Each document's word statistics are compared with limits drawn from quantile
 sketches of its own group, so that markup-heavy or terse sources are judged
 by their own kind. Sketches are built per language and source and merged into
-one per language, which judges the sources that have too few documents.
+one per language. The limits of a source lie between its own and those of its
+language, the closer to its own the more documents it has.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 
-#: Documents that a source needs for limits of its own.
-OWN_LIMITS = 100
+#: The limits of a language weigh as much as so many documents of a source.
+LANGUAGE_WEIGHT = 100
 #: A limit lies so many times the distance from median to upper quartile beyond the median.
 REACH = 3.0
 #: The rates that are limited, with the least distance assumed, for groups in which it hardly varies.
@@ -101,7 +102,7 @@ def adaptive_limits(rated: DataFrame, lang_col: str = "lang", source_col: str =
     """``(_lang, _source, limit_<rate>...)``: the upper limit of every rate for each language and source.
 
     Only documents that pass the base rule count. Sketches per language and
-    source are merged per language for sources with few documents.
+    source are merged per language, and both limits are averaged by weight.
     """
     own = (
         rated.filter(~F.col("base_failed"))
@@ -110,10 +111,13 @@ def adaptive_limits(rated: DataFrame, lang_col: str = "lang", source_col: str =
     )
     whole = own.groupBy("_lang").agg(*[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RATES])
 
-    def limit(rate: str) -> Column:
-        sketch = F.when(F.col("_docs") >= OWN_LIMITS, F.col(rate)).otherwise(F.col(f"all_{rate}"))
+    def reached(sketch: str, rate: str) -> Column:
         middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return (middle + REACH * F.greatest(high - middle, F.lit(RATES[rate]))).alias(f"limit_{rate}")
+        return middle + REACH * F.greatest(high - middle, F.lit(RATES[rate]))
+
+    def limit(rate: str) -> Column:
+        both = F.col("_docs") * reached(rate, rate) + LANGUAGE_WEIGHT * reached(f"all_{rate}", rate)
+        return (both / (F.col("_docs") + LANGUAGE_WEIGHT)).alias(f"limit_{rate}")
 
     return own.join(whole, "_lang").select("_lang", "_source", *[limit(r) for r in RATES])
 

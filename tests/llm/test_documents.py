@@ -245,3 +245,31 @@ def test_model_is_normalised_and_beats_word_counts(spark):
     assert totals.s > 0.75 * totals.b
     table = language_model.train(np.eye(6) * 50, steps=50)
     assert np.allclose((10**table).sum(axis=1), 1)
+
+
+def test_counts_and_limits_of_quality_rules_equal_brute_force(spark, unique, texts):
+    import re
+
+    rated = {r.doc_id: r for r in quality.rates(quality.measure(unique)).collect()}
+    for n, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        count = Counter(runs)
+        repeated = {i + k for i, run in enumerate(runs) if count[run] > 1 for k in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        r = rated[n]
+        assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
+
+
+def test_limits_move_from_the_language_to_the_source_with_its_documents(spark):
+    # Rates made up for the test: one source is full of symbols, the other holds none.
+    def limit(size):
+        rows = [("en", "code", 0.9)] * size + [("en", "prose", 0.0)] * 2000
+        frame = spark.createDataFrame(rows, "lang string, source string, symbol_rate double").withColumn("base_failed", F.lit(False))
+        rated = frame.withColumns({r: F.lit(0.0) for r in quality.RATES if r != "symbol_rate"})
+        return {r._source: r.limit_symbol_rate for r in quality.adaptive_limits(rated).collect()}["code"]
+
+    few, more, many = limit(50), limit(99), limit(101)
+    assert few < more < many and many - more < 0.02
+    assert few == pytest.approx((50 * 1.05 + 100 * 0.15) / 150)
