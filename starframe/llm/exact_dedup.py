@@ -50,8 +50,10 @@ def equal_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", keep:
     mark = F.pmod(F.xxhash64("_length", "_beginning"), F.lit(MARKS))
 
     measured = stored(docs.select(length.alias("_length"), beginning.alias("_beginning")))
-    lengths = measured.groupBy("_length").count().filter("count > 1").select("_length")
-    beginnings = measured.join(lengths, "_length", "left_semi").groupBy("_length", "_beginning").count().filter("count > 1")
+    # Copies are counted first, so a very common text is one row in the steps that follow.
+    counted = measured.groupBy("_length", "_beginning").agg(F.count(F.lit(1)).alias("_rows"))
+    lengths = counted.groupBy("_length").agg(F.sum("_rows").alias("_texts")).filter("_texts > 1").select("_length")
+    beginnings = counted.join(lengths, "_length", "left_semi").filter("_rows > 1")
 
     looked_up = docs.select(
         F.col(key).alias("_key"), whole.alias("_text"), length.alias("_length"), beginning.alias("_beginning"),
