@@ -5,7 +5,8 @@ Every group's share follows the weights of its siblings. What a group cannot
 supply, at ``max_epochs`` passes over its documents, goes to its siblings, and
 only what they all cannot supply reaches the siblings of their parent. A leaf
 then gives whole passes and the beginning of one more, in a seeded order of
-its own for every pass.
+its own for every pass. Where that beginning ends well before the budget,
+because the next document is too long, the rest is handed on in the same way.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from starframe.llm.common import checkpointed
 
 #: Documents that are put in order together where a pass ends.
 SLOT_DOCUMENTS = 4096
+#: How often budgets are handed out; all but the last time, leaves that spend too little pass on the rest.
+ROUNDS = 3
+#: Part of its budget that a leaf may leave unspent and still be asked for more.
+UNSPENT = 0.001
+#: Parts into which the documents of a leaf are dealt for a join.
+JOIN_PARTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -63,9 +70,13 @@ def leaf_budgets(
     max_epochs: int,
     temperature: float,
 ) -> DataFrame:
-    """``leaves`` (``levels``, ``tokens``) with the token ``budget`` of each, handed down level by level."""
+    """``leaves`` (``levels``, ``tokens``) with the token ``budget`` of each, handed down level by level.
+
+    A leaf supplies ``max_epochs`` times its tokens, or its ``limit`` where there is such a column and it is set.
+    """
     levels = list(levels)
-    sized = leaves.withColumn("capacity", F.col("tokens").cast("double") * max_epochs)
+    supply = F.col("tokens").cast("double") * max_epochs
+    sized = leaves.withColumn("capacity", F.coalesce("limit", supply) if "limit" in leaves.columns else supply)
     whole = F.sum("tokens").cast("double")
     asked = whole if budget is None else F.lit(float(budget))
     above = sized.agg(F.least(asked, F.sum("capacity")).alias("total"))
@@ -79,6 +90,46 @@ def leaf_budgets(
     return leaves.join(above.withColumnRenamed("total", "budget"), levels)
 
 
+def _deal(rows: DataFrame, leaves: DataFrame, names: list[str]) -> DataFrame:
+    """``rows`` joined to their leaf; those of a large leaf are dealt to many tasks."""
+    dealt = rows.withColumn("_part", F.monotonically_increasing_id() % JOIN_PARTS)
+    copies = leaves.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(JOIN_PARTS - 1).cast("long"))))
+    return dealt.join(copies, [*names, "_part"]).drop("_part")
+
+
+def _passes(sizes: DataFrame, budgets: DataFrame, names: list[str], max_epochs: int, turn: Column) -> DataFrame:
+    """Per leaf the whole ``epochs``, the turn at which the pass after them stops, and the tokens ``spent`` by then."""
+    whole = F.floor(F.col("budget") / F.col("tokens") + F.lit(1e-9))
+    plan = checkpointed(
+        budgets.withColumn("epochs", F.least(whole, F.lit(max_epochs)).cast("long"))
+        .withColumn("rest", F.greatest(F.col("budget") - F.col("epochs") * F.col("tokens"), F.lit(0.0)))
+        .withColumn("slots", F.ceil(F.col("n_docs") / SLOT_DOCUMENTS))
+        .select(*names, "limit", "budget", F.col("tokens").alias("leaf_tokens"), "epochs", "rest", "slots")
+    )
+    # Where a leaf's last pass ends: first the slot, from sums, then the document in that slot.
+    slot = F.floor((F.col("turn") / F.lit(2.0**64) + 0.5) * F.col("slots"))
+    placed = _deal(sizes, plan.select(*names, "epochs", "rest", "slots"), names).withColumn("turn", turn).withColumn("slot", slot)
+    by_slot = placed.groupBy(*names, "slot").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"))
+    so_far = F.sum("tokens").over(Window.partitionBy(*names).orderBy("slot"))
+    ending = (
+        by_slot.withColumn("so_far", so_far)
+        .filter("so_far > rest and so_far - tokens <= rest and tokens > 0")
+        .select(*names, "slot", (F.col("so_far") - F.col("tokens")).alias("before"))
+    )
+    in_slot = F.sum("tokens").over(Window.partitionBy(*names).orderBy("turn"))
+    stops = (
+        placed.join(ending, [*names, "slot"])
+        .withColumn("so_far", F.col("before") + in_slot)
+        .groupBy(*names)
+        .agg(
+            F.min(F.when(F.col("so_far") > F.col("rest"), F.col("turn"))).alias("stop"),
+            F.greatest(F.max("before"), F.max(F.when(F.col("so_far") <= F.col("rest"), F.col("so_far")))).alias("begun"),
+        )
+    )
+    spent = F.col("epochs") * F.col("leaf_tokens") + F.coalesce("begun", F.lit(0))
+    return checkpointed(plan.join(stops, names, "left").withColumn("spent", spent.cast("double")))
+
+
 def mix_documents(
     docs: DataFrame,
     levels: Mapping[str, Column],
@@ -99,46 +150,26 @@ def mix_documents(
     in tokens (words); None stands for as many as the documents hold. A
     document is drawn as often as its leaf's passes say, at most
     ``max_epochs`` times. The last pass stops before the first document that
-    would exceed the leaf's budget. Equal rows are drawn together. A leaf
-    without any word gives nothing.
+    would exceed the leaf's budget; a leaf that thereby leaves more than
+    ``UNSPENT`` of it hands the rest to its siblings, then to its ancestors'.
+    Equal rows are drawn together. A leaf without any word gives nothing.
     """
     names, weights = [f"_level{n}" for n in range(len(levels))], weights or {}
     marked = docs.withColumns(
         {n: F.coalesce(c.cast("string"), F.lit("")) for n, c in zip(names, levels.values())}
         | {"_key": F.xxhash64(F.col(id_col), F.col(text_col))}
     )
-    sizes = checkpointed(
-        marked.select(*names, "_key", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).alias("tokens"))
-    )
-    leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n_docs"))
-    shares = leaf_budgets(leaves, names, weights, budget, max_epochs, temperature).filter("tokens > 0")
-    whole = F.floor(F.col("budget") / F.col("tokens") + F.lit(1e-9))
-    plan = checkpointed(
-        shares.withColumn("epochs", F.least(whole, F.lit(max_epochs)).cast("long"))
-        .withColumn("rest", F.greatest(F.col("budget") - F.col("epochs") * F.col("tokens"), F.lit(0.0)))
-        .withColumn("slots", F.ceil(F.col("n_docs") / SLOT_DOCUMENTS))
-        .select(*names, "epochs", "rest", "slots")
-    )
-    turn = F.xxhash64(F.lit(seed), F.col("epochs"), F.col("_key"))
-    slot = F.floor((turn / F.lit(2.0**64) + 0.5) * F.col("slots"))
-    # Where a leaf's last pass ends: first the slot, from sums, then the document in that slot.
-    placed = sizes.join(plan, names).withColumn("turn", turn).withColumn("slot", slot)
-    by_slot = placed.groupBy(*names, "slot").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"))
-    so_far = F.sum("tokens").over(Window.partitionBy(*names).orderBy("slot"))
-    ending = (
-        by_slot.withColumn("so_far", so_far)
-        .filter("so_far > rest and so_far - tokens <= rest and tokens > 0")
-        .select(*names, "slot", (F.col("so_far") - F.col("tokens")).alias("before"))
-    )
-    in_slot = F.sum("tokens").over(Window.partitionBy(*names).orderBy("turn"))
-    stops = (
-        placed.join(ending, [*names, "slot"])
-        .withColumn("so_far", F.col("before") + in_slot)
-        .filter("so_far > rest")
-        .groupBy(*names)
-        .agg(F.min("turn").alias("stop"))
-    )
-    drawn = marked.join(plan.join(stops, names, "left"), names).withColumn(
+    counted = marked.select(*names, "_key", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).alias("tokens"))
+    sizes = checkpointed(counted.groupBy(*names, "_key").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n_docs")))
+    leaves = checkpointed(sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.sum("n_docs").alias("n_docs")))
+    sizes, turn = sizes.drop("n_docs"), F.xxhash64(F.lit(seed), F.col("epochs"), F.col("_key"))
+    limited = leaves.withColumn("limit", F.lit(None).cast("double"))
+    for _ in range(ROUNDS):
+        budgets = leaf_budgets(limited, names, weights, budget, max_epochs, temperature).filter("tokens > 0")
+        plan = _passes(sizes, budgets, names, max_epochs, turn)
+        short = F.when(F.col("spent") < F.col("budget") * (1 - UNSPENT), F.col("spent"))
+        limited = leaves.join(plan.select(*names, F.coalesce("limit", short).alias("limit")), names, "left")
+    drawn = _deal(marked, plan.select(*names, "epochs", "stop"), names).withColumn(
         "_copies", F.col("epochs") + F.when(turn < F.col("stop"), 1).otherwise(0)
     )
     return (
