@@ -243,8 +243,35 @@ def test_model_is_normalised_and_beats_word_counts(spark):
     out = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2)
     totals = out.filter("held_out").agg(F.sum("score").alias("s"), F.sum("base_score").alias("b")).first()
     assert totals.s > 0.75 * totals.b
-    table = language_model.train(np.eye(6) * 50, steps=50)
-    assert np.allclose((10**table).sum(axis=1), 1)
+    pairs = spark.createDataFrame([(n, (n + 1) % 6, 50) for n in range(6)], "context int, target int, n long")
+    network = language_model.train(pairs, 7)
+    table = np.array([[10 ** network.log10(np.array([a]), np.array([b])) for b in range(7)] for a in range(7)])
+    assert np.allclose(table.sum(axis=1), 1, atol=1e-4)
+    assert all(table[n].argmax() == (n + 1) % 6 for n in range(6))
+
+
+def test_word_counts_behind_scores_equal_brute_force(spark, unique, texts):
+    out = {r.doc_id: r for r in language_model.score_texts(unique, F.col("doc_id") % 7 == 2).collect()}
+    tokens = [[*(t or "").encode().lower().split(), b"\n"] for t in texts]
+    count = Counter(w for n, own in enumerate(tokens) if n % 7 != 2 for w in own)
+    room = count.total() + len(count) + 1
+    for n, own in enumerate(tokens):
+        assert (out[n].n_tokens, out[n].n_known) == (len(own), sum(w in count for w in own))
+        assert out[n].train_tokens == count.total()
+        assert out[n].base_score == pytest.approx(sum(np.log10((count[w] + 1) / room) for w in own))
+
+
+def test_classes_grow_with_the_corpus():
+    assert language_model.own_classes(16 * 10**6) == pytest.approx(2 * language_model.own_classes(10**6), abs=2)
+
+
+def test_what_a_leaf_cannot_spend_goes_to_its_siblings(spark):
+    # One source holds a single long text, which does not fit its share.
+    rows = [(0, "long", "w " * 5000)] + [(n, "short", "w " * 10) for n in range(1, 1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    levels = {"source": F.col("source")}
+    out = mixing.mix_documents(docs, levels, {("long",): 1.0, ("short",): 1.0}, budget=8000).groupBy("source").count().collect()
+    assert {r["source"]: r["count"] for r in out} == {"short": 800}
 
 
 def test_counts_and_limits_of_quality_rules_equal_brute_force(spark, unique, texts):
