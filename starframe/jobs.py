@@ -365,6 +365,11 @@ def merger_progenitors(spark: SparkSession, root: str) -> DataFrame:
     return evolution.merger_progenitors(merger_events(spark, root), v.stars, v.binaries, prim)
 
 
+def merger_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Each merger with the generations and stars behind it, to find objects that grow by merging again and again."""
+    return evolution.merger_trees(merger_events(spark, root), st.checkpointer(spark))
+
+
 # --- geometry -----------------------------------------------------------------------
 
 

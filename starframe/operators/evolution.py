@@ -8,6 +8,8 @@ run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,64 @@ def merger_progenitors(events: DataFrame, stars: DataFrame, binaries: DataFrame,
     )
 
 
+def merger_trees(events: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each merger with the size of the tree of earlier mergers behind it.
+
+    An event builds on the earlier events of its run that share a member with
+    it, and on what those build on. The last earlier time of a member leads to
+    all its times before, so a link to that one is enough. Known stretches of
+    links are joined end to end, which doubles their length, until none is
+    new. Repeated events stay repeated; a null name or time links to nothing.
+    ``checkpoint`` cuts the lineage of every round.
+    """
+    event = ["sim", "time_nb", "name1", "name2"]
+    merged = checkpoint(events.select(*event).distinct())
+    members = _members(merged, ["sim", "time_nb"], "name1", "name2").drop("slot").filter("name is not null and time_nb is not null")
+    seen = members.select("sim", "name", "time_nb").distinct().withColumn(
+        "last", F.lag("time_nb").over(Window.partitionBy("sim", "name").orderBy("time_nb"))
+    )
+    # A node is a star at the time of a merger.
+    nodes = checkpoint(seen.select("sim", "name", "time_nb", F.struct("name", "time_nb").alias("node"), F.struct("name", F.col("last").alias("time_nb")).alias("before")))
+    stars = checkpoint(
+        members.groupBy("sim", F.struct("name", "time_nb").alias("node"))
+        .agg(F.array_union(F.collect_set("other"), F.array(F.first("name"))).alias("names"))
+    )
+    links = (
+        stars.select("sim", "node", F.explode("names").alias("name"), F.col("node.time_nb").alias("time_nb"))
+        .join(nodes.filter("before.time_nb is not null").select("sim", "name", "time_nb", "before"), ["sim", "name", "time_nb"])
+        .select("sim", "node", F.col("before").alias("below"), F.lit(1).alias("steps"))
+    )
+    itself = nodes.select("sim", "node", F.col("node").alias("below"), F.lit(0).alias("steps"))
+    reach, known = checkpoint(links.unionByName(itself)), None
+    while True:
+        size = reach.agg(F.count(F.lit(1)), F.sum("steps")).first()
+        if size == known:
+            break
+        further = reach.select("sim", F.col("node").alias("below"), F.col("below").alias("_end"), F.col("steps").alias("_more"))
+        reach, known = checkpoint(
+            reach.join(further, ["sim", "below"])
+            .groupBy("sim", "node", F.col("_end").alias("below"))
+            .agg(F.max(F.col("steps") + F.col("_more")).alias("steps"))
+        ), size
+
+    own = merged.select(*event, F.explode(F.array("name1", "name2")).alias("name"))
+    behind = (
+        own.join(nodes.filter("before.time_nb is not null").select("sim", "name", "time_nb", F.col("before").alias("node")), ["sim", "name", "time_nb"])
+        .join(reach, ["sim", "node"])
+        .join(stars.withColumnRenamed("node", "below"), ["sim", "below"])
+        .select(*event, F.explode("names").alias("name"), "steps", F.col("below.time_nb").alias("time"))
+    )
+    tree = (
+        own.select(*event, "name", F.lit(-1).alias("steps"), F.col("time_nb").alias("time")).unionByName(behind).groupBy(*event)
+        .agg((F.max("steps") + 2).alias("generation"), F.count_distinct("name").alias("n_stars"), F.min("time").alias("first_time_nb"))
+    )
+    rows, tree = events.alias("e"), tree.alias("t")
+    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"t.{c}")) for c in event]
+    return rows.join(tree, same[0] & same[1] & same[2] & same[3]).select(
+        "e.sim", "e.merger_type", "e.time_nb", "e.name1", "e.name2", "e.kw1", "e.kw2", "e.m1", "e.m2", "generation", "n_stars", "first_time_nb"
+    )
+
+
 def binary_fates(headers: DataFrame, stars: DataFrame, binaries: DataFrame, events: DataFrame, primordial: DataFrame) -> DataFrame:
     """One row per run and unordered pair: when it was listed, its orbit then, and how it ended.
 

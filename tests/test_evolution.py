@@ -1,9 +1,13 @@
 """Evolution tables on small rows built here: mergers, fates of binaries, cluster summary, profile beside log."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from starframe.operators import evolution, histories, profiles
 from starframe.plans import refresh as rf
+from starframe.plans.store import checkpointer
 
 import pytest
 from test_operators import BIN_COLS, STAR_COLS, binary, star
@@ -48,6 +52,38 @@ def test_merger_members_are_traced_up_to_the_event(spark):
     assert (r["last_ttot1"], r["last_mass1"], r["n_partners1"], r["channel"]) == (None, None, 0, "primordial")
 
 
+TREE_EVENTS = EVENTS + ", m1 double, m2 double"
+
+
+def merger_rows(events):
+    return [("s", "collision", t, t, a, b, 1, 1, 2.0, 1.0) for a, b, t in events]
+
+
+def brute_force_tree(events, event):
+    """Generation, number of stars and first time of one event, by following every link."""
+    a, b, t = event
+    below = [e for e in events if None not in (t, e[2]) and e[2] < t and ({a, b} - {None}) & {e[0], e[1]}]
+    trees = [brute_force_tree(events, e) for e in set(below)]
+    names = ({a, b} - {None}).union(*[names for _, names, _ in trees])
+    return 1 + max((g for g, *_ in trees), default=0), names, min([t, *[first for *_, first in trees]]) if trees else t
+
+
+def test_merger_trees_equal_brute_force(spark):
+    rng = random.Random(3)
+    drawn = [(rng.randrange(12), rng.randrange(12, 24), float(rng.randrange(8))) for _ in range(16)]
+    chain = [(100, 101 + n, float(n)) for n in range(9)]
+    odd = [(None, 5, 9.0), (None, None, 3.0), (1, 2, None), drawn[0]]
+    events = [*drawn, *chain, *odd]
+    out = evolution.merger_trees(spark.createDataFrame(merger_rows(events), TREE_EVENTS), checkpointer(spark)).collect()
+    found = Counter((r["name1"], r["name2"], r["time_nb"], r["generation"], r["n_stars"], r["first_time_nb"]) for r in out)
+    trees = [(e, brute_force_tree(events, e)) for e in events]
+    assert found == Counter((*e, generation, len(names), first) for e, (generation, names, first) in trees)
+
+
+def test_merger_trees_of_no_events_are_empty(spark):
+    assert evolution.merger_trees(spark.createDataFrame([], TREE_EVENTS), checkpointer(spark)).count() == 0
+
+
 def test_every_fate_of_a_binary(spark):
     at_one = [star("s", 1.0, i, name) for i, name in enumerate([7, 8, 9])]
     pairs = [(1, 2), (3, 4), (5, 6), (8, 7), (9, 10), (11, 12)]
