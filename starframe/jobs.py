@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starframe import params
-from starframe.operators import distributions, events, evolution, geometry, histories, populations, profiles
+from starframe.operators import density, distributions, events, evolution, geometry, histories, populations, profiles
 from starframe.operators import snapshots as snap
 from starframe.plans import intake
 from starframe.plans import refresh as rf
@@ -342,6 +342,12 @@ def cluster_evolution_summary(spark: SparkSession, root: str) -> DataFrame:
     return evolution.cluster_evolution_summary(v.headers, v.stars, v.binaries)
 
 
+def density_centres(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: density centre and core radius found from its objects, to check or replace the header's."""
+    v = _view(spark, root)
+    return density.density_centres(v.headers, evolution.cluster_objects(v.stars, v.binaries), st.checkpointer(spark))
+
+
 def binary_fates(spark: SparkSession, root: str) -> DataFrame:
     """For every binary of every run: how long it lasted, how its orbit changed and how it ended."""
     v = _view(spark, root)

@@ -211,7 +211,7 @@ def gw_merger_forecast(
 
 
 def cluster_objects(stars: DataFrame, binaries: DataFrame) -> DataFrame:
-    """Binaries as one body each, and the stars that are in none, with distance and black-hole content."""
+    """Binaries as one body each, and the stars that are in none, with position, distance and black-hole content."""
     hole, m1, m2 = params.KW_BH, nan_to_null("m1"), nan_to_null("m2")
     in_binary = _members(binaries, SNAP, "name1", "name2").select(*SNAP, "name").distinct()
 
@@ -220,12 +220,13 @@ def cluster_objects(stars: DataFrame, binaries: DataFrame) -> DataFrame:
 
     pairs = binaries.select(
         *SNAP, "row_index", F.lit(True).alias("is_binary"), (m1 + m2).alias("mass"), distance("cm_x").alias("r_pc"),
+        *[F.col(f"cm_x{k}").alias(f"x{k}") for k in (1, 2, 3)],
         ((F.col("kw1") == hole).cast("long") + (F.col("kw2") == hole).cast("long")).alias("n_bh"),
         (F.when(F.col("kw1") == hole, m1).otherwise(0.0) + F.when(F.col("kw2") == hole, m2).otherwise(0.0)).alias("bh_mass"),
     )
     mass = nan_to_null("mass")
     single = stars.join(in_binary, [*SNAP, "name"], "left_anti").select(
-        *SNAP, "row_index", F.lit(False).alias("is_binary"), mass.alias("mass"), distance("x").alias("r_pc"),
+        *SNAP, "row_index", F.lit(False).alias("is_binary"), mass.alias("mass"), distance("x").alias("r_pc"), "x1", "x2", "x3",
         (F.col("kw") == hole).cast("long").alias("n_bh"), F.when(F.col("kw") == hole, mass).otherwise(0.0).alias("bh_mass"),
     )
     return pairs.unionByName(single)

@@ -864,3 +864,37 @@ MASS_SEGREGATION_PROFILE_SQL = (
     "avmass / NULLIF(max(CASE WHEN shell = '100%' THEN avmass END) OVER (PARTITION BY sim, ttot), 0) AS segregation "
     "FROM (" + CURRENT_MASS_LAGRANGIAN_PROFILE_SQL + ") q"
 )
+
+DENSITY_CENTRES_SQL = in_use(
+    """, objects AS MATERIALIZED (
+  SELECT *, row_number() OVER (ORDER BY sim, ttot, kind, row_index) AS id FROM (
+    SELECT sim, ttot, 1 AS kind, row_index, m1 + m2 AS m, cm_x1 AS x1, cm_x2 AS x2, cm_x3 AS x3 FROM binaries
+    UNION ALL
+    SELECT sim, ttot, 2, row_index, mass, x1, x2, x3 FROM stars s WHERE NOT EXISTS (
+      SELECT 1 FROM binaries b WHERE b.sim = s.sim AND b.ttot = s.ttot AND s.name IN (b.name1, b.name2))
+  ) o
+),
+pairs AS MATERIALIZED (
+  SELECT a.id, b.m, sqrt(power(a.x1 - b.x1, 2) + power(a.x2 - b.x2, 2) + power(a.x3 - b.x3, 2)) AS d
+  FROM objects a JOIN objects b ON a.sim = b.sim AND a.ttot = b.ttot AND a.id <> b.id
+),
+sixth AS (SELECT id, d FROM pairs QUALIFY row_number() OVER (PARTITION BY id ORDER BY d) = 6),
+weighted AS (
+  SELECT o.*, w FROM objects o JOIN (
+    SELECT s.id, coalesce(sum(p.m) FILTER (p.d < s.d), 0) / power(any_value(s.d), 3) AS w
+    FROM sixth s JOIN pairs p ON p.id = s.id WHERE s.d > 0 GROUP BY s.id
+  ) t ON o.id = t.id
+),
+centres AS (
+  SELECT sim, ttot, sum(w * x1) / nullif(sum(w), 0) AS x, sum(w * x2) / nullif(sum(w), 0) AS y, sum(w * x3) / nullif(sum(w), 0) AS z
+  FROM weighted GROUP BY sim, ttot
+),
+cores AS (
+  SELECT sim, ttot, sqrt(sum(w * w * (power(x1 - x, 2) + power(x2 - y, 2) + power(x3 - z, 2))) / nullif(sum(w * w), 0)) AS r
+  FROM weighted JOIN centres USING (sim, ttot) GROUP BY sim, ttot
+)
+SELECT h.sim, h.ttot, (SELECT count(*) FROM objects o WHERE o.sim = h.sim AND o.ttot = h.ttot) AS n_objects,
+       x AS centre_x, y AS centre_y, z AS centre_z, r AS core_radius_pc,
+       sqrt(power(x - rdens_pc1, 2) + power(y - rdens_pc2, 2) + power(z - rdens_pc3, 2)) AS offset_pc, rc_pc AS header_rc_pc
+FROM headers_e h LEFT JOIN centres USING (sim, ttot) LEFT JOIN cores USING (sim, ttot)"""
+)

@@ -1,11 +1,12 @@
 """Evolution tables on small rows built here: mergers, fates of binaries, cluster summary, profile beside log."""
 
+import math
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starframe.operators import evolution, histories, profiles
+from starframe.operators import density, evolution, histories, profiles
 from starframe.plans import refresh as rf
 from starframe.plans.store import checkpointer
 
@@ -116,6 +117,39 @@ def test_cluster_summary_counts_members_once(spark):
     assert empty["binary_fraction"] is None and empty["half_mass_radius_pc"] is None
 
 
+def brute_force_centre(objects):
+    """Centre and core radius by looking at every pair; objects are (mass, position)."""
+    weighted = []
+    for i, (_, at) in enumerate(objects):
+        others = sorted((math.dist(at, x), m) for j, (m, x) in enumerate(objects) if i != j)
+        reach = others[5][0]
+        if reach > 0:
+            weighted.append((sum(m for d, m in others if d < reach) / reach**3, at))
+    total = sum(w for w, _ in weighted)
+    centre = [sum(w * x[k] for w, x in weighted) / total for k in range(3)]
+    return centre, math.sqrt(sum(w * w * math.dist(x, centre) ** 2 for w, x in weighted) / sum(w * w for w, _ in weighted))
+
+
+def test_density_centre_equals_brute_force(spark):
+    rng = random.Random(5)
+    near = lambda centre, size: tuple(c + rng.gauss(0, size) for c in centre)
+    # A dense core in a wide halo, far escapers, a pair at one place and a pile of nine.
+    places = [near((3, -2, 1), 0.01) for _ in range(60)] + [near((3, -2, 1), 5) for _ in range(60)]
+    places += [(900.0, 0.0, 0.0), (-900.0, 0.0, 0.0), (4.0, 4.0, 4.0), (4.0, 4.0, 4.0)] + [(1.0, 1.0, 1.0)] * 9
+    many = [(rng.uniform(0.1, 9), x) for x in places]
+    rows = [("s", 0.0, m, *x) for m, x in many] + [("s", 0.0, 1.0, math.nan, 0.0, 0.0)]
+    rows += [("s", 1.0, 1.0, float(n), 0.0, 0.0) for n in range(6)] + [("s", 2.0, 1.0, 5.0, 5.0, 5.0)] * 8
+    rows += [("s", 3.0, 0.0, float(n), 0.0, 0.0) for n in range(9)]
+    objects = spark.createDataFrame(rows, "sim string, ttot double, mass double, x1 double, x2 double, x3 double")
+    found = density.density_centres(headers(spark, range(5)), objects, checkpointer(spark)).orderBy("ttot").collect()
+    centre, core = brute_force_centre(many)
+    r = found[0]
+    assert [r.centre_x, r.centre_y, r.centre_z, r.core_radius_pc] == pytest.approx([*centre, core], rel=1e-9)
+    assert r.offset_pc == pytest.approx(math.hypot(*centre)) and r.header_rc_pc == 0.5
+    assert [r.n_objects for r in found] == [len(many) + 1, 6, 8, 9, 0]
+    assert all(r.centre_x is r.core_radius_pc is r.offset_pc is None for r in found[1:])
+
+
 def test_profile_beside_the_log_keeps_every_snapshot(spark):
     none = {c: F.lit(None).cast("double") for c in profiles.STAT_COLUMNS}
     one = headers(spark, [0]).select("sim", "ttot", "time_myr", F.lit("50%").alias("shell")).withColumns(
