@@ -10,6 +10,7 @@ from starframe.operators import density, evolution, histories, profiles
 from starframe.plans import refresh as rf
 from starframe.plans.store import checkpointer
 
+import numpy as np
 import pytest
 from test_operators import BIN_COLS, STAR_COLS, binary, star
 
@@ -150,6 +151,32 @@ def test_density_centre_equals_brute_force(spark):
     assert all(r.centre_x is r.core_radius_pc is r.offset_pc is None for r in found[1:])
 
 
+def test_density_centre_looks_across_blocks_without_copying_places_to_grid_levels(spark):
+    rng = np.random.default_rng(7)
+    x, m = rng.normal(size=(1500, 3)) * rng.pareto(1.5, size=(1500, 1)), rng.uniform(0.1, 9, 1500)
+    objects = spark.createDataFrame([("s", 0.0, *map(float, r)) for r in np.column_stack([m, x])], "sim string, ttot double, mass double, x1 double, x2 double, x3 double")
+    plans, keep = [], checkpointer(spark)
+
+    def checkpoint(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 200)
+    try:
+        found = density.density_centres(headers(spark, [0]), objects, checkpoint)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        r = found.first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    reach = np.sort(apart, axis=1)[:, 6]
+    w = (np.where((apart > 0) & (apart < reach[:, None]), m, 0).sum(axis=1)) / reach**3
+    centre = (w[:, None] * x).sum(axis=0) / w.sum()
+    core = math.sqrt((w * w * ((x - centre) ** 2).sum(axis=1)).sum() / (w * w).sum())
+    assert [r.centre_x, r.centre_y, r.centre_z, r.core_radius_pc] == pytest.approx([*centre, core], rel=1e-9)
+    assert not any("Generate explode" in plan for plan in plans)
+
+
 def test_profile_beside_the_log_keeps_every_snapshot(spark):
     none = {c: F.lit(None).cast("double") for c in profiles.STAT_COLUMNS}
     one = headers(spark, [0]).select("sim", "ttot", "time_myr", F.lit("50%").alias("shell")).withColumns(
