@@ -1,15 +1,7 @@
 """Geometry: third bodies around binaries, binary orbits and galactic frames.
 
-A star within ``d`` of a binary is bound to it only if it moves slower than
-``sqrt(2 G m / d)`` relative to it. The search for bound stars therefore cuts
-the sphere around each binary into shells, and looks in each shell only among
-stars of nearly the binary's velocity: an equi-join on cells of a grid over
-positions and velocities, whose edges follow the shell. Far from a wide
-binary few stars pass, so the pairs tested grow with the bound ones.
-
-All stars within the sphere are merely counted: cells wholly inside add their
-number of stars, those wholly outside none, and only stars in cells that the
-surface cuts are looked at. All orbit formulas are native column arithmetic.
+Stars around binaries are counted and tested in :mod:`starframe.operators.companions`.
+All orbit formulas are native column arithmetic.
 """
 
 from __future__ import annotations
@@ -22,40 +14,18 @@ from pyspark.sql import functions as F
 
 from starframe import params
 from starframe.functions.columns import cross3, dot3, finite, nan_to_null, norm3, on_grid, safe_div
+from starframe.operators import companions
 
 SNAP = ["sim", "ttot"]
 BINARY_ROW = ["sim", "ttot", "cm_name", "name1", "name2"]
 
-# Grid cell edges are GRID_BASE ** level parsecs.
-GRID_BASE = 4.0
-
-
-# Levels between the cells that find a sphere's surroundings and those whose stars are counted as a whole.
-DIVISIONS = 3
-
-
-def _level_for_radius(radius: Column) -> Column:
-    """Smallest level whose cell edge is at least twice the radius."""
-    return F.ceil(F.log(GRID_BASE, 2.0 * radius)).cast("int")
-
-
-def _edge(level: Column) -> Column:
-    return F.pow(F.lit(GRID_BASE), level.cast("double"))
-
-
-def _around(centre: str | Column, radius: Column, edge: Column) -> Column:
-    """The cells of one axis that ``centre`` +- ``radius`` touches."""
-    centre = F.col(centre) if isinstance(centre, str) else centre
-    return F.sequence(F.floor((centre - radius) / edge), F.floor((centre + radius) / edge))
-
-
 def _wanted_binaries(binaries: DataFrame, search_factor: float) -> DataFrame:
-    """Binary rows with a finite orbit, the radius to search and the grid level that suits it."""
+    """Binary rows with a finite orbit and the radius to search."""
     return binaries.filter(finite("a_au") & (F.col("a_au") > 0)).select(
         *BINARY_ROW, "row_index", "kw1", "kw2", "a_au", "ecc", (F.col("m1") + F.col("m2")).alias("bin_mass"),
         "cm_x1", "cm_x2", "cm_x3", "cm_v1", "cm_v2", "cm_v3",
         (F.lit(search_factor) * F.col("a_au") / F.lit(params.AU_PER_PC)).alias("radius_pc"),
-    ).withColumn("level", _level_for_radius(F.col("radius_pc")))
+    )
 
 
 def _distance() -> Column:
@@ -63,22 +33,6 @@ def _distance() -> Column:
     return F.sqrt(dot3(dx, dx))
 
 
-def _velocity_limits(stars: DataFrame, bins: DataFrame) -> DataFrame:
-    """Per snapshot: ``_reach``, 2 G times the greatest mass of a binary and a star, and ``_free``.
-
-    Up to level ``_free`` a bound star may have nearly any velocity found in
-    the snapshot, so velocities are of no use there.
-    """
-    speed = lambda v: F.max(F.greatest(*[F.abs(nan_to_null(f"{v}{k}")) for k in (1, 2, 3)]))
-    largest = stars.groupBy(*SNAP).agg(F.max(nan_to_null("mass")).alias("_m3"), speed("v").alias("_v3")).join(
-        bins.groupBy(*SNAP).agg(F.max(nan_to_null("bin_mass")).alias("_mb"), speed("cm_v").alias("_vb")), SNAP
-    )
-    reach = F.lit(2.0 * params.G_PC_KMS2_MSUN * (1 + 1e-9)) * (F.col("_m3") + F.col("_mb"))
-    fastest = F.greatest("_v3", "_vb")
-    free = F.floor(F.log(GRID_BASE, 256.0 * reach / (fastest * fastest))).cast("int") + 1
-    return largest.select(*SNAP, reach.alias("_reach"), F.coalesce(F.when((reach > 0) & (fastest > 0), free), F.lit(1000)).alias("_free"))
-
-
 def hierarchical_triples(stars: DataFrame, binaries: DataFrame, search_factor: float = 1000.0) -> DataFrame:
     """Every (binary row, star) pair of a snapshot that is bound and within ``search_factor`` semi-major axes.
 
@@ -86,33 +40,12 @@ def hierarchical_triples(stars: DataFrame, binaries: DataFrame, search_factor: f
     member are excluded. Returns the binary's identity and orbit, the star's
     name, mass and type, the distance and the energy (null at distance zero).
     """
-    bins = _wanted_binaries(binaries, search_factor)
-    limits = _velocity_limits(stars, bins)
-    level, free = F.col("level"), F.col("_free")
-    shells = bins.join(limits, SNAP).withColumn("level", F.explode(F.sequence(F.least(level, free), level)))
-    used = shells.select(*SNAP, "level", "_free", "_reach").distinct()
-    # The shell of a level reaches to half its edge, and begins where that of the level below ends.
-    outer, inner = _edge(level) / 2.0, _edge(level - 1) / 2.0
-    slow = F.sqrt(F.col("_reach") / inner)
-    shells = shells.withColumns({"_inner": F.when(level > free, inner).otherwise(-1.0), "_outer": outer})
-    for k in (1, 2, 3):
-        shells = shells.withColumn(f"c{k}", F.explode(_around(f"cm_x{k}", F.least(outer, F.col("radius_pc")), _edge(level))))
-    for k in (1, 2, 3):
-        near = F.when(level > free, _around(f"cm_v{k}", slow, 2.0 * slow)).otherwise(F.array(F.lit(0).cast("long")))
-        shells = shells.withColumn(f"w{k}", F.explode(near))
-
     third = stars.select(
         *SNAP, F.col("name").alias("third_name"), F.col("kw").alias("third_kw"), F.col("mass").alias("third_mass"),
         "x1", "x2", "x3", "v1", "v2", "v3",
-    ).join(used, SNAP)
-    third = third.withColumns(
-        {f"c{k}": F.floor(F.col(f"x{k}") / _edge(level)) for k in (1, 2, 3)}
-        | {f"w{k}": F.when(level > free, F.floor(F.col(f"v{k}") / (2.0 * slow))).otherwise(F.lit(0).cast("long")) for k in (1, 2, 3)}
-    ).drop("_free", "_reach")
-    cell = ["level", "c1", "c2", "c3", "w1", "w2", "w3"]
-    pairs = shells.join(third, [*SNAP, *cell]).withColumn("distance_pc", _distance()).filter(
-        (F.col("third_name") != F.col("name1")) & (F.col("third_name") != F.col("name2"))
-        & (F.col("distance_pc") <= F.col("radius_pc")) & (F.col("distance_pc") > F.col("_inner")) & (F.col("distance_pc") <= F.col("_outer"))
+    )
+    pairs = companions.slow_pairs(third, _wanted_binaries(binaries, search_factor)).withColumn("distance_pc", _distance()).filter(
+        (F.col("third_name") != F.col("name1")) & (F.col("third_name") != F.col("name2")) & (F.col("distance_pc") <= F.col("radius_pc"))
     )
     dv = [F.col(f"v{k}") - F.col(f"cm_v{k}") for k in (1, 2, 3)]
     m_b, m_3 = F.col("bin_mass"), F.col("third_mass")
@@ -124,32 +57,6 @@ def hierarchical_triples(stars: DataFrame, binaries: DataFrame, search_factor: f
     )
 
 
-def _stars_within(stars: DataFrame, bins: DataFrame) -> DataFrame:
-    """Per binary row, the number of stars within its radius (no row where there are none)."""
-    row, cell, small = [*BINARY_ROW, "row_index"], ["c1", "c2", "c3"], ["s1", "s2", "s3"]
-    edge = _edge(F.col("level") - DIVISIONS)
-    # Each small cell with its stars, and the large cell it lies in.
-    placed = stars.select(*SNAP, "x1", "x2", "x3").join(bins.select(*SNAP, "level").distinct(), SNAP)
-    placed = placed.withColumns({f"s{k}": F.floor(F.col(f"x{k}") / edge) for k in (1, 2, 3)})
-    counted = placed.groupBy(*SNAP, "level", *small).agg(F.count(F.lit(1)).alias("_n")).withColumns(
-        {f"c{k}": F.floor(F.col(f"s{k}") / GRID_BASE**DIVISIONS) for k in (1, 2, 3)}
-    )
-    sphere = [*row, "level", "cm_x1", "cm_x2", "cm_x3", "radius_pc"]
-    touched = bins.select(*sphere)
-    for k in (1, 2, 3):
-        touched = touched.withColumn(f"c{k}", F.explode(_around(f"cm_x{k}", F.col("radius_pc"), _edge(F.col("level")))))
-    below = [F.col(f"s{k}") * edge - F.col(f"cm_x{k}") for k in (1, 2, 3)]
-    farthest = [F.greatest(F.abs(b), F.abs(b + edge)) for b in below]
-    nearest = [F.greatest(b, -(b + edge), F.lit(0.0)) for b in below]
-    inside = F.sqrt(dot3(farthest, farthest)) < F.col("radius_pc") * (1 - 1e-9)
-    outside = F.sqrt(dot3(nearest, nearest)) > F.col("radius_pc") * (1 + 1e-9)
-    cells = touched.join(counted, [*SNAP, "level", *cell]).filter(~outside).withColumn("_inside", inside)
-    whole = cells.filter("_inside").groupBy(*row).agg(F.sum("_n").alias("_n"))
-    cut = cells.filter("not _inside").select(*sphere, *small).join(placed, [*SNAP, "level", *small])
-    near = cut.filter(_distance() <= F.col("radius_pc")).groupBy(*row).agg(F.count(F.lit(1)).alias("_n"))
-    return whole.unionByName(near).groupBy(*row).agg(F.sum("_n").alias("_n"))
-
-
 def higher_order_multiples(stars: DataFrame, binaries: DataFrame, search_factor: float = 1000.0) -> DataFrame:
     """Binary rows with more than one star within ``search_factor`` semi-major axes: how many, and how many are bound."""
     row, bins = [*BINARY_ROW, "row_index"], _wanted_binaries(binaries, search_factor)
@@ -158,7 +65,7 @@ def higher_order_multiples(stars: DataFrame, binaries: DataFrame, search_factor:
     own = members.join(stars.select(*SNAP, "name", "x1", "x2", "x3"), [*SNAP, "name"]).filter(_distance() <= F.col("radius_pc"))
     bound = hierarchical_triples(stars, binaries, search_factor)
     counts = (
-        _stars_within(stars, bins)
+        companions.stars_within(stars, bins, row)
         .join(own.groupBy(*row).agg(F.count(F.lit(1)).alias("_own")), row, "left")
         .join(bound.groupBy(*row).agg(F.count(F.lit(1)).alias("n_bound")), row, "left")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starframe.functions.scan import chunked_running
-from starframe.operators import distributions, geometry, histories, populations, profiles
+from starframe.operators import companions, distributions, geometry, histories, populations, profiles
 from starframe.plans import refresh as rf
 from starframe.sources import logs
 
@@ -246,6 +246,19 @@ def test_triples_grid_join_equals_brute_force(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_stars_around_binaries_are_counted_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(companions, "PORTION", 200)
+    rnd = random.Random(5)
+    stars = [star("s", 1.0, i, i + 1, x=tuple(rnd.gauss(0, 2) for _ in range(3)), v=(50.0, 0.0, 0.0)) for i in range(1500)]
+    stars += [star("s", 1.0, 1500 + i, 1501 + i, x=(0.5, 0.5, 0.5), v=(0.0, 50.0, 0.0)) for i in range(300)]  # a pile
+    stars.append(star("s", 1.0, 1800, 1801, x=(float("nan"),) * 3))  # a star without a position is near nothing
+    bins = [binary("s", 1.0, j, 10_000 + 2 * j, 10_001 + 2 * j, a=10 ** rnd.uniform(2, 3.5), cm=tuple(rnd.gauss(0, 1) for _ in range(3)))
+            for j in range(250)]
+    within = {b[6]: sum(math.dist(s[7:10], b[13:16]) <= 1000 * b[11] / 206264.80624709636 for s in stars) for b in bins}
+    found = geometry.higher_order_multiples(spark.createDataFrame(stars, STAR_COLS), spark.createDataFrame(bins, BIN_COLS)).collect()
+    assert {r.cm_name: (r.n_candidates, r.n_bound) for r in found} == {b: (n, 0) for b, n in within.items() if n > 1}
+
+
 def test_orbit_tracks_close_on_themselves(spark):
     g, m, r = 4.302e-3, 10.0, 1e-3
     v = math.sqrt(g * m / r) * 1.1
