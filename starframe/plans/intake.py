@@ -1,7 +1,8 @@
 """The stored enriched tables of an archive, kept current as snapshot files come, change and go.
 
 The store holds headers, stars, binaries and triples of all snapshots in use,
-partitioned by run and time and ordered by name within a snapshot. Beside
+partitioned by run and span of time, and in these ordered by time and names. A
+folder for each single snapshot would cost more than the rows in it. Beside
 them lie one summary row for each snapshot, which says what copy was stored,
 and the files covered with their modification times. An intake writes only
 the snapshots whose copy in use is new, rewritten or another one than before.
@@ -29,6 +30,10 @@ TABLES = {
 }
 SNAPSHOTS, FILES = "_snapshots", "_files"
 
+#: Stored rows lie in one folder for each run and ``SPAN`` N-body units of time, numbered from time 0.
+SPAN = 16
+PARTITION = ["sim", "time_span"]
+
 
 def with_containers(tables: Tables) -> Tables:
     """The decoded archive and its newly delivered containers as one archive."""
@@ -70,8 +75,10 @@ def take_in(store: ProductStore, view: SnapshotView) -> DataFrame:
     changed, written = only_files_of(view, times), {}
     for table, (name, names) in TABLES.items():
         # How many copies of a snapshot the archive holds may change while the snapshot stays.
-        rows = getattr(changed, name).drop("n_copies").hint("rebalance", *SNAP).sortWithinPartitions(*SNAP, *names)
-        written[table] = store.upsert(table, rows, times, (*SNAP, *names), partition_by=SNAP)
+        rows = getattr(changed, name).drop("n_copies").withColumn("time_span", F.floor(F.col("ttot") / SPAN))
+        order = (*PARTITION, "ttot", *names)
+        rows = rows.hint("rebalance", *PARTITION).sortWithinPartitions(*order)
+        written[table] = store.upsert(table, rows, times, order, partition_by=PARTITION)
     store.upsert(SNAPSHOTS, _summary(written), times)
     store.replace(FILES, files)
     times.unpersist()
@@ -87,6 +94,6 @@ def stored_rows(summary: DataFrame) -> DataFrame:
 
 def read_table(store: ProductStore, table: str, sim: str | None = None, columns: list[str] | None = None) -> DataFrame:
     """Rows of a stored table, of one run and in chosen columns where given; an empty table has its columns too."""
-    rows = store.read(table)
+    rows = store.read(table).drop("time_span")
     rows = rows if sim is None else rows.filter(F.col("sim") == sim)
     return rows if columns is None else rows.select(*SNAP, *[c for c in columns if c not in SNAP])

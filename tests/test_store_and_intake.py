@@ -119,6 +119,18 @@ def test_intake_follows_delivered_rewritten_and_removed_files(spark, archive):
     assert store.read("singles").groupBy("ttot").count().count() == 2
 
 
+def test_snapshots_near_in_time_share_a_file(spark, archive):
+    path = "/a/run/out/snap.40_0.h5part"
+    decoded = boxes.decode_containers(containers(spark, *[step(t, float(t), 3, path) for t in range(20)]))
+    listed = with_times(Tables(spark, **decoded), archive.files.filter(F.col("path") == path))
+    store = st.ProductStore(spark, st.scratch_root(spark, "t-spans"))
+    assert intake.take_in(store, SnapshotView(listed)).count() == 20
+    rows = store.read("singles")
+    assert len(rows.inputFiles()) == 2
+    for span, times in ((0, range(16)), (1, range(16, 20))):
+        assert [(r.ttot, r.name) for r in rows.filter(F.col("time_span") == span).collect()] == [(t, n) for t in times for n in (1, 2, 3)]
+
+
 def test_enriched_store_reads_back_one_run_and_chosen_columns(spark):
     view = SnapshotView(Tables(spark, data_root("sf0.01")).with_frames(triples=spark.createDataFrame([], SCHEMAS["snap_triples"])))
     store = st.ProductStore(spark, st.scratch_root(spark, "t-enriched"))
