@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starframe.operators.snapshots import SnapshotView
 from starframe.plans.refresh import COPY, SNAP, only_files_of, times_to_replace
-from starframe.plans.store import ProductStore
+from starframe.plans.store import ProductStore, stored_copy
 from starframe.sources.containers import decode_containers
 from starframe.sources.tables import SCHEMAS, Tables
 
@@ -38,8 +38,9 @@ PARTITION = ["sim", "time_span"]
 def with_containers(tables: Tables) -> Tables:
     """The decoded archive and its newly delivered containers as one archive."""
     listed = tables.files
-    delivered = tables.containers.select("sim", F.col("source_path").alias("path")).distinct().join(listed, "path", "left_anti")
-    decoded = decode_containers(tables.containers.join(delivered.select(F.col("path").alias("source_path")), "source_path", "left_semi"))
+    # The listing is the small side: the arrays stay where they are read.
+    new = tables.containers.filter("source_path is not null").join(listed.select(F.col("path").alias("source_path")), "source_path", "left_anti")
+    delivered, decoded = new.select("sim", F.col("source_path").alias("path")).distinct(), decode_containers(new)
     joined = {name: tables.get(name).select(*SCHEMAS[name].names).unionByName(rows) for name, rows in decoded.items()}
     return tables.with_frames(files=listed.unionByName(delivered, allowMissingColumns=True), **joined)
 
@@ -64,6 +65,8 @@ def take_in(store: ProductStore, view: SnapshotView) -> DataFrame:
 
     Without a new, rewritten or removed file no snapshot row is read.
     """
+    # Headers are written once: every table below is joined with them.
+    view = SnapshotView(view.tables, view.t, view.grid_step, materialize=True)
     files = view.catalog.select("sim", "path", "mtime")
     seen = store.read(FILES, files.schema).select(F.col("path").alias("_path"), F.col("mtime").alias("_mtime"))
     stale = files.join(seen, (F.col("path") == F.col("_path")) & F.col("mtime").eqNullSafe(F.col("_mtime")), "left_anti")
@@ -71,7 +74,7 @@ def take_in(store: ProductStore, view: SnapshotView) -> DataFrame:
     times = times_to_replace(view, stale, stored and stored.select(*COPY))
     if times is None:
         return stored
-    times = times.persist()
+    times = stored_copy(times)
     changed, written = only_files_of(view, times), {}
     for table, (name, names) in TABLES.items():
         # How many copies of a snapshot the archive holds may change while the snapshot stays.
@@ -81,7 +84,6 @@ def take_in(store: ProductStore, view: SnapshotView) -> DataFrame:
         written[table] = store.upsert(table, rows, times, order, partition_by=PARTITION)
     store.upsert(SNAPSHOTS, _summary(written), times)
     store.replace(FILES, files)
-    times.unpersist()
     return store.read(SNAPSHOTS)
 
 

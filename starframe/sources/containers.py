@@ -73,14 +73,17 @@ def container_steps(containers: DataFrame) -> DataFrame:
     The state is 'read', 'no header', 'broken' (arrays of unequal length) or
     'repeated' (an earlier whole step of the file has the same time).
     """
-    objects = F.when(F.col("dataset") != HEADER, F.substring("dataset", 1, 1))
-    lengths = [F.when(objects == kind, F.size("values")) for kind in "012"]
+    header = F.col("dataset") == HEADER
+    # Only headers keep their values: of all other arrays the length will do.
+    arrays = _arrays(containers).select(
+        *STEP, F.when(header, F.col("values")).alias("_header"),
+        F.when(~header, F.substring("dataset", 1, 1)).alias("_objects"), F.size("values").alias("_length"),
+    )
+    lengths = [F.when(F.col("_objects") == kind, F.col("_length")) for kind in "012"]
     unequal = F.lit(False)
     for length in lengths:
         unequal = unequal | F.coalesce(F.min(length) != F.max(length), F.lit(False))
-    steps = _arrays(containers).groupBy(*STEP).agg(
-        F.max(F.when(F.col("dataset") == HEADER, F.col("values"))).alias("_header"), unequal.alias("_unequal")
-    )
+    steps = arrays.groupBy(*STEP).agg(F.max("_header").alias("_header"), unequal.alias("_unequal"))
     steps = steps.select(*STEP, "_unequal", *[F.get("_header", F.lit(at - 1)).alias(c) for c, at in HEADER_POSITIONS.items()])
     timeless = F.col("ttot").isNull() | F.isnan("ttot")
     whole = ~timeless & ~F.col("_unequal")

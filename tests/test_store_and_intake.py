@@ -119,6 +119,29 @@ def test_intake_follows_delivered_rewritten_and_removed_files(spark, archive):
     assert store.read("singles").groupBy("ttot").count().count() == 2
 
 
+def test_intake_reads_headers_once(spark, archive):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        read.add(1)
+        return value
+
+    listed = with_times(archive, archive.files)
+    listed = listed.with_frames(scalars=listed.scalars.withColumn("rc", counted("rc")))
+    assert intake.take_in(st.ProductStore(spark, st.scratch_root(spark, "t-headers")), SnapshotView(listed)).count() == 3
+    assert read.value == archive.scalars.count() == 4
+
+
+def test_listed_files_are_not_decoded_again(spark):
+    known = "/a/run/out/snap.40_1.h5part"
+    files = spark.createDataFrame([("run", known, 1)], "sim string, path string, day int")
+    rows = containers(spark, step(0, 7.0, 6), step(0, 1.0, 4, known))
+    whole = intake.with_containers(with_times(Tables(spark, containers=rows), files))
+    assert [(r.source_path, r.ttot) for r in whole.scalars.collect()] == [(PATH, 7.0)]
+    assert sorted(r.path for r in whole.files.collect()) == sorted([PATH, known])
+
+
 def test_snapshots_near_in_time_share_a_file(spark, archive):
     path = "/a/run/out/snap.40_0.h5part"
     decoded = boxes.decode_containers(containers(spark, *[step(t, float(t), 3, path) for t in range(20)]))
