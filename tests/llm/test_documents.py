@@ -171,6 +171,27 @@ def test_packed_pieces_give_every_token_once(unique, texts):
     assert {d: [i for s in sorted(p) for i in p[s]] for d, p in back.items()} == want
 
 
+def test_packing_in_small_blocks_and_batches_loses_nothing(unique, texts, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 5_000)
+    monkeypatch.setattr(packing, "BATCH_WINDOWS", 2)
+    test_packed_pieces_give_every_token_once(unique, texts)
+
+
+def test_encoder_forgets_rare_words_only():
+    from tokenizers import Tokenizer
+
+    from starframe.llm.tokens import WordTokens, tokenizer_spec
+
+    encoder, plain, encoded = WordTokens(tokenizer_spec(), remembered=40), Tokenizer.from_str(tokenizer_spec()), []
+    encode = encoder._encode
+    encoder._encode = lambda words: encoded.extend(words) or encode(words)
+    for n in range(200):
+        text = f"frequent rare{n}, frequent"
+        assert encoder.ids(text.encode()).tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) + len(encoder.older) <= 40
+    assert encoded.count(b"frequent") == 1 and len(encoded) == 201
+
+
 def test_best_fit_takes_the_row_with_least_room():
     rows = matrices.best_fit([6, 5, 3, 4, 25], 10)
     assert sorted(sum(n for *_, n in r) for r in rows) == [3, 10, 10, 10, 10]
