@@ -43,8 +43,8 @@ def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of training windows with their token ids."""
-    return packing.pack_documents(docs)
+    """The pieces of training windows with their token ids; the stages before leave Python little memory."""
+    return packing.pack_documents(docs, remembered_words=400_000)
 
 
 STAGES = [
